@@ -84,14 +84,17 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     lb, rb = "_bucket_l", "_bucket_r"
     lx = spread(left, left_start, left_end, lb)
-    rx = spread(right, right_start, right_end, rb)
-    cond = [lx[k] == rx[k] for k in keys] + [lx[lb] == rx[rb]]
+    rx = spread(right.select(*[F.col(c).alias(f"_rk_{c}") if c in keys else F.col(c)
+                               for c in right.columns]), right_start, right_end, rb)
+    cond = F.col(lb) == F.col(rb)
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_rk_{k}"))
     joined = lx.join(rx, cond, "inner")
-    later = F.greatest(lx[left_start], rx[right_start])
-    keep = ((lx[left_start] <= rx[right_end]) & (rx[right_start] <= lx[left_end])
-            & (lx[lb] == _bucket(later, bucket_days)))
-    cols = [lx[k] for k in keys] + [lx[c] for c in left.columns if c not in keys] + \
-        [rx[c] for c in right.columns if c not in keys]
+    later = F.greatest(F.col(left_start), F.col(right_start))
+    keep = ((F.col(left_start) <= F.col(right_end)) & (F.col(right_start) <= F.col(left_end))
+            & (F.col(lb) == _bucket(later, bucket_days)))
+    cols = list(keys) + [c for c in left.columns if c not in keys] + \
+        [c for c in right.columns if c not in keys]
     return joined.filter(keep).select(*cols)
 
 

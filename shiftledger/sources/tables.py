@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern matching exactly the table's file (stream sources need a pattern)."""
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
