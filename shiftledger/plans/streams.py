@@ -62,7 +62,7 @@ WITH l AS (SELECT DISTINCT * FROM timesheet_line), r AS (
     CASE WHEN assignment_id IS NOT NULL AND assignment_id NOT IN
               (SELECT assignment_id FROM staff_assignment) THEN 'assignment' END,
     CASE WHEN order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM job_order)
-         THEN 'order' END], x -> x IS NOT NULL) AS reasons
+         THEN 'order' END], lambda x: x IS NOT NULL) AS reasons
   FROM l
 )
 SELECT timesheet_line_id, len(reasons) = 0 AS accepted, list_sort(reasons) AS reasons FROM r

@@ -113,7 +113,9 @@ def run_line_validation(spark: SparkSession, t: Tables, source: str, sink: str,
     ones with their reasons in ``<sink>/accepted=false`` (the quarantine)."""
     stream = read_stream(spark, "timesheet_line", source, max_files_per_trigger)
     run_to_sink(line_validation_stream(stream, t), sink, checkpoint, partition_by=["accepted"])
-    return spark.read.parquet(sink).select("timesheet_line_id", "accepted", "reasons")
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLES["timesheet_line"].fields)
+    return spark.read.schema(f"{schema}, reasons array<string>, accepted boolean").parquet(sink) \
+        .select("timesheet_line_id", "accepted", "reasons")
 
 # ---------------------------------------------------------------- order state
 
@@ -246,7 +248,8 @@ def run_admission(spark: SparkSession, t: Tables, source: str, sink: str, checkp
     existing = t.staff_assignment.filter(F.col("assignment_status_id") == 2)
     out = admission_stream(requests, existing, t.job_order, t.employee)
     run_to_sink(out, sink, checkpoint, partition_by=["accepted"])
-    return spark.read.parquet(sink).select("assignment_id", "accepted", "reason")
+    return spark.read.schema(ADMISSION_OUT).parquet(sink).select("assignment_id", "accepted",
+                                                                  "reason")
 
 
 __all__ = ["admission_stream", "billable_hours_stream", "line_validation_stream",
