@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -193,34 +194,40 @@ def set_assignment_status(assignments: DataFrame, changes: DataFrame) -> tuple[D
 ADMISSION_SCHEMA = "assignment_id long, accepted boolean, reason string"
 
 
-def _admit_island(pdf: pd.DataFrame) -> pd.DataFrame:
-    """First come, first served within one island of one employee's requests.
+def _admit_sorted_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """First come, first served over a partition sorted by (employee, island, id).
 
-    Accepted intervals never overlap each other, so kept sorted by start they
-    are sorted by end as well; a request overlaps an accepted interval
-    exactly when the last accepted interval starting on or before its end
-    reaches its start.
+    Islands arrive whole and in order, so the fold keeps only the accepted
+    intervals of the current island and streams batch by batch. Accepted
+    intervals never overlap each other, so kept sorted by start they are
+    sorted by end as well; a request overlaps an accepted interval exactly
+    when the last accepted interval starting on or before its end reaches
+    its start.
     """
-    pdf = pdf.sort_values("assignment_id", kind="stable")
+    current = None
     starts: list[int] = []
     ends: list[int] = []
-    accepted, reasons = [], []
-    for s, e, bad in zip(pdf["s"].tolist(), pdf["e"].tolist(), pdf["bad"].tolist()):
-        i = bisect.bisect_right(starts, e) - 1
-        if i >= 0 and ends[i] >= s:
-            accepted.append(False)
-            reasons.append("50003")
-        elif bad:
-            accepted.append(False)
-            reasons.append("constraint")
-        else:
-            j = bisect.bisect_left(starts, s)
-            starts.insert(j, s)
-            ends.insert(j, e)
-            accepted.append(True)
-            reasons.append(None)
-    return pd.DataFrame({"assignment_id": pdf["assignment_id"].to_numpy(), "accepted": accepted,
-                         "reason": reasons})
+    for pdf in batches:
+        accepted, reasons = [], []
+        for emp, island, s, e, bad in zip(pdf["employee_id"].tolist(), pdf["island"].tolist(),
+                                          pdf["s"].tolist(), pdf["e"].tolist(), pdf["bad"].tolist()):
+            if (emp, island) != current:
+                current, starts, ends = (emp, island), [], []
+            i = bisect.bisect_right(starts, e) - 1
+            if i >= 0 and ends[i] >= s:
+                accepted.append(False)
+                reasons.append("50003")
+            elif bad:
+                accepted.append(False)
+                reasons.append("constraint")
+            else:
+                j = bisect.bisect_left(starts, s)
+                starts.insert(j, s)
+                ends.insert(j, e)
+                accepted.append(True)
+                reasons.append(None)
+        yield pd.DataFrame({"assignment_id": pdf["assignment_id"].to_numpy(), "accepted": accepted,
+                            "reason": pd.Series(reasons, dtype=object)})
 
 
 def screen_requests(requests: DataFrame, existing_live: DataFrame, orders: DataFrame,
@@ -261,9 +268,10 @@ def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: Dat
     rule (a request is blocked only by earlier *accepted* requests of its
     employee) runs per island: an employee's remaining requests are split
     where no earlier interval reaches the next start, since requests of
-    different islands cannot overlap. Each island is folded in its own
-    ``applyInPandas`` group, so one employee's history is spread over many
-    small groups.
+    different islands cannot overlap. Islands are hash-partitioned, sorted
+    and folded in one streaming pass per partition (``mapInPandas``), so one
+    employee's history is spread over many partitions and no group is ever
+    gathered in memory.
     """
     screened = screen_requests(requests, existing_live, orders, employees)
     decided = screened.filter(F.col("reason").isNotNull()).select(
@@ -278,7 +286,9 @@ def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: Dat
     pending = pending.withColumn("_new", F.coalesce(F.col("_lo") > reach, F.lit(True)).cast("int"))
     pending = pending.withColumn("island", F.sum("_new").over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
-    folded = pending.select("assignment_id", "employee_id", "island", "s", "e", "bad") \
-        .groupBy("employee_id", "island").applyInPandas(_admit_island, ADMISSION_SCHEMA)
+    keys = ["employee_id", "island"]
+    folded = (pending.select("assignment_id", "employee_id", "island", "s", "e", "bad")
+              .repartition(*keys).sortWithinPartitions(*keys, "assignment_id")
+              .mapInPandas(_admit_sorted_partition, ADMISSION_SCHEMA))
     return decided.unionByName(folded)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import year_month
 from ..schema import PRIMARY_KEY, REPEATED_DELIVERY, TABLE_NAMES
-from .snapshots import write_snapshot
+from .snapshots import run_concurrently, write_snapshot
 from .tables import Tables, load_table
 
 # What each reader role may see: role -> dataset names. Raw tables are
@@ -29,6 +29,19 @@ def _dataset(t: Tables, name: str) -> DataFrame:
     return getattr(R, name)(t)
 
 
+def _stacked(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def _count_row(df: DataFrame, **labels: str) -> DataFrame:
+    """One row: the labels and the number of rows of ``df``."""
+    return df.groupBy().count().select(*[F.lit(v).alias(k) for k, v in labels.items()],
+                                       F.col("count").cast("long").alias("rows"))
+
+
 def export_role_extracts(t: Tables, out_dir: str, roles=tuple(ROLE_DATASETS)) -> DataFrame:
     """Write every dataset a role may read to ``<out_dir>/<role>/<dataset>``.
 
@@ -36,18 +49,12 @@ def export_role_extracts(t: Tables, out_dir: str, roles=tuple(ROLE_DATASETS)) ->
     counted from the written files. A role without datasets gets no folder.
     """
     spark = t.spark
-    published = []
-    for role in roles:
-        for name in ROLE_DATASETS[role]:
-            path = os.path.join(out_dir, role, name)
-            write_snapshot(_dataset(t, name), path)
-            published.append(spark.read.parquet(path).groupBy().count().select(
-                F.lit(role).alias("role"), F.lit(name).alias("dataset"),
-                F.col("count").cast("long").alias("rows")))
-    out = published[0]
-    for p in published[1:]:
-        out = out.unionByName(p)
-    return out
+    targets = [(role, name, os.path.join(out_dir, role, name))
+               for role in roles for name in ROLE_DATASETS[role]]
+    run_concurrently([lambda n=name, p=path: write_snapshot(_dataset(t, n), p)
+                      for _, name, path in targets])
+    return _stacked([_count_row(spark.read.parquet(path), role=role, dataset=name)
+                     for role, name, path in targets])
 
 
 def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -60,7 +67,8 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     key check flags it (foreign keys against the raw parents); its findings
     go to ``<out_dir>/_quarantine``, partitioned by table. Accepted rows go
     to ``<out_dir>/<table>``, timesheet lines partitioned by work month.
-    Returns the row counts per table, read back from what was written.
+    The twelve tables are written concurrently. Returns the row counts per
+    table, those written counted from the written files.
     """
     from ..operators import quality as Q
     raw = Tables(spark, None, **{n: load_table(spark, data_dir, n, verify=True) for n in TABLE_NAMES})
@@ -71,22 +79,30 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     write_snapshot(findings.distinct(), quarantine_dir, partition_by=["table_name"],
                    sort_by=["rule", "row_id"])
     flagged = spark.read.parquet(quarantine_dir)
-    stats = []
+    plans = []
     for name in TABLE_NAMES:
-        df = raw[name]
         pk = PRIMARY_KEY[name]
-        distinct = df.dropDuplicates([pk]) if name in REPEATED_DELIVERY else df.dropDuplicates()
+        distinct = raw[name].dropDuplicates([pk]) if name in REPEATED_DELIVERY \
+            else raw[name].dropDuplicates()
         bad = flagged.filter(F.col("table_name") == name).select(F.col("row_id").alias(pk)).distinct()
-        good = distinct.join(bad, pk, "left_anti")
-        path = os.path.join(out_dir, name)
+        plans.append((name, distinct, bad, os.path.join(out_dir, name)))
+
+    def write(name: str, distinct: DataFrame, bad: DataFrame, path: str) -> None:
+        good = distinct.join(bad, PRIMARY_KEY[name], "left_anti")
         if name == "timesheet_line":
             write_snapshot(good.withColumn("work_month", year_month("work_date")), path,
-                           partition_by=["work_month"], sort_by=["timesheet_id", pk])
+                           partition_by=["work_month"], sort_by=["timesheet_id", PRIMARY_KEY[name]])
         else:
             write_snapshot(good, path)
-        written = spark.read.parquet(path)
-        stats.append((name, df.count(), distinct.count(),
-                      distinct.join(bad, pk, "left_semi").count(), written.count()))
-    schema = "table_name string, rows_read bigint, rows_distinct bigint, " \
-             "rows_quarantined bigint, rows_written bigint"
-    return spark.createDataFrame(stats, schema)
+
+    run_concurrently([lambda p=p: write(*p) for p in plans])
+    counts = []
+    for name, distinct, bad, path in plans:
+        counts += [_count_row(raw[name], table_name=name, metric="rows_read"),
+                   _count_row(distinct, table_name=name, metric="rows_distinct"),
+                   _count_row(distinct.join(bad, PRIMARY_KEY[name], "left_semi"),
+                              table_name=name, metric="rows_quarantined"),
+                   _count_row(spark.read.parquet(path), table_name=name, metric="rows_written")]
+    metrics = ["rows_read", "rows_distinct", "rows_quarantined", "rows_written"]
+    wide = _stacked(counts).groupBy("table_name").pivot("metric", metrics).agg(F.first("rows"))
+    return wide.select("table_name", *[F.col(m).cast("long").alias(m) for m in metrics])

@@ -8,7 +8,8 @@ row-group statistics tight on the sort keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,3 +42,13 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def run_concurrently(writes: Sequence[Callable[[], object]], max_parallel: int = 4) -> list:
+    """Run independent write jobs at the same time from a few driver threads.
+
+    Spark schedules jobs of different threads side by side, so small tables
+    do not wait for one another and the cluster stays busy.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        return [f.result() for f in [pool.submit(w) for w in writes]]
