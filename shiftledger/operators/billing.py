@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import document_number, year_month
 from ..sources.tables import Tables
-from .common import (assign_ids, interval_pairs, lines_with_timesheet, max_or,
-                     with_weighted_hours)
+from .common import assign_ids, interval_pairs, max_or, weighted_lines
 
 DESCRIPTION_PREFIX = "Szolgáltatás (óra) - "
 
@@ -24,9 +23,8 @@ DESCRIPTION_PREFIX = "Szolgáltatás (óra) - "
 def daily_order_hours(t: Tables) -> DataFrame:
     """Weighted hours and line count per (order, work date) of the distinct
     lines with an existing timesheet, pay type 1 to 4 and a non-null order."""
-    lines = t.timesheet_line.filter(F.col("order_id").isNotNull())
-    lines = with_weighted_hours(lines_with_timesheet(
-        lines, t.timesheet, ["work_date", "hours", "pay_type_id", "order_id"]))
+    lines = weighted_lines(t.timesheet_line.filter(F.col("order_id").isNotNull()), t.timesheet,
+                           ["work_date", "order_id"])
     return lines.groupBy("order_id", "work_date").agg(
         F.sum("weighted_hours").alias("weighted_hours"), F.count(F.lit(1)).alias("lines"))
 

@@ -44,6 +44,26 @@ def with_weighted_hours(lines: DataFrame, name: str = "weighted_hours") -> DataF
             .withColumn(name, (F.col("hours") * pay_multiplier("pay_type_id")).cast("decimal(12,5)")))
 
 
+def weighted_lines(lines: DataFrame, timesheet: DataFrame, columns: Sequence[str],
+                   name: str = "weighted_hours") -> DataFrame:
+    """Distinct lines with an existing timesheet and a pay type of 1 to 4, with
+    their weighted hours and the timesheet's employee.
+
+    The pay-type filter is applied to the raw lines, where it reaches the
+    Parquet scan, before the shuffle that removes repeated deliveries
+    (repeats are exact copies, so filtering first keeps the same lines).
+    """
+    kept = lines.filter(F.col("pay_type_id").isin(*PAY_TYPE))
+    cols = list(dict.fromkeys([*columns, "hours", "pay_type_id"]))
+    return with_weighted_hours(lines_with_timesheet(kept, timesheet, cols), name)
+
+
+def month_start(c: str = "work_date") -> Column:
+    """First day of the date's month: a cheap date key for monthly grouping,
+    formatted as ``yyyy-MM`` only after the aggregation."""
+    return F.trunc(F.col(c), "month")
+
+
 def live_assignments(assignments: DataFrame) -> DataFrame:
     return assignments.filter(F.col("assignment_status_id").isin(*LIVE_ASSIGNMENT_STATUS))
 

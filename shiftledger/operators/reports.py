@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import code_of, mask_email, mask_phone, year_month
 from ..schema import ASSIGNMENT_STATUS, ORDER_STATUS
 from ..sources.tables import Tables
-from .common import (distinct_lines, lines_with_timesheet, live_assignments, live_counts, top_n,
-                     with_weighted_hours)
+from .common import (distinct_lines, lines_with_timesheet, live_assignments, live_counts,
+                     month_start, top_n, weighted_lines)
 
 
 def _clients(t: Tables) -> DataFrame:
@@ -89,10 +89,8 @@ def billable_hours_monthly(t: Tables) -> DataFrame:
     towards the orders and shrinks it to a few rows per order and month,
     which also defuses a hot order.
     """
-    lines = with_weighted_hours(lines_with_timesheet(
-        t.timesheet_line, t.timesheet, ["work_date", "hours", "pay_type_id", "order_id"]),
-        "wh")
-    pre = (lines.groupBy("order_id", year_month("work_date").alias("year_month"), "wh")
+    lines = weighted_lines(t.timesheet_line, t.timesheet, ["work_date", "order_id"], "wh")
+    pre = (lines.groupBy("order_id", month_start().alias("month"), "wh")
            .agg(F.count(F.lit(1)).alias("n")))
     orders = t.job_order.select("order_id", "client_company_id", "hourly_rate_huf")
     clients = t.client_company.select("client_company_id", F.col("name").alias("client_company"))
@@ -100,9 +98,11 @@ def billable_hours_monthly(t: Tables) -> DataFrame:
               .withColumn("amount", F.when(F.col("hourly_rate_huf").isNotNull(),
                                            F.round(F.col("wh") * F.col("hourly_rate_huf"), 2)
                                            * F.col("n"))))
-    return (priced.groupBy("client_company", "year_month")
-            .agg(F.sum(F.col("wh") * F.col("n")).cast("decimal(38,5)").alias("billable_hours"),
-                 F.sum("amount").cast("decimal(38,2)").alias("net_huf")))
+    out = (priced.groupBy("client_company", "month")
+           .agg(F.sum(F.col("wh") * F.col("n")).cast("decimal(38,5)").alias("billable_hours"),
+                F.sum("amount").cast("decimal(38,2)").alias("net_huf")))
+    return out.select("client_company", year_month("month").alias("year_month"), "billable_hours",
+                      "net_huf")
 
 
 def top_fill_rates(t: Tables, n: int | None = 10) -> DataFrame:
@@ -173,7 +173,7 @@ def top_employees_by_hours(t: Tables, as_of: dt.date = dt.date(2026, 1, 15), day
     """
     lo, hi = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
     lines = t.timesheet_line.filter(F.col("work_date").between(F.lit(lo), F.lit(hi)))
-    lines = with_weighted_hours(lines_with_timesheet(lines, t.timesheet, ["hours", "pay_type_id"]))
+    lines = weighted_lines(lines, t.timesheet, [])
     per_emp = lines.groupBy("employee_id").agg(
         F.sum("hours").cast("decimal(38,2)").alias("raw_hours"),
         F.sum("weighted_hours").cast("decimal(38,5)").alias("weighted_hours"))
@@ -259,20 +259,21 @@ def latest_persons(t: Tables, n: int | None = 10, unmask: bool = False) -> DataF
 
 def employee_monthly_hours(t: Tables) -> DataFrame:
     """Raw and weighted hours, line count and days worked per employee and month."""
-    lines = with_weighted_hours(lines_with_timesheet(
-        t.timesheet_line, t.timesheet, ["work_date", "hours", "pay_type_id"]))
-    return (lines.groupBy("employee_id", year_month("work_date").alias("year_month"))
-            .agg(F.sum("hours").cast("decimal(38,2)").alias("raw_hours"),
-                 F.sum("weighted_hours").cast("decimal(38,5)").alias("weighted_hours"),
-                 F.count(F.lit(1)).alias("line_count"),
-                 F.countDistinct("work_date").alias("work_days")))
+    lines = weighted_lines(t.timesheet_line, t.timesheet, ["work_date"])
+    out = (lines.groupBy("employee_id", month_start().alias("month"))
+           .agg(F.sum("hours").cast("decimal(38,2)").alias("raw_hours"),
+                F.sum("weighted_hours").cast("decimal(38,5)").alias("weighted_hours"),
+                F.count(F.lit(1)).alias("line_count"),
+                F.countDistinct("work_date").alias("work_days")))
+    return out.select("employee_id", year_month("month").alias("year_month"), "raw_hours",
+                      "weighted_hours", "line_count", "work_days")
 
 
 def _client_month_lines(t: Tables) -> DataFrame:
     lines = lines_with_timesheet(t.timesheet_line.filter(F.col("order_id").isNotNull()),
                                  t.timesheet, ["work_date", "order_id"])
     orders = t.job_order.select("order_id", "client_company_id")
-    return lines.join(orders, "order_id").withColumn("year_month", year_month("work_date"))
+    return lines.join(orders, "order_id").withColumn("month", month_start())
 
 
 def client_monthly_workers(t: Tables) -> DataFrame:
@@ -282,18 +283,22 @@ def client_monthly_workers(t: Tables) -> DataFrame:
     (client, month, employee) with map-side combining, so a hot client does
     not concentrate raw lines in one task.
     """
-    return (_client_month_lines(t).groupBy("client_company_id", "year_month")
-            .agg(F.countDistinct("employee_id").alias("workers"),
-                 F.count(F.lit(1)).alias("line_count")))
+    out = (_client_month_lines(t).groupBy("client_company_id", "month")
+           .agg(F.countDistinct("employee_id").alias("workers"),
+                F.count(F.lit(1)).alias("line_count")))
+    return out.select("client_company_id", year_month("month").alias("year_month"), "workers",
+                      "line_count")
 
 
 def approx_client_monthly_workers(t: Tables, rsd: float = 0.02) -> DataFrame:
     """Like :func:`client_monthly_workers`, with a HyperLogLog++ estimate of the
     distinct employees: one fixed-size sketch per group (about 3 KB at the
     default 2% relative error) instead of a set of employee ids."""
-    return (_client_month_lines(t).groupBy("client_company_id", "year_month")
-            .agg(F.approx_count_distinct("employee_id", rsd).alias("approx_workers"),
-                 F.count(F.lit(1)).alias("line_count")))
+    out = (_client_month_lines(t).groupBy("client_company_id", "month")
+           .agg(F.approx_count_distinct("employee_id", rsd).alias("approx_workers"),
+                F.count(F.lit(1)).alias("line_count")))
+    return out.select("client_company_id", year_month("month").alias("year_month"),
+                      "approx_workers", "line_count")
 
 
 def daily_live_headcount(t: Tables) -> DataFrame:
@@ -317,9 +322,11 @@ def late_timesheet_lines(t: Tables, late_after_days: int = 7) -> DataFrame:
                                                    "created_at"))
     lines = lines.withColumn("delay_days", F.datediff(F.to_date("created_at"), F.col("work_date")))
     late = F.col("delay_days") > late_after_days
-    return (lines.groupBy(year_month("work_date").alias("year_month"))
-            .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.count(F.when(late, 1)).alias("late_count"),
-                 F.coalesce(F.sum(F.when(late, F.col("hours"))), F.lit(0))
-                 .cast("decimal(38,2)").alias("late_hours"),
-                 F.max("delay_days").cast("int").alias("max_delay_days")))
+    out = (lines.groupBy(month_start().alias("month"))
+           .agg(F.count(F.lit(1)).alias("line_count"),
+                F.count(F.when(late, 1)).alias("late_count"),
+                F.coalesce(F.sum(F.when(late, F.col("hours"))), F.lit(0))
+                .cast("decimal(38,2)").alias("late_hours"),
+                F.max("delay_days").cast("int").alias("max_delay_days")))
+    return out.select(year_month("month").alias("year_month"), "line_count", "late_count",
+                      "late_hours", "max_delay_days")
