@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import document_number, year_month
 from ..sources.tables import Tables
-from .common import assign_ids, interval_pairs, max_or, weighted_lines
+from .common import assign_ids, interval_pairs, max_or, month_start, weighted_lines
 
 DESCRIPTION_PREFIX = "Szolgáltatás (óra) - "
 
@@ -97,25 +97,28 @@ def uninvoiced_billable_hours(t: Tables) -> DataFrame:
     """Weighted hours per order and month that no invoice of the order's client covers.
 
     A day is covered when an invoice of the order's client spans it and
-    bills that order on one of its lines.
+    bills that order on one of its lines. Covered days are listed by
+    expanding each billed period into its days (bounded by invoice lines
+    times period length, far fewer than timesheet lines), so the hours need
+    only one equi anti-join and the fact table is read once.
     """
     hours = daily_order_hours(t)
     orders = t.job_order.select("order_id", "client_company_id")
     worked = hours.join(orders, "order_id")
     billed = (t.invoice_line.filter(F.col("order_id").isNotNull()).select("invoice_id", "order_id")
-              .join(t.invoice.select("invoice_id", "client_company_id", "period_start", "period_end"),
+              .join(t.invoice.filter(F.col("period_start") <= F.col("period_end"))
+                    .select("invoice_id", "client_company_id", "period_start", "period_end"),
                     "invoice_id")
               .join(orders, ["order_id", "client_company_id"])
-              .select("order_id", F.col("period_start").alias("_p0"),
-                      F.col("period_end").alias("_p1")).distinct())
-    days = _day_span(worked, "_d0", "_d1")
-    covered = interval_pairs(days, billed, ["order_id"], "_d0", "_d1", "_p0", "_p1") \
-        .select("order_id", "work_date").distinct()
+              .select("order_id", "period_start", "period_end").distinct())
+    covered = billed.select("order_id", F.explode(F.sequence("period_start", "period_end"))
+                            .alias("work_date")).distinct()
     open_days = worked.join(covered, ["order_id", "work_date"], "left_anti")
-    return open_days.groupBy("order_id", "client_company_id",
-                             year_month("work_date").alias("year_month")).agg(
+    out = open_days.groupBy("order_id", "client_company_id", month_start().alias("month")).agg(
         F.sum("lines").cast("long").alias("lines"),
         F.sum("weighted_hours").cast("decimal(38,5)").alias("weighted_hours"))
+    return out.select("order_id", "client_company_id", year_month("month").alias("year_month"),
+                      "lines", "weighted_hours")
 
 
 def double_billed_periods(t: Tables) -> DataFrame:

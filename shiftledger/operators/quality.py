@@ -103,7 +103,15 @@ def check_unique(t: Tables, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
 
 def check_foreign_keys(t: Tables) -> DataFrame:
     """Child rows whose non-null reference has no parent, across the schema's
-    relationships; code-list references are checked against the fixed ids."""
+    relationships; code-list references are checked against the fixed ids.
+
+    Orphans are rare, so the missing values are found first among the
+    child's distinct values (combined on the map side, so the shuffle is
+    small even for the fact table), and only then are the child rows
+    holding them picked out with a semi-join against that small set, which
+    adaptive execution can broadcast once it has measured it. The large
+    child is scanned twice but never shuffled whole.
+    """
     frames = []
     for child, col, parent, ref in FOREIGN_KEYS:
         df = t[child].filter(F.col(col).isNotNull()).select(
@@ -113,7 +121,8 @@ def check_foreign_keys(t: Tables) -> DataFrame:
             orphans = df.filter(~F.col("missing_value").isin(*ref))
         else:
             keys = t[parent].select(F.col(ref).cast("long").alias("missing_value"))
-            orphans = df.join(keys, "missing_value", "left_anti")
+            missing = df.select("missing_value").distinct().join(keys, "missing_value", "left_anti")
+            orphans = df.join(missing, "missing_value", "left_semi")
         frames.append(orphans.select(F.lit(child).alias("table_name"),
                                      F.lit(col).alias("column_name"), "row_id", "missing_value"))
     return _union(frames).distinct()
