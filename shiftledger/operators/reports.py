@@ -269,23 +269,28 @@ def employee_monthly_hours(t: Tables) -> DataFrame:
                       "weighted_hours", "line_count", "work_days")
 
 
-def _client_month_lines(t: Tables) -> DataFrame:
+def _client_month_employees(t: Tables) -> DataFrame:
+    """Lines per (client, month, employee) for lines whose order is known.
+
+    Lines are first counted per (order, month, employee) with map-side
+    combining, so a framework order holding a large share of all lines
+    reaches the join with the orders as one row per employee and month
+    instead of as raw lines.
+    """
     lines = lines_with_timesheet(t.timesheet_line.filter(F.col("order_id").isNotNull()),
                                  t.timesheet, ["work_date", "order_id"])
+    pre = lines.groupBy("order_id", month_start().alias("month"), "employee_id").agg(
+        F.count(F.lit(1)).alias("n"))
     orders = t.job_order.select("order_id", "client_company_id")
-    return lines.join(orders, "order_id").withColumn("month", month_start())
+    return pre.join(orders, "order_id")
 
 
 def client_monthly_workers(t: Tables) -> DataFrame:
-    """Distinct employees and line count per client and month of work.
-
-    The distinct count is planned as a two-level aggregation, first per
-    (client, month, employee) with map-side combining, so a hot client does
-    not concentrate raw lines in one task.
-    """
-    out = (_client_month_lines(t).groupBy("client_company_id", "month")
-           .agg(F.countDistinct("employee_id").alias("workers"),
-                F.count(F.lit(1)).alias("line_count")))
+    """Distinct employees and line count per client and month of work."""
+    per_emp = _client_month_employees(t).groupBy("client_company_id", "month", "employee_id").agg(
+        F.sum("n").alias("n"))
+    out = per_emp.groupBy("client_company_id", "month").agg(
+        F.count(F.lit(1)).alias("workers"), F.sum("n").cast("long").alias("line_count"))
     return out.select("client_company_id", year_month("month").alias("year_month"), "workers",
                       "line_count")
 
@@ -294,9 +299,9 @@ def approx_client_monthly_workers(t: Tables, rsd: float = 0.02) -> DataFrame:
     """Like :func:`client_monthly_workers`, with a HyperLogLog++ estimate of the
     distinct employees: one fixed-size sketch per group (about 3 KB at the
     default 2% relative error) instead of a set of employee ids."""
-    out = (_client_month_lines(t).groupBy("client_company_id", "month")
+    out = (_client_month_employees(t).groupBy("client_company_id", "month")
            .agg(F.approx_count_distinct("employee_id", rsd).alias("approx_workers"),
-                F.count(F.lit(1)).alias("line_count")))
+                F.sum("n").cast("long").alias("line_count")))
     return out.select("client_company_id", year_month("month").alias("year_month"),
                       "approx_workers", "line_count")
 
