@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import document_number, pad_at_least, sha256_utf16le
 from ..schema import DEFAULTS, ORDER_STATUS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
-from .common import assign_ids, interval_pairs, max_or
+from .common import INTERVAL_BUCKET_DAYS, assign_ids, interval_pairs, max_or
 
 
 def append_with_defaults(table: str, rows: DataFrame, now: dt.datetime,
@@ -260,32 +260,56 @@ def screen_requests(requests: DataFrame, existing_live: DataFrame, orders: DataF
                                            "reason", "bad")
 
 
+def bucket_islands(spans: DataFrame) -> DataFrame:
+    """Island number of every (employee, bucket) touched by a request.
+
+    ``spans`` holds ``employee_id`` and the first and last date bucket
+    (``_b_lo``, ``_b_hi``) of each request. Two neighbouring buckets belong to
+    one island when some request spans both, so overlapping requests, which
+    share a day and hence a bucket, always land in one island. The window
+    runs over one row per employee and bucket, a table bounded by the
+    calendar, not over the requests.
+    """
+    used = spans.select("employee_id", F.explode(F.sequence("_b_lo", "_b_hi")).alias("_b_lo")) \
+        .distinct()
+    crossed = spans.filter(F.col("_b_hi") > F.col("_b_lo")).select(
+        "employee_id", F.explode(F.sequence(F.col("_b_lo") + 1, "_b_hi")).alias("_b_lo")) \
+        .distinct().withColumn("_joined", F.lit(1))
+    marked = used.join(crossed, ["employee_id", "_b_lo"], "left")
+    w = Window.partitionBy("employee_id").orderBy("_b_lo")
+    starts = F.when(F.col("_joined").isNull(), 1).otherwise(0)
+    return marked.select("employee_id", "_b_lo", F.sum(starts).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)).alias("island"))
+
+
 def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: DataFrame,
-                      employees: DataFrame) -> DataFrame:
+                      employees: DataFrame, bucket_days: int = INTERVAL_BUCKET_DAYS) -> DataFrame:
     """Admit assignment requests first come, first served, in ``assignment_id`` order.
 
     Checks that do not depend on other requests are joins. The sequential
     rule (a request is blocked only by earlier *accepted* requests of its
     employee) runs per island: an employee's remaining requests are split
     where no earlier interval reaches the next start, since requests of
-    different islands cannot overlap. Islands are hash-partitioned, sorted
+    different islands cannot overlap (islands are found on date buckets,
+    see :func:`bucket_islands`). Islands are hash-partitioned, sorted
     and folded in one streaming pass per partition (``mapInPandas``), so one
     employee's history is spread over many partitions and no group is ever
     gathered in memory.
     """
-    screened = screen_requests(requests, existing_live, orders, employees)
+    from ..sources.output import output_root
+    output_root(requests.sparkSession)
+    # The screened requests feed three branches; a checkpoint to the shared
+    # folder computes them once and cuts the lineage.
+    screened = screen_requests(requests, existing_live, orders, employees).checkpoint(eager=True)
     decided = screened.filter(F.col("reason").isNotNull()).select(
         "assignment_id", F.lit(False).alias("accepted"), "reason")
     pending = screened.filter(F.col("reason").isNull()).select(
         "assignment_id", "employee_id",
         F.unix_date("start_date").alias("s"), F.unix_date("end_date").alias("e"), "bad")
-    lo, hi = F.least("s", "e"), F.greatest("s", "e")
-    pending = pending.withColumn("_lo", lo).withColumn("_hi", hi)
-    w = Window.partitionBy("employee_id").orderBy("_lo", "assignment_id")
-    reach = F.max("_hi").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    pending = pending.withColumn("_new", F.coalesce(F.col("_lo") > reach, F.lit(True)).cast("int"))
-    pending = pending.withColumn("island", F.sum("_new").over(
-        w.rowsBetween(Window.unboundedPreceding, 0)))
+    pending = pending.withColumn("_b_lo", F.floor(F.least("s", "e") / bucket_days).cast("long")) \
+        .withColumn("_b_hi", F.floor(F.greatest("s", "e") / bucket_days).cast("long"))
+    islands = bucket_islands(pending)
+    pending = pending.join(islands, ["employee_id", "_b_lo"]).drop("_b_lo", "_b_hi")
     keys = ["employee_id", "island"]
     folded = (pending.select("assignment_id", "employee_id", "island", "s", "e", "bad")
               .repartition(*keys).sortWithinPartitions(*keys, "assignment_id")
