@@ -10,6 +10,7 @@ from __future__ import annotations
 import bisect
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,12 +163,14 @@ def _admit_with_state(key, batches: Iterator[pd.DataFrame], state):
         starts, ends = (list(x) for x in state.get)
     else:
         starts, ends = [], []
-    pdf = pd.concat(list(batches), ignore_index=True)
-    per_request = pdf.groupby("assignment_id", sort=True).agg(
-        employee_id=("employee_id", "first"), order_id=("order_id", "first"),
-        start_date=("start_date", "first"), end_date=("end_date", "first"),
-        s=("s", "first"), e=("e", "first"), reason=("reason", "first"), bad=("bad", "first"),
-        hit=("hit", "max")).reset_index()
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    pdf = pdf.sort_values("assignment_id", kind="stable")
+    ids = pdf["assignment_id"].to_numpy()
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+    hits = np.logical_or.reduceat(pdf["hit"].to_numpy(dtype=bool), first)
+    per_request = pdf.iloc[first].reset_index(drop=True)
+    per_request["hit"] = hits
     accepted, reasons = [], []
     for s, e, reason, bad, hit in zip(per_request["s"], per_request["e"], per_request["reason"],
                                       per_request["bad"], per_request["hit"]):
