@@ -335,3 +335,53 @@ def late_timesheet_lines(t: Tables, late_after_days: int = 7) -> DataFrame:
                 F.max("delay_days").cast("int").alias("max_delay_days")))
     return out.select(year_month("month").alias("year_month"), "line_count", "late_count",
                       "late_hours", "max_delay_days")
+
+
+def order_staffing_gaps(t: Tables) -> DataFrame:
+    """Per order, the days of its own date range staffed below the requested headcount.
+
+    Every day from the order's start to its end counts, including days no
+    live assignment covers. Live coverage per (order, day) comes from
+    :func:`daily_live_headcount`'s exploded, map-side combined counts; the
+    order's own days are exploded once per order, which is bounded by the
+    order's length, not by its assignments.
+    """
+    orders = t.job_order.filter(F.col("start_date") <= F.col("end_date")).select(
+        "order_id", "headcount_requested", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    live = daily_live_headcount(t).select("order_id", "day", "live_count")
+    days = orders.join(live, ["order_id", "day"], "left").withColumn(
+        "live_count", F.coalesce(F.col("live_count"), F.lit(0)))
+    short = F.greatest(F.col("headcount_requested") - F.col("live_count"), F.lit(0))
+    out = days.groupBy("order_id", "headcount_requested").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.count(F.when(F.col("live_count") < F.col("headcount_requested"), 1)).alias("understaffed_days"),
+        F.count(F.when(F.col("live_count") == 0, 1)).alias("unstaffed_days"),
+        F.sum(short).cast("long").alias("missing_person_days"))
+    return out.select("order_id", "headcount_requested", "order_days", "understaffed_days",
+                      "unstaffed_days", "missing_person_days")
+
+
+def assignment_hours_coverage(t: Tables) -> DataFrame:
+    """Per live assignment: the days it covers, the days with hours logged
+    against it inside its dates, and the lines and hours logged outside them.
+
+    Lines are reduced to one row per (assignment, work date) with map-side
+    combining before they meet the assignments, so a heavily booked
+    assignment never brings its raw lines into one task.
+    """
+    a = live_assignments(t.staff_assignment).filter(F.col("start_date") <= F.col("end_date")).select(
+        "assignment_id", "employee_id", "start_date", "end_date")
+    lines = distinct_lines(t.timesheet_line.filter(F.col("assignment_id").isNotNull()).select(
+        "timesheet_line_id", "assignment_id", "work_date", "hours"))
+    daily = lines.groupBy("assignment_id", "work_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("hours").alias("h"))
+    j = a.join(daily, "assignment_id", "left")
+    inside = F.col("work_date").between(F.col("start_date"), F.col("end_date"))
+    out = j.groupBy("assignment_id", "employee_id", "start_date", "end_date").agg(
+        F.count(F.when(inside, 1)).alias("days_logged"),
+        F.coalesce(F.sum(F.when(inside, F.col("h"))), F.lit(0)).cast("decimal(38,2)").alias("hours_inside"),
+        F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).cast("long").alias("lines_outside"),
+        F.coalesce(F.sum(F.when(~inside, F.col("h"))), F.lit(0)).cast("decimal(38,2)").alias("hours_outside"))
+    return out.select("assignment_id", "employee_id",
+                      (F.datediff("end_date", "start_date") + 1).alias("days_covered"),
+                      "days_logged", "hours_inside", "lines_outside", "hours_outside")

@@ -310,3 +310,45 @@ SELECT strftime(work_date, '%Y-%m') AS year_month, count(*) AS line_count,
        max(delay_days) AS max_delay_days
 FROM l GROUP BY 1
 """
+
+
+def order_staffing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.order_staffing_gaps(load_tables(spark, data_dir))
+
+
+ORDER_STAFFING_GAPS_SQL = f"""
+WITH live AS ({DAILY_LIVE_HEADCOUNT_SQL}), days AS (
+  SELECT o.order_id, o.headcount_requested,
+         CAST(unnest(generate_series(o.start_date, o.end_date, INTERVAL 1 DAY)) AS DATE) AS day
+  FROM job_order o WHERE o.start_date <= o.end_date
+), j AS (
+  SELECT d.order_id, d.headcount_requested, coalesce(l.live_count, 0) AS live_count
+  FROM days d LEFT JOIN live l ON l.order_id = d.order_id AND l.day = d.day
+)
+SELECT order_id, headcount_requested, count(*) AS order_days,
+       count(*) FILTER (WHERE live_count < headcount_requested) AS understaffed_days,
+       count(*) FILTER (WHERE live_count = 0) AS unstaffed_days,
+       CAST(sum(greatest(headcount_requested - live_count, 0)) AS BIGINT) AS missing_person_days
+FROM j GROUP BY order_id, headcount_requested
+"""
+
+
+def assignment_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.assignment_hours_coverage(load_tables(spark, data_dir))
+
+
+ASSIGNMENT_HOURS_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM timesheet_line WHERE assignment_id IS NOT NULL)
+SELECT a.assignment_id, a.employee_id, CAST(a.end_date - a.start_date + 1 AS INTEGER) AS days_covered,
+       count(DISTINCT l.work_date) FILTER (WHERE l.work_date BETWEEN a.start_date AND a.end_date)
+         AS days_logged,
+       CAST(coalesce(sum(l.hours) FILTER (WHERE l.work_date BETWEEN a.start_date AND a.end_date), 0)
+            AS DECIMAL(38,2)) AS hours_inside,
+       count(l.timesheet_line_id) FILTER (WHERE NOT (l.work_date BETWEEN a.start_date AND a.end_date))
+         AS lines_outside,
+       CAST(coalesce(sum(l.hours) FILTER (WHERE NOT (l.work_date BETWEEN a.start_date AND a.end_date)), 0)
+            AS DECIMAL(38,2)) AS hours_outside
+FROM staff_assignment a LEFT JOIN l ON l.assignment_id = a.assignment_id
+WHERE a.assignment_status_id IN (1, 2) AND a.start_date <= a.end_date
+GROUP BY a.assignment_id, a.employee_id, a.start_date, a.end_date
+"""

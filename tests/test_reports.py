@@ -28,6 +28,8 @@ CASES = [
     ("client_monthly_workers", P.client_monthly_workers, P.CLIENT_MONTHLY_WORKERS_SQL, False),
     ("daily_live_headcount", P.daily_live_headcount, P.DAILY_LIVE_HEADCOUNT_SQL, False),
     ("late_timesheet_lines", P.late_timesheet_lines, P.LATE_TIMESHEET_LINES_SQL, False),
+    ("order_staffing_gaps", P.order_staffing_gaps, P.ORDER_STAFFING_GAPS_SQL, False),
+    ("assignment_hours_coverage", P.assignment_hours_coverage, P.ASSIGNMENT_HOURS_COVERAGE_SQL, False),
 ]
 
 
