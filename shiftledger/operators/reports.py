@@ -385,3 +385,34 @@ def assignment_hours_coverage(t: Tables) -> DataFrame:
     return out.select("assignment_id", "employee_id",
                       (F.datediff("end_date", "start_date") + 1).alias("days_covered"),
                       "days_logged", "hours_inside", "lines_outside", "hours_outside")
+
+
+def timesheet_submission_backlog(t: Tables) -> DataFrame:
+    """Per period month: timesheets never submitted, submitted but not approved,
+    and approved, with the hours of their distinct lines.
+
+    Lines are summed per timesheet before they meet the headers, so the
+    fact table is shuffled once for its de-duplication and then reduced to
+    one row per timesheet.
+    """
+    lines = distinct_lines(t.timesheet_line.select("timesheet_line_id", "timesheet_id", "hours"))
+    per_sheet = lines.groupBy("timesheet_id").agg(F.sum("hours").alias("h"))
+    heads = t.timesheet.select("timesheet_id", month_start("period_start").alias("month"),
+                               "submitted_at", "approved_at")
+    j = heads.join(per_sheet, "timesheet_id", "left")
+    waiting = F.col("submitted_at").isNull()
+    pending = F.col("submitted_at").isNotNull() & F.col("approved_at").isNull()
+    done = F.col("submitted_at").isNotNull() & F.col("approved_at").isNotNull()
+
+    def hours(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("h"))), F.lit(0)).cast("decimal(38,2)")
+
+    out = j.groupBy("month").agg(
+        F.count(F.lit(1)).alias("timesheets"),
+        F.count(F.when(waiting, 1)).alias("not_submitted"),
+        F.count(F.when(pending, 1)).alias("awaiting_approval"),
+        F.count(F.when(done, 1)).alias("approved"),
+        hours(waiting).alias("hours_not_submitted"),
+        hours(pending).alias("hours_awaiting_approval"))
+    return out.select(year_month("month").alias("year_month"), "timesheets", "not_submitted",
+                      "awaiting_approval", "approved", "hours_not_submitted", "hours_awaiting_approval")

@@ -352,3 +352,21 @@ FROM staff_assignment a LEFT JOIN l ON l.assignment_id = a.assignment_id
 WHERE a.assignment_status_id IN (1, 2) AND a.start_date <= a.end_date
 GROUP BY a.assignment_id, a.employee_id, a.start_date, a.end_date
 """
+
+
+def timesheet_submission_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.timesheet_submission_backlog(load_tables(spark, data_dir))
+
+
+TIMESHEET_SUBMISSION_BACKLOG_SQL = """
+WITH h AS (SELECT timesheet_id, sum(hours) AS h FROM (SELECT DISTINCT * FROM timesheet_line) GROUP BY 1),
+j AS (SELECT t.*, h.h FROM timesheet t LEFT JOIN h ON h.timesheet_id = t.timesheet_id)
+SELECT strftime(period_start, '%Y-%m') AS year_month, count(*) AS timesheets,
+       count(*) FILTER (WHERE submitted_at IS NULL) AS not_submitted,
+       count(*) FILTER (WHERE submitted_at IS NOT NULL AND approved_at IS NULL) AS awaiting_approval,
+       count(*) FILTER (WHERE submitted_at IS NOT NULL AND approved_at IS NOT NULL) AS approved,
+       CAST(coalesce(sum(h) FILTER (WHERE submitted_at IS NULL), 0) AS DECIMAL(38,2)) AS hours_not_submitted,
+       CAST(coalesce(sum(h) FILTER (WHERE submitted_at IS NOT NULL AND approved_at IS NULL), 0)
+            AS DECIMAL(38,2)) AS hours_awaiting_approval
+FROM j GROUP BY 1
+"""

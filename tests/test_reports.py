@@ -30,6 +30,8 @@ CASES = [
     ("late_timesheet_lines", P.late_timesheet_lines, P.LATE_TIMESHEET_LINES_SQL, False),
     ("order_staffing_gaps", P.order_staffing_gaps, P.ORDER_STAFFING_GAPS_SQL, False),
     ("assignment_hours_coverage", P.assignment_hours_coverage, P.ASSIGNMENT_HOURS_COVERAGE_SQL, False),
+    ("timesheet_submission_backlog", P.timesheet_submission_backlog,
+     P.TIMESHEET_SUBMISSION_BACKLOG_SQL, False),
 ]
 
 
