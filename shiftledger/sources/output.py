@@ -21,15 +21,15 @@ def output_root(spark: SparkSession) -> str:
     A local session without the setting gets a fresh folder of its own; a
     cluster session must name a shared folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context_dir = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or context_dir
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="shiftledger-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root
 
