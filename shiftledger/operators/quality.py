@@ -70,12 +70,13 @@ def _norm_text(c: F.Column) -> F.Column:
     return F.lower(F.rtrim(c))
 
 
-def _key_text(df: DataFrame, cols: tuple[str, ...]) -> F.Column:
+def _key_parts(df: DataFrame, cols: tuple[str, ...]) -> list[F.Column]:
+    """Key columns as compared: text normalised, other types as stored."""
     parts = []
     for c in cols:
         dtype = df.schema[c].dataType.simpleString()
-        parts.append(_norm_text(F.col(c)) if dtype == "string" else F.col(c).cast("string"))
-    return parts[0] if len(parts) == 1 else F.concat_ws("|", *parts)
+        parts.append((_norm_text(F.col(c)) if dtype == "string" else F.col(c)).alias(f"_k{len(parts)}"))
+    return parts
 
 
 def check_unique(t: Tables, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
@@ -83,7 +84,8 @@ def check_unique(t: Tables, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
 
     Text is compared lower-cased without trailing spaces. Exact repeated rows
     count, so a row delivered twice breaks its primary key. NULL values are
-    never duplicates. Counting is an aggregation with map-side combining.
+    never duplicates. Rows are counted per typed key with map-side
+    combining; only the duplicated keys are turned into text.
     """
     frames = []
     for name in tables:
@@ -93,11 +95,14 @@ def check_unique(t: Tables, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
             present = F.lit(True)
             for c in cols:
                 present = present & F.col(c).isNotNull()
-            keyed = df.filter(present).select(_key_text(df, cols).alias("value"))
-            frames.append(keyed.groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
-                          .filter(F.col("rows") > 1)
-                          .select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                                  "value", "rows"))
+            parts = _key_parts(df, cols)
+            names = [f"_k{i}" for i in range(len(parts))]
+            dup = (df.filter(present).select(*parts).groupBy(*names)
+                   .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1))
+            text = [F.col(n).cast("string") for n in names]
+            value = text[0] if len(text) == 1 else F.concat_ws("|", *text)
+            frames.append(dup.select(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
+                                     value.alias("value"), "rows"))
     return _union(frames)
 
 
