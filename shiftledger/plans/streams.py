@@ -30,7 +30,8 @@ def stream_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_billable_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, cp = _dirs(spark, "stream-billable-hours")
     return S.run_billable_hours(spark, load_tables(spark, data_dir),
-                                table_glob(data_dir, "timesheet_line"), sink, cp)
+                                table_glob(data_dir, "timesheet_line"), sink, cp,
+                                current_dir=os.path.join(os.path.dirname(sink), "current"))
 
 
 def stream_timesheet_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def stream_timesheet_line_validation(spark: SparkSession, data_dir: str) -> Data
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, cp = _dirs(spark, "stream-order-state")
-    return S.run_order_state(spark, table_glob(data_dir, "change_log"), sink, cp)
+    return S.run_order_state(spark, table_glob(data_dir, "change_log"), sink, cp,
+                             current_dir=os.path.join(os.path.dirname(sink), "current"))
 
 
 STREAM_ORDER_AUDIT_SQL = """

@@ -22,7 +22,7 @@ from ..operators.common import INTERVAL_BUCKET_DAYS
 from ..operators.workflows import _exists, _first_reason
 from ..schema import ORDER_AUDIT_FIELDS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
-from .runner import current_versions, read_stream, run_keyed_versions, run_to_sink
+from .runner import current_versions, read_stream, run_keyed_versions, run_to_sink, write_current
 
 # ---------------------------------------------------------------- order audit
 
@@ -80,11 +80,15 @@ def billable_hours_stream(lines: DataFrame, t: Tables) -> DataFrame:
 
 
 def run_billable_hours(spark: SparkSession, t: Tables, source: str, table: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       current_dir: str | None = None) -> DataFrame:
+    """Keep the report's version table up to date; return its current content,
+    also written to ``current_dir`` as a standalone report when given."""
     stream = read_stream(spark, "timesheet_line", source, max_files_per_trigger)
     run_keyed_versions(billable_hours_stream(stream, t), table, checkpoint)
-    return current_versions(spark, table, ["client_company", "year_month"],
-                            ["billable_hours", "net_huf"])
+    current = current_versions(spark, table, ["client_company", "year_month"],
+                               ["billable_hours", "net_huf"])
+    return write_current(spark, current, current_dir) if current_dir else current
 
 # ---------------------------------------------------------------- line validation
 
@@ -144,10 +148,15 @@ def current_order_state(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_order_state(spark: SparkSession, source: str, table: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None,
+                    current_dir: str | None = None) -> DataFrame:
+    """Keep the order state's version table up to date; return the current
+    orders (deleted ones removed), also written to ``current_dir`` as a
+    standalone keyed table when given."""
     stream = read_stream(spark, "change_log", source, max_files_per_trigger)
     run_keyed_versions(order_state_stream(stream), table, checkpoint)
-    return current_order_state(spark, table)
+    current = current_order_state(spark, table)
+    return write_current(spark, current, current_dir) if current_dir else current
 
 # ---------------------------------------------------------------- assignment admission
 

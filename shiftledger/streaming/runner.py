@@ -60,3 +60,13 @@ def current_versions(spark: SparkSession, table: str, keys: Sequence[str],
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
+
+
+def write_current(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
+    """Write the current content of a keyed table as a standalone snapshot and read it back.
+
+    This is the compacted form of a version table: one row per live key,
+    readable without knowing about batch ids.
+    """
+    current.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(current.schema).parquet(path)
