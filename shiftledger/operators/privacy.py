@@ -24,16 +24,20 @@ def mask_persons(persons: DataFrame) -> DataFrame:
     return persons.withColumns({"email": mask_email("email"), "phone": mask_phone("phone")})
 
 
-def hash_identifiers(df: DataFrame, columns: dict[str, str], max_bytes: int = 200) -> DataFrame:
+def hash_identifiers(df: DataFrame, columns: dict[str, str], max_bytes: int = 200,
+                     salt: str | None = None) -> DataFrame:
     """Replace raw identifier columns by SHA-256 digests of their UTF-16LE text.
 
     ``columns`` maps each raw column to the digest column that replaces it;
-    the raw column is dropped. No salt is added, so equal identifiers give
-    equal digests: this is pseudonymisation, not anonymisation.
+    the raw column is dropped. Without ``salt`` equal identifiers give equal
+    digests everywhere, and short identifiers can be found by trying them
+    all: this is pseudonymisation, not anonymisation. A secret ``salt`` is
+    put in front of the text before hashing.
     """
     out = df
     for raw, digest in columns.items():
-        out = out.withColumn(digest, sha256_utf16le(raw, max_bytes))
+        text = F.col(raw) if salt is None else F.concat(F.lit(salt), F.col(raw))
+        out = out.withColumn(digest, sha256_utf16le(text, max_bytes))
         if raw != digest:
             out = out.drop(raw)
     return out

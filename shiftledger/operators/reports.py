@@ -134,15 +134,17 @@ def _norm(c) -> F.Column:
 
 
 def table_audit_trail(t: Tables, schema: str = "ops", table: str = "Order",
-                      n: int | None = 20) -> DataFrame:
-    """Newest entries of one table's audit log, with actor and row images.
+                      n: int | None = 20, payload: bool = True) -> DataFrame:
+    """Newest entries of one table's audit log, with actor and, with
+    ``payload``, the old and new row images.
 
     Schema and table names match ignoring case and trailing spaces.
     """
     log = t.change_log.filter((_norm(F.col("schema_name")) == schema.lower().rstrip(" "))
                               & (_norm(F.col("table_name")) == table.lower().rstrip(" ")))
-    log = log.select("change_log_id", "change_at", "change_by", "action_type", "key_value",
-                     "old_data", "new_data").dropDuplicates(["change_log_id"])
+    cols = ["change_log_id", "change_at", "change_by", "action_type", "key_value"]
+    log = log.select(*cols, *(["old_data", "new_data"] if payload else [])) \
+        .dropDuplicates(["change_log_id"])
     return top_n(log, n, F.col("change_log_id").desc())
 
 

@@ -11,16 +11,19 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+from dataclasses import dataclass
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import document_number, pad_at_least, sha256_utf16le
+from ..functions.columns import code_of, document_number, pad_at_least, sha256_utf16le
 from ..schema import DEFAULTS, ORDER_STATUS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
-from .common import INTERVAL_BUCKET_DAYS, assign_ids, interval_pairs, max_or
+from .audit import audit_changes, touch_modified_at
+from .common import INTERVAL_BUCKET_DAYS, assign_ids, interval_pairs, max_or, top_n
+from .reports import fill_rate, fillable_candidates
 
 
 def append_with_defaults(table: str, rows: DataFrame, now: dt.datetime,
@@ -316,3 +319,52 @@ def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: Dat
               .mapInPandas(_admit_sorted_partition, ADMISSION_SCHEMA))
     return decided.unionByName(folded)
 
+
+def preview_orders(t: Tables, from_code: str = "OPEN", to_code: str = "FILLED", n: int | None = 100,
+                   execute: bool = False) -> DataFrame:
+    """Dry run of the status refresh: the ``n`` highest-id candidates whose client exists."""
+    from_id = status_id(from_code, 50010)
+    status_id(to_code, 50011)
+    clients = t.client_company.select("client_company_id", F.col("name").alias("client_company"))
+    cand = fillable_candidates(t, from_id).join(clients, "client_company_id")
+    out = cand.select("order_id", "order_number", "client_company", "headcount_requested",
+                      "assigned_count", fill_rate().alias("fill_rate_pct"),
+                      F.lit("WILL UPDATE" if execute else "DRY RUN").alias("action_planned"))
+    return top_n(out, n, F.col("order_id").desc())
+
+
+@dataclass(frozen=True)
+class RefreshResult:
+    """Outcome of an order status refresh: the new order table, one row per
+    changed order, and the change log rows auditing the changes."""
+
+    orders: DataFrame
+    changes: DataFrame
+    audit: DataFrame
+
+    def affected_rows(self) -> int:
+        """Number of orders whose status changed."""
+        return self.changes.count()
+
+
+def refresh_orders(t: Tables, from_code: str, to_code: str, now: dt.datetime,
+                   actor: str = "etl") -> RefreshResult:
+    """Move every candidate order to ``to_code``, stamp and audit the change.
+
+    Candidates are all orders in ``from_code`` whose live assignments reach
+    the headcount, whatever their client and however many there are.
+    """
+    from_id, to_id = status_id(from_code, 50010), status_id(to_code, 50011)
+    keys = fillable_candidates(t, from_id).select("order_id")
+    moved = t.job_order.join(keys.withColumn("_c", F.lit(True)), "order_id", "left")
+    moved = moved.withColumn("order_status_id", F.when(F.col("_c"), F.lit(to_id).cast("smallint"))
+                             .otherwise(F.col("order_status_id"))).drop("_c")
+    new_orders = touch_modified_at(moved.select(*TABLES["job_order"].fieldNames()), keys, now)
+    before = t.job_order.join(keys, "order_id", "left_semi")
+    after = new_orders.join(keys, "order_id", "left_semi")
+    audit = audit_changes(before, after, now, actor, max_or(t.change_log, "change_log_id"))
+    changes = before.select("order_id", "order_number",
+                            code_of(ORDER_STATUS, "order_status_id").alias("old_status"),
+                            F.lit(ORDER_STATUS[to_id]).alias("new_status"),
+                            F.lit(now).cast("timestamp_ntz").alias("changed_at"))
+    return RefreshResult(new_orders, changes, audit)

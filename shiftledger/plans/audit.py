@@ -5,17 +5,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ..functions.columns import code_of
 from ..operators import audit as A
-from ..operators.common import max_or, top_n
-from ..operators.reports import fill_rate, fillable_candidates
-from ..operators.workflows import status_id
-from ..schema import ORDER_STATUS, TABLES
+from ..operators.workflows import preview_orders, refresh_orders
+from ..schema import TABLES
 from ..sources.output import new_output_dir
 from ..sources.snapshots import write_snapshot
-from ..sources.tables import Tables, load_tables
+from ..sources.tables import load_tables
 
 CUT_OFF = dt.datetime(2025, 6, 30, 23, 59, 59)
 NOW = dt.datetime(2026, 1, 15)
@@ -42,42 +38,6 @@ def merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TABLES["job_order"]).parquet(out)
 
 
-def preview_orders(t: Tables, from_code: str = "OPEN", to_code: str = "FILLED", n: int | None = 100,
-                   execute: bool = False) -> DataFrame:
-    """Dry run of the status refresh: the ``n`` highest-id candidates whose client exists."""
-    from_id = status_id(from_code, 50010)
-    status_id(to_code, 50011)
-    clients = t.client_company.select("client_company_id", F.col("name").alias("client_company"))
-    cand = fillable_candidates(t, from_id).join(clients, "client_company_id")
-    out = cand.select("order_id", "order_number", "client_company", "headcount_requested",
-                      "assigned_count", fill_rate().alias("fill_rate_pct"),
-                      F.lit("WILL UPDATE" if execute else "DRY RUN").alias("action_planned"))
-    return top_n(out, n, F.col("order_id").desc())
-
-
-def refresh_orders(t: Tables, from_code: str, to_code: str, now: dt.datetime,
-                   actor: str = "etl") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Move every candidate order to ``to_code``; returns (new orders, changes, audit rows).
-
-    Candidates are all orders in ``from_code`` whose live assignments reach
-    the headcount, whatever their client and however many there are.
-    """
-    from_id, to_id = status_id(from_code, 50010), status_id(to_code, 50011)
-    keys = fillable_candidates(t, from_id).select("order_id")
-    moved = t.job_order.join(keys.withColumn("_c", F.lit(True)), "order_id", "left")
-    moved = moved.withColumn("order_status_id", F.when(F.col("_c"), F.lit(to_id).cast("smallint"))
-                             .otherwise(F.col("order_status_id"))).drop("_c")
-    new_orders = A.touch_modified_at(moved.select(*TABLES["job_order"].fieldNames()), keys, now)
-    before = t.job_order.join(keys, "order_id", "left_semi")
-    after = new_orders.join(keys, "order_id", "left_semi")
-    audit = A.audit_changes(before, after, now, actor, max_or(t.change_log, "change_log_id"))
-    changes = before.select("order_id", "order_number",
-                            code_of(ORDER_STATUS, "order_status_id").alias("old_status"),
-                            F.lit(ORDER_STATUS[to_id]).alias("new_status"),
-                            F.lit(now).cast("timestamp_ntz").alias("changed_at"))
-    return new_orders, changes, audit
-
-
 def preview_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview_orders(load_tables(spark, data_dir), "OPEN", "FILLED", 100, False)
 
@@ -86,7 +46,8 @@ def refresh_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh OPEN orders to FILLED: write the new job_order snapshot and the
     change log with one UPDATE row per changed order; return the changes."""
     t = load_tables(spark, data_dir)
-    new_orders, changes, audit = refresh_orders(t, "OPEN", "FILLED", NOW)
+    result = refresh_orders(t, "OPEN", "FILLED", NOW)
+    new_orders, changes, audit = result.orders, result.changes, result.audit
     orders_dir = new_output_dir(spark, "job_order-refreshed")
     log_dir = new_output_dir(spark, "change_log-refreshed")
     changes_dir = new_output_dir(spark, "order-status-changes")
