@@ -125,9 +125,23 @@ def key_order_id(key_value="key_value") -> Column:
     return F.regexp_extract(col(key_value), r"OrderId=(-?\d+)", 1).cast("long")
 
 
-def json_raw_value(json_col, key: str) -> Column:
-    """Text of one top-level JSON value as written: strings unquoted and unescaped,
-    numbers exactly as written (``2000.50`` stays ``2000.50``); NULL when missing."""
+_JSON_NUMBER = r'[{,]"([^"]+)":(-?[0-9][0-9.eE+\-]*)'
+
+
+def json_raw_map(json_col) -> tuple[Column, Column]:
+    """Two maps over one flat JSON object: key -> number text exactly as
+    written, and key -> value as text (strings unquoted and unescaped).
+
+    Each object is scanned once by a regular expression and parsed once,
+    instead of once per key.
+    """
     j = col(json_col)
-    number = F.regexp_extract(j, r'[{,]"' + key + r'":(-?[0-9][0-9.eE+\-]*)', 1)
-    return F.when(number != "", number).otherwise(F.get_json_object(j, f"$.{key}"))
+    numbers = F.map_from_arrays(F.regexp_extract_all(j, F.lit(_JSON_NUMBER), 1),
+                                F.regexp_extract_all(j, F.lit(_JSON_NUMBER), 2))
+    return numbers, F.from_json(j, "map<string,string>")
+
+
+def raw_value_of(maps: tuple[Column, Column], key: str) -> Column:
+    """Text of one key from :func:`json_raw_map`'s maps; NULL when missing."""
+    numbers, values = maps
+    return F.coalesce(F.element_at(numbers, F.lit(key)), F.element_at(values, F.lit(key)))

@@ -8,8 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (json_raw_value, key_order_id, order_image_json,
-                                 order_image_struct, parse_order_image, year_month)
+from ..functions.columns import (json_raw_map, key_order_id, order_image_json,
+                                 order_image_struct, parse_order_image, raw_value_of,
+                                 year_month)
 from ..schema import ORDER_AUDIT_FIELDS, TABLES
 from .common import assign_ids
 
@@ -100,12 +101,15 @@ def order_field_changes(change_log: DataFrame) -> DataFrame:
     upd = change_log.filter(F.col("action_type") == "UPDATE").select(
         "change_log_id", "change_at", "key_value", "old_data", "new_data"
     ).dropDuplicates(["change_log_id"])
+    old_n, old_v = json_raw_map("old_data")
+    new_n, new_v = json_raw_map("new_data")
+    maps = upd.select("change_log_id", key_order_id("key_value").alias("order_id"), "change_at",
+                      old_n.alias("_on"), old_v.alias("_ov"), new_n.alias("_nn"), new_v.alias("_nv"))
     fields = F.array(*[F.struct(F.lit(k).alias("field"),
-                                json_raw_value("old_data", k).alias("old_value"),
-                                json_raw_value("new_data", k).alias("new_value"))
+                                raw_value_of((F.col("_on"), F.col("_ov")), k).alias("old_value"),
+                                raw_value_of((F.col("_nn"), F.col("_nv")), k).alias("new_value"))
                        for k, _, _ in ORDER_AUDIT_FIELDS])
-    exploded = upd.select("change_log_id", key_order_id("key_value").alias("order_id"),
-                          "change_at", F.inline(fields))
+    exploded = maps.select("change_log_id", "order_id", "change_at", F.inline(fields))
     return exploded.filter(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
