@@ -65,7 +65,9 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     the job. Repeated deliveries of timesheet lines and change log rows are
     kept once. A distinct row is quarantined when a column, row or foreign
     key check flags it (foreign keys against the raw parents); its findings
-    go to ``<out_dir>/_quarantine``, partitioned by table. Accepted rows go
+    go to ``<out_dir>/_quarantine``, partitioned by table. Duplicate key
+    values are reported in ``<out_dir>/_duplicate_keys`` but quarantine
+    nothing, since no single row of a duplicate is wrong. Accepted rows go
     to ``<out_dir>/<table>``, timesheet lines partitioned by work month.
     The twelve tables are written concurrently. Returns the row counts per
     table, those written counted from the written files.
@@ -76,8 +78,10 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
         Q.check_foreign_keys(raw).select("table_name", F.concat(F.lit("fk:"), F.col("column_name"))
                                          .alias("rule"), "row_id"))
     quarantine_dir = os.path.join(out_dir, "_quarantine")
-    write_snapshot(findings.distinct(), quarantine_dir, partition_by=["table_name"],
-                   sort_by=["rule", "row_id"])
+    run_concurrently([
+        lambda: write_snapshot(findings.distinct(), quarantine_dir, partition_by=["table_name"],
+                               sort_by=["rule", "row_id"]),
+        lambda: write_snapshot(Q.check_unique(raw), os.path.join(out_dir, "_duplicate_keys"))])
     flagged = spark.read.parquet(quarantine_dir)
     plans = []
     for name in TABLE_NAMES:

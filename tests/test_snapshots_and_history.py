@@ -32,6 +32,7 @@ def test_validated_snapshot_counts_and_layout(spark, odd_dir, scratch):
         assert r["rows_quarantined"] == findings.filter(F.col("table_name") == name).count()
         assert r["rows_written"] == r["rows_distinct"] - r["rows_quarantined"]
     assert any(p.startswith("work_month=") for p in os.listdir(os.path.join(out, "timesheet_line")))
+    assert spark.read.parquet(os.path.join(out, "_duplicate_keys")).count() == Q.check_unique(t).count()
 
 
 def test_validated_snapshot_rejects_wrong_types(spark, small_dir, scratch):
