@@ -121,8 +121,8 @@ def parse_order_image(json_col) -> Column:
 
 
 def key_order_id(key_value="key_value") -> Column:
-    """Order id of a change log key ``OrderId=<id>``."""
-    return F.regexp_extract(col(key_value), r"OrderId=(-?\d+)", 1).cast("long")
+    """Order id of a change log key ``OrderId=<id>``; NULL for a malformed key."""
+    return F.regexp_extract(col(key_value), r"OrderId=(-?\d+)", 1).try_cast("long")
 
 
 _JSON_NUMBER = r'[{,]"([^"]+)":(-?[0-9][0-9.eE+\-]*)'

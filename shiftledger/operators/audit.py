@@ -150,8 +150,8 @@ def order_status_transitions(change_log: DataFrame) -> DataFrame:
     old = F.from_json("old_data", "OrderStatusId long").getField("OrderStatusId")
     new = F.from_json("new_data", "OrderStatusId long").getField("OrderStatusId")
     moved = upd.select(year_month("change_at").alias("year_month"),
-                       old.cast("smallint").alias("from_status"),
-                       new.cast("smallint").alias("to_status"),
+                       old.try_cast("smallint").alias("from_status"),
+                       new.try_cast("smallint").alias("to_status"),
                        key_order_id("key_value").alias("order_id"))
     moved = moved.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return moved.groupBy("year_month", "from_status", "to_status").agg(

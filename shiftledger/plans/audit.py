@@ -118,3 +118,59 @@ SELECT CAST(new_data->>'$.OrderId' AS BIGINT) AS order_id,
        change_log_id AS last_change_log_id
 FROM latest WHERE action_type <> 'DELETE'
 """
+
+
+def _field_changes_sql() -> str:
+    from ..schema import ORDER_AUDIT_FIELDS
+    parts = []
+    for key, _, _ in ORDER_AUDIT_FIELDS:
+        def text(col: str) -> str:
+            return (f"coalesce(nullif(regexp_extract({col}, '[{{,]\"{key}\":(-?[0-9][0-9.eE+\\-]*)', 1), ''), "
+                    f"json_extract_string({col}, '$.{key}'))")
+        parts.append(f"SELECT change_log_id, order_id, change_at, '{key}' AS field, "
+                     f"{text('old_data')} AS old_value, {text('new_data')} AS new_value FROM u")
+    union = "\nUNION ALL ".join(parts)
+    return f"""
+WITH u AS (
+  SELECT DISTINCT change_log_id, change_at, old_data, new_data,
+         TRY_CAST(regexp_extract(key_value, 'OrderId=(-?[0-9]+)', 1) AS BIGINT) AS order_id
+  FROM change_log WHERE action_type = 'UPDATE'
+), v AS (
+{union}
+)
+SELECT * FROM v WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+ORDER_FIELD_CHANGES_SQL = _field_changes_sql()
+
+MERGE_ORDER_CHANGES_SQL = """
+WITH k AS (
+  SELECT DISTINCT *, TRY_CAST(regexp_extract(key_value, 'OrderId=(-?[0-9]+)', 1) AS BIGINT) AS oid
+  FROM change_log WHERE change_at > TIMESTAMP '2025-06-30 23:59:59'
+), latest AS (
+  SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY oid ORDER BY change_log_id DESC) = 1
+)
+SELECT CASE WHEN l.oid IS NULL THEN o.order_id ELSE CAST(l.new_data->>'$.OrderId' AS BIGINT) END AS order_id,
+       CASE WHEN l.oid IS NULL THEN o.order_number ELSE l.new_data->>'$.OrderNumber' END AS order_number,
+       CASE WHEN l.oid IS NULL THEN o.client_company_id
+            ELSE CAST(l.new_data->>'$.ClientCompanyId' AS BIGINT) END AS client_company_id,
+       CASE WHEN l.oid IS NULL THEN o.client_site_id
+            ELSE CAST(l.new_data->>'$.ClientSiteId' AS BIGINT) END AS client_site_id,
+       CASE WHEN l.oid IS NULL THEN o.job_role_id ELSE CAST(l.new_data->>'$.JobRoleId' AS BIGINT) END
+         AS job_role_id,
+       CASE WHEN l.oid IS NULL THEN o.order_status_id
+            ELSE CAST(l.new_data->>'$.OrderStatusId' AS SMALLINT) END AS order_status_id,
+       CASE WHEN l.oid IS NULL THEN o.headcount_requested
+            ELSE CAST(l.new_data->>'$.HeadcountRequested' AS INTEGER) END AS headcount_requested,
+       CASE WHEN l.oid IS NULL THEN o.start_date ELSE CAST(l.new_data->>'$.StartDate' AS DATE) END
+         AS start_date,
+       CASE WHEN l.oid IS NULL THEN o.end_date ELSE CAST(l.new_data->>'$.EndDate' AS DATE) END AS end_date,
+       CASE WHEN l.oid IS NULL THEN o.hourly_rate_huf
+            ELSE CAST(l.new_data->>'$.HourlyRateHuf' AS DECIMAL(12,2)) END AS hourly_rate_huf,
+       CASE WHEN l.oid IS NULL THEN o.notes ELSE l.new_data->>'$.Notes' END AS notes,
+       CASE WHEN o.order_id IS NOT NULL THEN o.created_at ELSE l.change_at END AS created_at,
+       CASE WHEN l.oid IS NULL THEN o.modified_at ELSE l.change_at END AS modified_at
+FROM job_order o FULL OUTER JOIN latest l ON l.oid = o.order_id
+WHERE l.oid IS NULL OR l.action_type <> 'DELETE'
+"""

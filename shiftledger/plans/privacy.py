@@ -68,3 +68,27 @@ SELECT p.person_id, p.data_retention_until, p.consent_to_contact,
        (SELECT count(*) FROM employee e WHERE e.person_id = p.person_id) AS employee_rows
 FROM person p WHERE p.data_retention_until < DATE '2026-01-15'
 """
+
+
+def _stand_in_sql() -> str:
+    given = ", ".join(f"'{n}'" for n in P.GIVEN_NAMES)
+    family = ", ".join(f"'{n}'" for n in P.FAMILY_NAMES)
+
+    def h(tag: str) -> str:
+        return f"('0x' || substr(md5('42:' || CAST(person_id AS VARCHAR) || '{tag}'), 1, 8))::UBIGINT"
+
+    return f"""
+WITH d AS (
+  SELECT person_id, [{given}][CAST({h(':g')} % 20 AS BIGINT) + 1] AS g, [{family}][CAST({h(':f')} % 20 AS BIGINT) + 1] AS f,
+         {h(':p')} % 1000000000 AS ph
+  FROM person WHERE data_retention_until < DATE '2026-01-15'
+)
+SELECT person_id, g AS given_name, f AS family_name,
+       lower(g) || '.' || lower(f) || CAST(person_id AS VARCHAR) || '@example.invalid' AS email,
+       '+36' || lpad(CAST(ph AS VARCHAR), 9, '0') AS phone, true AS is_demo_data,
+       false AS consent_to_contact, DATE '2027-01-15' AS data_retention_until
+FROM d
+"""
+
+
+SYNTHESIZE_PERSONS_SQL = _stand_in_sql()

@@ -69,3 +69,25 @@ WITH l AS (SELECT DISTINCT * FROM timesheet_line), r AS (
 )
 SELECT timesheet_line_id, len(reasons) = 0 AS accepted, list_sort(reasons) AS reasons FROM r
 """
+
+STREAM_ORDER_STATE_SQL = """
+WITH k AS (
+  SELECT DISTINCT *, TRY_CAST(regexp_extract(key_value, 'OrderId=(-?[0-9]+)', 1) AS BIGINT) AS oid
+  FROM change_log
+), latest AS (
+  SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY oid ORDER BY change_log_id DESC) = 1
+)
+SELECT CAST(new_data->>'$.OrderId' AS BIGINT) AS order_id,
+       new_data->>'$.OrderNumber' AS order_number,
+       CAST(new_data->>'$.ClientCompanyId' AS BIGINT) AS client_company_id,
+       CAST(new_data->>'$.ClientSiteId' AS BIGINT) AS client_site_id,
+       CAST(new_data->>'$.JobRoleId' AS BIGINT) AS job_role_id,
+       CAST(new_data->>'$.OrderStatusId' AS SMALLINT) AS order_status_id,
+       CAST(new_data->>'$.HeadcountRequested' AS INTEGER) AS headcount_requested,
+       CAST(new_data->>'$.StartDate' AS DATE) AS start_date,
+       CAST(new_data->>'$.EndDate' AS DATE) AS end_date,
+       CAST(new_data->>'$.HourlyRateHuf' AS DECIMAL(12,2)) AS hourly_rate_huf,
+       new_data->>'$.Notes' AS notes,
+       change_log_id AS last_change_log_id
+FROM latest WHERE action_type <> 'DELETE'
+"""

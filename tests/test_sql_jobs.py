@@ -39,6 +39,10 @@ CASES = [
     ("stream_order_audit", streams.stream_order_audit, streams.STREAM_ORDER_AUDIT_SQL, False),
     ("stream_timesheet_line_validation", streams.stream_timesheet_line_validation,
      streams.STREAM_TIMESHEET_LINE_VALIDATION_SQL, False),
+    ("stream_order_state", streams.stream_order_state, streams.STREAM_ORDER_STATE_SQL, False),
+    ("order_field_changes", audit.order_field_changes, audit.ORDER_FIELD_CHANGES_SQL, False),
+    ("merge_order_changes", audit.merge_order_changes, audit.MERGE_ORDER_CHANGES_SQL, False),
+    ("synthesize_persons", privacy.synthesize_persons, privacy.SYNTHESIZE_PERSONS_SQL, False),
 ]
 
 
