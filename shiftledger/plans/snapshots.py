@@ -86,3 +86,47 @@ SELECT 'invoice', invoice_id,
                                ELSE printf('%X', invoice_id) END
 FROM invoice
 """
+
+
+def _role_extracts_sql() -> str:
+    from . import reports
+    sql = {"active_assignments": reports.ACTIVE_ASSIGNMENTS_SQL,
+           "order_fill_rate": reports.ORDER_FILL_RATE_SQL,
+           "billable_hours_monthly": reports.BILLABLE_HOURS_MONTHLY_SQL}
+    parts = []
+    for role, names in extracts.ROLE_DATASETS.items():
+        for name in names:
+            source = sql.get(name, f"SELECT * FROM {name}")
+            parts.append(f"SELECT '{role}' AS role, '{name}' AS dataset, "
+                         f"(SELECT count(*) FROM ({source})) AS rows")
+    return "\nUNION ALL ".join(parts)
+
+
+EXPORT_ROLE_EXTRACTS_SQL = _role_extracts_sql()
+
+
+def _validated_counts_sql() -> str:
+    from ..schema import PRIMARY_KEY, TABLE_NAMES
+    from . import quality
+    flagged = (f"SELECT table_name, row_id FROM ({quality.CHECK_COLUMNS_SQL}) "
+               f"UNION SELECT table_name, row_id FROM ({quality.CHECK_RULES_SQL}) "
+               f"UNION SELECT table_name, row_id FROM ({quality.CHECK_FOREIGN_KEYS_SQL})")
+    parts = []
+    for name in TABLE_NAMES:
+        pk = PRIMARY_KEY[name]
+        parts.append(f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_read,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS rows_distinct,
+       (SELECT count(DISTINCT {pk}) FROM {name} WHERE {pk} IN
+          (SELECT row_id FROM flagged WHERE table_name = '{name}')) AS rows_quarantined""")
+    body = "\nUNION ALL ".join(parts)
+    return f"""
+WITH flagged AS ({flagged}), c AS (
+{body}
+)
+SELECT table_name, rows_read, rows_distinct, rows_quarantined,
+       rows_distinct - rows_quarantined AS rows_written
+FROM c
+"""
+
+
+LOAD_VALIDATED_SNAPSHOT_SQL = _validated_counts_sql()

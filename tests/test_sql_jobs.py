@@ -43,6 +43,9 @@ CASES = [
     ("order_field_changes", audit.order_field_changes, audit.ORDER_FIELD_CHANGES_SQL, False),
     ("merge_order_changes", audit.merge_order_changes, audit.MERGE_ORDER_CHANGES_SQL, False),
     ("synthesize_persons", privacy.synthesize_persons, privacy.SYNTHESIZE_PERSONS_SQL, False),
+    ("export_role_extracts", snapshots.export_role_extracts, snapshots.EXPORT_ROLE_EXTRACTS_SQL, False),
+    ("load_validated_snapshot", snapshots.load_validated_snapshot, snapshots.LOAD_VALIDATED_SNAPSHOT_SQL,
+     False),
 ]
 
 
