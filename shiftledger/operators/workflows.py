@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
-from dataclasses import dataclass
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -189,6 +189,10 @@ def set_assignment_status(assignments: DataFrame, changes: DataFrame) -> tuple[D
     ch = changes.select("assignment_id", F.col("assignment_status_id").alias("_new"))
     after = assignments.join(ch, "assignment_id", "left").withColumn(
         "assignment_status_id", F.coalesce(F.col("_new"), F.col("assignment_status_id")))
+    from ..sources.output import output_root
+    output_root(assignments.sparkSession)
+    # The after-image feeds the overlap check twice and is what gets written.
+    after = after.checkpoint(eager=True)
     changed = after.filter(F.col("_new").isNotNull()).drop("_new")
     after = after.drop("_new").select(*assignments.columns)
     return after, overlap_conflicts(changed, after)
@@ -292,9 +296,9 @@ def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: Dat
     Checks that do not depend on other requests are joins. The sequential
     rule (a request is blocked only by earlier *accepted* requests of its
     employee) runs per island: an employee's remaining requests are split
-    where no earlier interval reaches the next start, since requests of
-    different islands cannot overlap (islands are found on date buckets,
-    see :func:`bucket_islands`). Islands are hash-partitioned, sorted
+    where no request spans from one date bucket into the next, since
+    requests of different islands cannot overlap (see
+    :func:`bucket_islands`). Islands are hash-partitioned, sorted
     and folded in one streaming pass per partition (``mapInPandas``), so one
     employee's history is spread over many partitions and no group is ever
     gathered in memory.
@@ -355,7 +359,11 @@ def refresh_orders(t: Tables, from_code: str, to_code: str, now: dt.datetime,
     the headcount, whatever their client and however many there are.
     """
     from_id, to_id = status_id(from_code, 50010), status_id(to_code, 50011)
-    keys = fillable_candidates(t, from_id).select("order_id")
+    from ..sources.output import output_root
+    output_root(t.spark)
+    # The candidate ids (few) feed four joins; checkpointing them counts the
+    # live assignments once.
+    keys = fillable_candidates(t, from_id).select("order_id").checkpoint(eager=True)
     moved = t.job_order.join(keys.withColumn("_c", F.lit(True)), "order_id", "left")
     moved = moved.withColumn("order_status_id", F.when(F.col("_c"), F.lit(to_id).cast("smallint"))
                              .otherwise(F.col("order_status_id"))).drop("_c")
