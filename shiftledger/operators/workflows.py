@@ -57,6 +57,14 @@ def _first_reason(checks: list[tuple[str, F.Column]]) -> F.Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def _settled(df: DataFrame) -> DataFrame:
+    """Checkpoint screened requests to the shared folder: they feed both the
+    rejections and the id assignment, and their joins should run once."""
+    from ..sources.output import output_root
+    output_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _exists(df: DataFrame, keys: DataFrame, left_col: str, key_col: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: does ``left_col`` occur among ``keys[key_col]``?"""
     k = keys.select(F.col(key_col).alias(left_col)).distinct().withColumn(flag, F.lit(True))
@@ -78,7 +86,7 @@ def create_orders(t: Tables, requests: DataFrame, now: dt.datetime) -> tuple[Dat
         ("headcount", ~F.coalesce(F.col("headcount_requested").between(1, 10000), F.lit(False))),
         ("dates", F.col("start_date") > F.col("end_date")),
         ("rate", F.col("hourly_rate_huf") < 0), ("notes", F.length("notes") > 400)])
-    r = r.withColumn("reason", reason)
+    r = _settled(r.withColumn("reason", reason))
     ok = assign_ids(r.filter(F.col("reason").isNull()), ["request_seq"],
                     max_or(t.job_order, "order_id"), "new_order_id")
     ok = number_documents(ok, "ORD", "new_order_id", now, "order_number")
@@ -100,9 +108,9 @@ def submit_timesheets(t: Tables, requests: DataFrame, now: dt.datetime) -> tuple
     Returns ``(decisions, new_headers)``.
     """
     r = _exists(requests, t.employee, "employee_id", "employee_id", "_emp")
-    r = r.withColumn("reason", _first_reason([
+    r = _settled(r.withColumn("reason", _first_reason([
         ("unknown_employee", ~F.col("_emp")),
-        ("period", F.col("period_start") > F.col("period_end"))]))
+        ("period", F.col("period_start") > F.col("period_end"))])))
     ok = assign_ids(r.filter(F.col("reason").isNull()), ["request_seq"],
                     max_or(t.timesheet, "timesheet_id"), "new_timesheet_id")
     ok = ok.withColumn("submitted_at", F.when(F.coalesce(F.col("submit"), F.lit(True)),
@@ -131,12 +139,12 @@ def append_timesheet_lines(t: Tables, requests: DataFrame, now: dt.datetime) ->
         .withColumn("_asg", F.coalesce(F.col("_asg"), F.lit(False)))
     r = _exists(r, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
     r = _exists(r, t.job_order, "order_id", "order_id", "_ord")
-    r = r.withColumn("reason", _first_reason([
+    r = _settled(r.withColumn("reason", _first_reason([
         ("timesheet", ~F.col("_ts")),
         ("pay_type", ~F.coalesce(F.col("pay_type_id").isin(*PAY_TYPE), F.lit(False))),
         ("hours", ~F.coalesce((F.col("hours") > 0) & (F.col("hours") <= 24), F.lit(False))),
         ("assignment", F.col("assignment_id").isNotNull() & ~F.col("_asg")),
-        ("order", F.col("order_id").isNotNull() & ~F.col("_ord"))]))
+        ("order", F.col("order_id").isNotNull() & ~F.col("_ord"))])))
     ok = assign_ids(r.filter(F.col("reason").isNull()), ["request_seq"],
                     max_or(t.timesheet_line, "timesheet_line_id"), "new_line_id")
     decisions = r.filter(F.col("reason").isNotNull()).select(
@@ -189,10 +197,8 @@ def set_assignment_status(assignments: DataFrame, changes: DataFrame) -> tuple[D
     ch = changes.select("assignment_id", F.col("assignment_status_id").alias("_new"))
     after = assignments.join(ch, "assignment_id", "left").withColumn(
         "assignment_status_id", F.coalesce(F.col("_new"), F.col("assignment_status_id")))
-    from ..sources.output import output_root
-    output_root(assignments.sparkSession)
     # The after-image feeds the overlap check twice and is what gets written.
-    after = after.checkpoint(eager=True)
+    after = _settled(after)
     changed = after.filter(F.col("_new").isNotNull()).drop("_new")
     after = after.drop("_new").select(*assignments.columns)
     return after, overlap_conflicts(changed, after)
@@ -303,11 +309,8 @@ def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: Dat
     employee's history is spread over many partitions and no group is ever
     gathered in memory.
     """
-    from ..sources.output import output_root
-    output_root(requests.sparkSession)
-    # The screened requests feed three branches; a checkpoint to the shared
-    # folder computes them once and cuts the lineage.
-    screened = screen_requests(requests, existing_live, orders, employees).checkpoint(eager=True)
+    # The screened requests feed three branches.
+    screened = _settled(screen_requests(requests, existing_live, orders, employees))
     decided = screened.filter(F.col("reason").isNotNull()).select(
         "assignment_id", F.lit(False).alias("accepted"), "reason")
     pending = screened.filter(F.col("reason").isNull()).select(
@@ -359,11 +362,9 @@ def refresh_orders(t: Tables, from_code: str, to_code: str, now: dt.datetime,
     the headcount, whatever their client and however many there are.
     """
     from_id, to_id = status_id(from_code, 50010), status_id(to_code, 50011)
-    from ..sources.output import output_root
-    output_root(t.spark)
-    # The candidate ids (few) feed four joins; checkpointing them counts the
-    # live assignments once.
-    keys = fillable_candidates(t, from_id).select("order_id").checkpoint(eager=True)
+    # The candidate ids (few) feed four joins; settling them counts the live
+    # assignments once.
+    keys = _settled(fillable_candidates(t, from_id).select("order_id"))
     moved = t.job_order.join(keys.withColumn("_c", F.lit(True)), "order_id", "left")
     moved = moved.withColumn("order_status_id", F.when(F.col("_c"), F.lit(to_id).cast("smallint"))
                              .otherwise(F.col("order_status_id"))).drop("_c")
