@@ -19,6 +19,12 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def ntz(ts: dt.datetime) -> Column:
+    """A wall-clock timestamp literal (``timestamp_ntz``) built from text, so it
+    does not depend on the Python process's or the session's time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
 def overlaps(a_start, a_end, b_start, b_end) -> Column:
     """Closed-interval overlap test; a NULL bound gives false."""
     a_start, a_end, b_start, b_end = map(col, (a_start, a_end, b_start, b_end))

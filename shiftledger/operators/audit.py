@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import (json_raw_map, key_order_id, order_image_json,
+from ..functions.columns import (json_raw_map, key_order_id, ntz, order_image_json,
                                  order_image_struct, parse_order_image, raw_value_of,
                                  year_month)
 from ..schema import ORDER_AUDIT_FIELDS, TABLES
@@ -46,7 +46,7 @@ def audit_changes(before: DataFrame, after: DataFrame, now: dt.datetime, actor:
     j = j.withColumn("_rank", rank)
     numbered = assign_ids(j, ["_rank", "_k"], start_after, "change_log_id")
     return numbered.select(
-        "change_log_id", F.lit(now).cast("timestamp_ntz").alias("change_at"),
+        "change_log_id", ntz(now).alias("change_at"),
         F.lit(actor).alias("change_by"), F.lit(schema).alias("schema_name"),
         F.lit(table).alias("table_name"), "action_type",
         F.concat(F.lit("OrderId="), F.col("_k").cast("string")).alias("key_value"),
@@ -60,7 +60,7 @@ def touch_modified_at(df: DataFrame, updated_keys: DataFrame, now: dt.datetime,
     whether or not a value changed; other rows keep their stamp."""
     hits = updated_keys.select(key).distinct().withColumn("_touched", F.lit(True))
     out = df.join(hits, key, "left")
-    stamped = F.when(F.col("_touched"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col("modified_at"))
+    stamped = F.when(F.col("_touched"), ntz(now)).otherwise(F.col("modified_at"))
     return out.withColumn("modified_at", stamped).drop("_touched").select(*df.columns)
 
 
@@ -90,7 +90,7 @@ def replay_order_history(change_log: DataFrame, as_of: dt.datetime | None = None
     """
     log = change_log
     if as_of is not None:
-        log = log.filter(F.col("change_at") <= F.lit(as_of).cast("timestamp_ntz"))
+        log = log.filter(F.col("change_at") <= ntz(as_of))
     latest = _latest_entry_per_order(log).filter(F.col("action_type") != "DELETE")
     return latest.select(*_typed_image("new_data"),
                          F.col("change_log_id").alias("last_change_log_id"))
@@ -124,7 +124,7 @@ def merge_order_changes(orders: DataFrame, change_log: DataFrame, after: dt.date
     and a second application give the same table.
     """
     changes = _latest_entry_per_order(
-        change_log.filter(F.col("change_at") > F.lit(after).cast("timestamp_ntz")))
+        change_log.filter(F.col("change_at") > ntz(after)))
     ch = changes.select(F.col("order_id").alias("_k"), F.col("action_type").alias("_action"),
                         F.col("change_at").alias("_at"),
                         parse_order_image("new_data").alias("_img"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import document_number, year_month
+from ..functions.columns import document_number, ntz, year_month
 from ..sources.tables import Tables
 from .common import assign_ids, interval_pairs, max_or, month_start, weighted_lines
 
@@ -86,7 +86,7 @@ def generate_invoices(t: Tables, runs: DataFrame, now: dt.datetime,
         "invoice_id", "invoice_number", "client_company_id", "period_start", "period_end",
         "issue_date", F.date_add("issue_date", due_days).alias("due_date"),
         F.coalesce(F.col("_total"), F.lit(0)).cast("decimal(14,2)").alias("total_net_huf"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"),
+        ntz(now).alias("created_at"),
         F.coalesce(F.col("line_count"), F.lit(0)).cast("long").alias("line_count"))
     out_lines = lines.select("invoice_line_id", "invoice_id", "order_id", "description",
                              "quantity", "unit_price_huf", "line_net_huf")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import code_of, document_number, pad_at_least, sha256_utf16le
+from ..functions.columns import code_of, document_number, ntz, pad_at_least, sha256_utf16le
 from ..schema import DEFAULTS, ORDER_STATUS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
 from .audit import audit_changes, touch_modified_at
@@ -31,7 +31,7 @@ def append_with_defaults(table: str, rows: DataFrame, now: dt.datetime,
     """Rows in the table's full column layout, omitted columns filled from the
     table's declared defaults (or NULL without a default). A column that is
     present keeps its values, explicit NULLs included."""
-    bound = {"now": F.lit(now).cast("timestamp_ntz"), "actor": F.lit(actor)}
+    bound = {"now": ntz(now), "actor": F.lit(actor)}
     cols = []
     for field in TABLES[table].fields:
         if field.name in rows.columns:
@@ -114,7 +114,7 @@ def submit_timesheets(t: Tables, requests: DataFrame, now: dt.datetime) -> tuple
     ok = assign_ids(r.filter(F.col("reason").isNull()), ["request_seq"],
                     max_or(t.timesheet, "timesheet_id"), "new_timesheet_id")
     ok = ok.withColumn("submitted_at", F.when(F.coalesce(F.col("submit"), F.lit(True)),
-                                              F.lit(now).cast("timestamp_ntz")))
+                                              ntz(now)))
     decisions = r.filter(F.col("reason").isNotNull()).select(
         "request_seq", F.lit(False).alias("accepted"), "reason",
         F.lit(None).cast("long").alias("new_timesheet_id"),
@@ -375,5 +375,5 @@ def refresh_orders(t: Tables, from_code: str, to_code: str, now: dt.datetime,
     changes = before.select("order_id", "order_number",
                             code_of(ORDER_STATUS, "order_status_id").alias("old_status"),
                             F.lit(ORDER_STATUS[to_id]).alias("new_status"),
-                            F.lit(now).cast("timestamp_ntz").alias("changed_at"))
+                            ntz(now).alias("changed_at"))
     return RefreshResult(new_orders, changes, audit)

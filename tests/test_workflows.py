@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from shiftledger.functions.columns import ntz
 from shiftledger.operators import privacy as P
 from shiftledger.operators import reports as R
 from shiftledger.operators import workflows as W
@@ -47,7 +48,7 @@ def test_preview_caps_and_refresh_moves_all(spark):
     result = W.refresh_orders(t, "OPEN", "FILLED", NOW)
     assert result.affected_rows() == 101
     moved = result.orders.filter(F.col("order_status_id") == 2)
-    assert moved.count() == 101 and moved.filter(F.col("modified_at") != F.lit(NOW)).count() == 0
+    assert moved.count() == 101 and moved.filter(F.col("modified_at") != ntz(NOW)).count() == 0
     assert result.audit.filter(F.col("action_type") == "UPDATE").count() == 101
     again = W.refresh_orders(t.replace(job_order=result.orders), "OPEN", "FILLED", NOW)
     assert again.affected_rows() == 0
