@@ -15,9 +15,8 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
-
 from .plans import audit, billing, privacy, quality, reports, snapshots, streams
+from .session import build_session
 
 MODULES = (reports, quality, billing, audit, privacy, snapshots, streams)
 
@@ -50,13 +49,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    builder = (SparkSession.builder.appName(f"shiftledger-{args.job}")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false"))
-    for item in args.conf:
-        key, _, value = item.partition("=")
-        builder = builder.config(key, value)
-    spark = builder.getOrCreate()
+    overrides = dict(item.partition("=")[::2] for item in args.conf)
+    spark = build_session(f"shiftledger-{args.job}", **overrides)
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
