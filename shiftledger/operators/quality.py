@@ -110,26 +110,40 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     """Child rows whose non-null reference has no parent, across the schema's
     relationships; code-list references are checked against the fixed ids.
 
-    Orphans are rare, so the missing values are found first among the
-    child's distinct values (combined on the map side, so the shuffle is
-    small even for the fact table), and only then are the child rows
-    holding them picked out with a semi-join against that small set, which
-    adaptive execution can broadcast once it has measured it. The large
-    child is scanned twice but never shuffled whole.
+    All references of one child table are checked in one pass: each row is
+    exploded into (column, value) pairs. Orphans are rare, so the missing
+    values are found first among the distinct pairs (combined on the map
+    side, so even the fact table's shuffle is small), and only then are the
+    rows holding them picked out with a semi-join against that small set,
+    which adaptive execution can broadcast once it has measured it. A child
+    table is scanned twice in all, however many references it has, and is
+    never shuffled whole.
     """
     frames = []
-    for child, col, parent, ref in FOREIGN_KEYS:
-        df = t[child].filter(F.col(col).isNotNull()).select(
+    children = list(dict.fromkeys(child for child, _, _, _ in FOREIGN_KEYS))
+    for child in children:
+        fks = [(col, parent, ref) for c, col, parent, ref in FOREIGN_KEYS if c == child]
+        pairs = t[child].select(
             F.col(PRIMARY_KEY[child]).cast("long").alias("row_id"),
-            F.col(col).cast("long").alias("missing_value"))
-        if parent is None:
-            orphans = df.filter(~F.col("missing_value").isin(*ref))
-        else:
-            keys = t[parent].select(F.col(ref).cast("long").alias("missing_value"))
-            missing = df.select("missing_value").distinct().join(keys, "missing_value", "left_anti")
-            orphans = df.join(missing, "missing_value", "left_semi")
-        frames.append(orphans.select(F.lit(child).alias("table_name"),
-                                     F.lit(col).alias("column_name"), "row_id", "missing_value"))
+            F.explode(F.array(*[F.struct(F.lit(col).alias("column_name"),
+                                         F.col(col).cast("long").alias("missing_value"))
+                                for col, _, _ in fks])).alias("_ref")
+        ).select("row_id", "_ref.column_name", "_ref.missing_value") \
+            .filter(F.col("missing_value").isNotNull())
+        values = pairs.select("column_name", "missing_value").distinct()
+        known = []
+        for col, parent, ref in fks:
+            if parent is None:
+                known.append(t.spark.range(1).select(
+                    F.lit(col).alias("column_name"),
+                    F.explode(F.array(*[F.lit(i).cast("long") for i in ref])).alias("missing_value")))
+            else:
+                known.append(t[parent].select(F.lit(col).alias("column_name"),
+                                              F.col(ref).cast("long").alias("missing_value")))
+        missing = values.join(_union(known), ["column_name", "missing_value"], "left_anti")
+        orphans = pairs.join(missing, ["column_name", "missing_value"], "left_semi")
+        frames.append(orphans.select(F.lit(child).alias("table_name"), "column_name", "row_id",
+                                     "missing_value"))
     return _union(frames).distinct()
 
 
