@@ -65,12 +65,14 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     the job. Repeated deliveries of timesheet lines and change log rows are
     kept once. A distinct row is quarantined when a column, row or foreign
     key check flags it (foreign keys against the raw parents); its findings
-    go to ``<out_dir>/_quarantine``, partitioned by table. Duplicate key
+    go to ``<out_dir>/_quarantine``, partitioned by table, and the rows
+    themselves to ``<out_dir>/_quarantined_rows/<table>``. Duplicate key
     values are reported in ``<out_dir>/_duplicate_keys`` but quarantine
     nothing, since no single row of a duplicate is wrong. Accepted rows go
     to ``<out_dir>/<table>``, timesheet lines partitioned by work month.
     The twelve tables are written concurrently. Returns the row counts per
-    table, those written counted from the written files.
+    table, counted from the files read and written, so no table is
+    de-duplicated twice.
     """
     from ..operators import quality as Q
     checked = run_concurrently([lambda n=n: load_table(spark, data_dir, n, verify=True)
@@ -87,28 +89,38 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     flagged = spark.read.parquet(quarantine_dir)
     plans = []
     for name in TABLE_NAMES:
+        bad = flagged.filter(F.col("table_name") == name) \
+            .select(F.col("row_id").alias(PRIMARY_KEY[name])).distinct()
+        plans.append((name, bad, os.path.join(out_dir, name),
+                      os.path.join(out_dir, "_quarantined_rows", name)))
+
+    def write(name: str, bad: DataFrame, path: str, bad_path: str) -> None:
         pk = PRIMARY_KEY[name]
-        distinct = raw[name].dropDuplicates([pk]) if name in REPEATED_DELIVERY \
-            else raw[name].dropDuplicates()
-        bad = flagged.filter(F.col("table_name") == name).select(F.col("row_id").alias(pk)).distinct()
-        plans.append((name, distinct, bad, os.path.join(out_dir, name)))
 
-    def write(name: str, distinct: DataFrame, bad: DataFrame, path: str) -> None:
-        good = distinct.join(bad, PRIMARY_KEY[name], "left_anti")
+        def once(df: DataFrame) -> DataFrame:
+            return df.dropDuplicates([pk]) if name in REPEATED_DELIVERY else df.dropDuplicates()
+
+        # Flagged keys are few: filtering on them before dropping repeats
+        # keeps the quarantine write small, and both outputs together are
+        # exactly the distinct rows.
+        good = once(raw[name].join(bad, pk, "left_anti"))
         if name == "timesheet_line":
             write_snapshot(good.withColumn("work_month", year_month("work_date")), path,
-                           partition_by=["work_month"], sort_by=["timesheet_id", PRIMARY_KEY[name]])
+                           partition_by=["work_month"], sort_by=["timesheet_id", pk])
         else:
             write_snapshot(good, path)
+        write_snapshot(once(raw[name].join(bad, pk, "left_semi")), bad_path)
 
     run_concurrently([lambda p=p: write(*p) for p in plans])
     counts = []
-    for name, distinct, bad, path in plans:
+    for name, _, path, bad_path in plans:
         counts += [_count_row(raw[name], table_name=name, metric="rows_read"),
-                   _count_row(distinct, table_name=name, metric="rows_distinct"),
-                   _count_row(distinct.join(bad, PRIMARY_KEY[name], "left_semi"),
-                              table_name=name, metric="rows_quarantined"),
+                   _count_row(spark.read.parquet(bad_path), table_name=name, metric="rows_quarantined"),
                    _count_row(spark.read.parquet(path), table_name=name, metric="rows_written")]
-    metrics = ["rows_read", "rows_distinct", "rows_quarantined", "rows_written"]
+    metrics = ["rows_read", "rows_quarantined", "rows_written"]
     wide = _stacked(counts).groupBy("table_name").pivot("metric", metrics).agg(F.first("rows"))
-    return wide.select("table_name", *[F.col(m).cast("long").alias(m) for m in metrics])
+    return wide.select("table_name", F.col("rows_read").cast("long").alias("rows_read"),
+                       (F.col("rows_written") + F.col("rows_quarantined")).cast("long")
+                       .alias("rows_distinct"),
+                       F.col("rows_quarantined").cast("long").alias("rows_quarantined"),
+                       F.col("rows_written").cast("long").alias("rows_written"))
