@@ -128,3 +128,22 @@ def test_stand_ins_equal_plain_model(spark, odd_dir):
                       "+36" + str(h(pid, ":p") % 1000000000).zfill(9), True, False, dt.date(2027, 1, 15)))
     got = {tuple(r) for r in privacy.synthesize_persons(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_snapshot_files_are_sorted_and_complete(spark, odd_dir, scratch):
+    from shiftledger.functions.columns import year_month
+    from shiftledger.sources.snapshots import write_snapshot
+    lines = load_tables(spark, odd_dir).timesheet_line
+    out = os.path.join(scratch, "lines")
+    write_snapshot(lines.withColumn("work_month", year_month("work_date")), out,
+                   partition_by=["work_month"], sort_by=["timesheet_id", "timesheet_line_id"])
+    files = [os.path.join(d, f) for d, _, fs in os.walk(out) for f in fs if f.endswith(".parquet")]
+    total = 0
+    for f in files:
+        keys = pq.read_table(f, columns=["timesheet_id", "timesheet_line_id"]).to_pylist()
+        pairs = [(k["timesheet_id"], k["timesheet_line_id"]) for k in keys]
+        assert pairs == sorted(pairs)
+        total += len(pairs)
+    assert total == lines.count()
+    with pytest.raises(Exception):
+        write_snapshot(lines, out)
