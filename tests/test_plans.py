@@ -1,8 +1,6 @@
 """Physical plans of the batch jobs, with broadcast joins switched off so that
 every join is planned as it would be for large tables."""
 
-import re
-
 import pytest
 
 from shiftledger.__main__ import available_jobs
@@ -24,6 +22,19 @@ def no_broadcast(spark):
             spark.conf.set(k, v)
 
 
+def global_windows(plan: str) -> int:
+    """Window operators whose input is gathered into a single partition."""
+    lines = plan.split("\n")
+    found = 0
+    for i, line in enumerate(lines):
+        if "Window [" in line:
+            for below in lines[i + 1:]:
+                if "Exchange" in below or "Scan" in below or "Window [" in below:
+                    found += "Exchange SinglePartition" in below
+                    break
+    return found
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_has_no_pairs_python_or_global_window(no_broadcast, small_dir, name):
     df = available_jobs()[name](no_broadcast, small_dir)
@@ -31,7 +42,7 @@ def test_plan_has_no_pairs_python_or_global_window(no_broadcast, small_dir, name
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert not re.search(r"Window \[.*\], \[\], \[", plan), "window without partitioning"
+    assert global_windows(plan) == 0, "window without partitioning"
 
 
 def test_checker_sees_a_global_window(spark):
@@ -39,4 +50,19 @@ def test_checker_sees_a_global_window(spark):
     from pyspark.sql import functions as F
     df = spark.range(10).withColumn("rn", F.row_number().over(Window.orderBy("id")))
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"Window \[.*\], \[\], \[", plan)
+    assert global_windows(plan) == 1
+
+
+def test_admission_plan(no_broadcast, small_dir):
+    from pyspark.sql import functions as F
+
+    from shiftledger.operators.workflows import admit_assignments
+    from shiftledger.sources.tables import load_tables
+    t = load_tables(no_broadcast, small_dir)
+    a = t.staff_assignment
+    df = admit_assignments(a.filter(F.col("assignment_status_id") == 1),
+                           a.filter(F.col("assignment_status_id") == 2), t.job_order, t.employee)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert global_windows(plan) == 0
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
