@@ -123,10 +123,23 @@ def latest_invoices(t: Tables, n: int | None = 10) -> DataFrame:
     return top_n(inv, n, F.col("invoice_id").desc())
 
 
+def newest_entries(log: DataFrame, n: int | None) -> DataFrame:
+    """The ``n`` entries with the highest change log ids, each once.
+
+    Only the ids are de-duplicated and ranked; the few winning entries are
+    then picked out of the log with a semi-join, so the wide row images are
+    never shuffled for the ranking.
+    """
+    if n is None:
+        return log.dropDuplicates(["change_log_id"])
+    ids = log.select("change_log_id").distinct().orderBy(F.col("change_log_id").desc()).limit(n)
+    return log.join(F.broadcast(ids), "change_log_id", "left_semi").dropDuplicates(["change_log_id"])
+
+
 def latest_changes(t: Tables, n: int | None = 10) -> DataFrame:
     """Newest change log entries by id; repeated deliveries are shown once."""
     log = t.change_log.select("change_log_id", "change_at", "action_type", "key_value")
-    return top_n(log.dropDuplicates(["change_log_id"]), n, F.col("change_log_id").desc())
+    return top_n(newest_entries(log, n), n, F.col("change_log_id").desc())
 
 
 def _norm(c) -> F.Column:
@@ -143,9 +156,8 @@ def table_audit_trail(t: Tables, schema: str = "ops", table: str = "Order",
     log = t.change_log.filter((_norm(F.col("schema_name")) == schema.lower().rstrip(" "))
                               & (_norm(F.col("table_name")) == table.lower().rstrip(" ")))
     cols = ["change_log_id", "change_at", "change_by", "action_type", "key_value"]
-    log = log.select(*cols, *(["old_data", "new_data"] if payload else [])) \
-        .dropDuplicates(["change_log_id"])
-    return top_n(log, n, F.col("change_log_id").desc())
+    log = log.select(*cols, *(["old_data", "new_data"] if payload else []))
+    return top_n(newest_entries(log, n), n, F.col("change_log_id").desc())
 
 
 def unstaffed_orders(t: Tables, n: int | None = 10, live_only: bool = False) -> DataFrame:
