@@ -22,7 +22,8 @@ from ..operators.common import INTERVAL_BUCKET_DAYS
 from ..operators.workflows import _exists, _first_reason
 from ..schema import ORDER_AUDIT_FIELDS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
-from .runner import current_versions, read_stream, run_keyed_versions, run_to_sink, write_current
+from .runner import (cached_static, current_versions, read_stream, run_keyed_versions,
+                     run_to_sink, write_current)
 
 # ---------------------------------------------------------------- order audit
 
@@ -85,7 +86,10 @@ def run_billable_hours(spark: SparkSession, t: Tables, source: str, table: str,
     """Keep the report's version table up to date; return its current content,
     also written to ``current_dir`` as a standalone report when given."""
     stream = read_stream(spark, "timesheet_line", source, max_files_per_trigger)
-    run_keyed_versions(billable_hours_stream(stream, t), table, checkpoint)
+    with cached_static(t, {"timesheet": ["timesheet_id"],
+                           "job_order": ["order_id", "client_company_id", "hourly_rate_huf"],
+                           "client_company": ["client_company_id", "name"]}) as static:
+        run_keyed_versions(billable_hours_stream(stream, static), table, checkpoint)
     current = current_versions(spark, table, ["client_company", "year_month"],
                                ["billable_hours", "net_huf"])
     return write_current(spark, current, current_dir) if current_dir else current
@@ -117,7 +121,10 @@ def run_line_validation(spark: SparkSession, t: Tables, source: str, sink: str,
     """Good lines land in ``<sink>/accepted=true`` (the clean line table), bad
     ones with their reasons in ``<sink>/accepted=false`` (the quarantine)."""
     stream = read_stream(spark, "timesheet_line", source, max_files_per_trigger)
-    run_to_sink(line_validation_stream(stream, t), sink, checkpoint, partition_by=["accepted"])
+    with cached_static(t, {"timesheet": ["timesheet_id"], "staff_assignment": ["assignment_id"],
+                           "job_order": ["order_id"]}) as static:
+        run_to_sink(line_validation_stream(stream, static), sink, checkpoint,
+                    partition_by=["accepted"])
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLES["timesheet_line"].fields)
     return spark.read.schema(f"{schema}, reasons array<string>, accepted boolean").parquet(sink) \
         .select("timesheet_line_id", "accepted", "reasons")
@@ -257,9 +264,12 @@ def run_admission(spark: SparkSession, t: Tables, source: str, sink: str, checkp
     rejected ones with their reason in ``<sink>/accepted=false``."""
     requests = read_stream(spark, "staff_assignment", source, max_files_per_trigger) \
         .filter(F.col("assignment_status_id") == 1)
-    existing = t.staff_assignment.filter(F.col("assignment_status_id") == 2)
-    out = admission_stream(requests, existing, t.job_order, t.employee)
-    run_to_sink(out, sink, checkpoint, partition_by=["accepted"])
+    live = t.replace(staff_assignment=t.staff_assignment.filter(F.col("assignment_status_id") == 2))
+    with cached_static(live, {"staff_assignment": ["employee_id", "start_date", "end_date"],
+                              "job_order": ["order_id", "start_date", "end_date"],
+                              "employee": ["employee_id"]}) as static:
+        out = admission_stream(requests, static.staff_assignment, static.job_order, static.employee)
+        run_to_sink(out, sink, checkpoint, partition_by=["accepted"])
     return spark.read.schema(ADMISSION_OUT).parquet(sink).select("assignment_id", "accepted",
                                                                   "reason")
 

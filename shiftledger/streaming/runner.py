@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +72,22 @@ def write_current(spark: SparkSession, current: DataFrame, path: str) -> DataFra
     """
     current.write.mode("errorifexists").parquet(path)
     return spark.read.schema(current.schema).parquet(path)
+
+
+@contextmanager
+def cached_static(t, columns: Mapping[str, Sequence[str]]) -> Iterator:
+    """The bundle ``t`` with narrow projections of its static tables persisted.
+
+    A stream-static join re-reads its static side in every micro-batch;
+    persisting the few needed columns once (memory, spilling to disk, and
+    recomputed if an executor is lost) keeps each micro-batch proportional
+    to the rows that arrived. The projections are released when the block
+    ends, so a query that keeps running should run inside the block.
+    """
+    frames = {name: t[name].select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+              for name, cols in columns.items()}
+    try:
+        yield t.replace(**frames)
+    finally:
+        for frame in frames.values():
+            frame.unpersist()
