@@ -193,12 +193,10 @@ def overlapping_assignments(t: Tables, n: int | None = 50) -> DataFrame:
     pairs = interval_pairs(_side(live, "_1", cols), _side(live, "_2", cols), ["employee_id"],
                            "start_date_1", "end_date_1", "start_date_2", "end_date_2")
     pairs = pairs.filter(F.col("assignment_id_1") < F.col("assignment_id_2"))
-    emp = t.employee.select("employee_id", "person_id", "employee_number")
-    per = t.person.select("person_id", "family_name", "given_name")
+    from .reports import employee_names
     o1 = t.job_order.select(F.col("order_id").alias("order_id_1"), F.col("order_number").alias("order_1"))
     o2 = t.job_order.select(F.col("order_id").alias("order_id_2"), F.col("order_number").alias("order_2"))
-    out = pairs.join(emp, "employee_id").join(per, "person_id").join(o1, "order_id_1") \
-        .join(o2, "order_id_2")
+    out = pairs.join(employee_names(t), "employee_id").join(o1, "order_id_1").join(o2, "order_id_2")
     out = out.select(
         "employee_number", F.concat_ws(" ", "family_name", "given_name").alias("employee_name"),
         "assignment_id_1", F.col("start_date_1").alias("start_1"), F.col("end_date_1").alias("end_1"),

@@ -27,24 +27,38 @@ def active_assignments(t: Tables) -> DataFrame:
     order, client, site and the Hungarian job role name.
 
     Inner joins drop an assignment whose employee, person, order, client,
-    site or role is missing. Job roles are a small fixed table and are
-    broadcast; the other joins are left to adaptive execution.
+    site or role is missing. The smaller order-level (order, client, site,
+    role) and employee-level (employee, person) tables are joined first, so
+    the large assignment side is shuffled twice, not once per table. Job
+    roles are a small fixed table and are broadcast; the other joins are
+    left to adaptive execution.
     """
     a = t.staff_assignment.filter(F.col("assignment_status_id") == 2).select(
         "assignment_id", "order_id", "employee_id", "start_date", "end_date")
+    return a.join(employee_names(t), "employee_id").join(order_labels(t), "order_id").select(
+        "assignment_id", "start_date", "end_date",
+        F.lit(ASSIGNMENT_STATUS[2]).alias("assignment_status"), "employee_number",
+        "family_name", "given_name", "order_number", "client_company", "client_site",
+        "job_role_hu")
+
+
+def employee_names(t: Tables) -> DataFrame:
+    """Employee number and person names per employee; employees without a person are left out."""
     emp = t.employee.select("employee_id", "person_id", "employee_number")
     per = t.person.select("person_id", "family_name", "given_name")
+    return emp.join(per, "person_id").drop("person_id")
+
+
+def order_labels(t: Tables) -> DataFrame:
+    """Order number, client name, site name and Hungarian role name per order;
+    orders whose client, site or role is missing are left out."""
     orders = t.job_order.select("order_id", "order_number", "client_company_id", "client_site_id",
                                 "job_role_id")
     sites = t.client_site.select("client_site_id", F.col("site_name").alias("client_site"))
     roles = F.broadcast(t.job_role.select("job_role_id", F.col("name_hu").alias("job_role_hu")))
-    out = (a.join(emp, "employee_id").join(per, "person_id").join(orders, "order_id")
-           .join(_clients(t), "client_company_id").join(sites, "client_site_id")
+    out = (orders.join(_clients(t), "client_company_id").join(sites, "client_site_id")
            .join(roles, "job_role_id"))
-    return out.select("assignment_id", "start_date", "end_date",
-                      F.lit(ASSIGNMENT_STATUS[2]).alias("assignment_status"), "employee_number",
-                      "family_name", "given_name", "order_number", "client_company", "client_site",
-                      "job_role_hu")
+    return out.select("order_id", "order_number", "client_company", "client_site", "job_role_hu")
 
 
 def fill_rate(assigned: str = "assigned_count", requested: str = "headcount_requested"):
