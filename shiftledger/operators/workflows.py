@@ -133,12 +133,13 @@ def append_timesheet_lines(t: Tables, requests: DataFrame, now: dt.datetime) ->
     Returns ``(decisions, new_lines)``; decisions hold request_seq, accepted,
     reason, new_line_id and the derived order_id.
     """
-    assignments = t.staff_assignment.select(F.col("assignment_id"), F.col("order_id"),
-                                            F.lit(True).alias("_asg"))
+    # Each assignment's order and whether that order exists are settled on
+    # the (smaller) assignment side, so the lines are joined once for both.
+    assignments = _exists(t.staff_assignment.select("assignment_id", "order_id"), t.job_order,
+                          "order_id", "order_id", "_ord").withColumn("_asg", F.lit(True))
     r = requests.drop("order_id").join(assignments, "assignment_id", "left") \
         .withColumn("_asg", F.coalesce(F.col("_asg"), F.lit(False)))
     r = _exists(r, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
-    r = _exists(r, t.job_order, "order_id", "order_id", "_ord")
     r = _settled(r.withColumn("reason", _first_reason([
         ("timesheet", ~F.col("_ts")),
         ("pay_type", ~F.coalesce(F.col("pay_type_id").isin(*PAY_TYPE), F.lit(False))),
