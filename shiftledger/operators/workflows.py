@@ -22,7 +22,7 @@ from ..functions.columns import code_of, document_number, ntz, pad_at_least, sha
 from ..schema import DEFAULTS, ORDER_STATUS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
 from .audit import audit_changes, touch_modified_at
-from .common import INTERVAL_BUCKET_DAYS, assign_ids, interval_pairs, max_or, top_n
+from .common import assign_ids, interval_pairs, max_or, top_n
 from .reports import fill_rate, fillable_candidates
 
 
@@ -274,38 +274,64 @@ def screen_requests(requests: DataFrame, existing_live: DataFrame, orders: DataF
                                            "reason", "bad")
 
 
-def bucket_islands(spans: DataFrame) -> DataFrame:
-    """Island number of every (employee, bucket) touched by a request.
+# Positions per bucket of the island search: two positions per day, 28 days.
+ISLAND_BUCKET = 56
 
-    ``spans`` holds ``employee_id`` and the first and last date bucket
-    (``_b_lo``, ``_b_hi``) of each request. Two neighbouring buckets belong to
-    one island when some request spans both, so overlapping requests, which
-    share a day and hence a bucket, always land in one island. The window
-    runs over one row per employee and bucket, a table bounded by the
-    calendar, not over the requests.
+
+def _high_bit(x: F.Column) -> F.Column:
+    """Index of the highest set bit of a positive long."""
+    return (F.length(F.bin(x)) - 1).cast("long")
+
+
+def request_islands(pending: DataFrame) -> DataFrame:
+    """Island of every pending request: the start of the maximal run of
+    chained intervals of its employee that contains it.
+
+    Day ``d`` becomes positions ``2d``; a request covers ``[2 lo, 2 hi]``, so
+    two requests share a position exactly when they share a day, and
+    requests that only touch end to start leave an uncovered odd position
+    between them. Coverage is OR-ed into one 56-bit mask per (employee,
+    28-day bucket) with map-side combining; run starts are found with bit
+    operations and a window over that table, whose size is bounded by the
+    calendar, not by the number of requests. Each request takes the last run
+    start at or before its own start.
     """
-    used = spans.select("employee_id", F.explode(F.sequence("_b_lo", "_b_hi")).alias("_b_lo")) \
-        .distinct()
-    crossed = spans.filter(F.col("_b_hi") > F.col("_b_lo")).select(
-        "employee_id", F.explode(F.sequence(F.col("_b_lo") + 1, "_b_hi")).alias("_b_lo")) \
-        .distinct().withColumn("_joined", F.lit(1))
-    marked = used.join(crossed, ["employee_id", "_b_lo"], "left")
-    w = Window.partitionBy("employee_id").orderBy("_b_lo")
-    starts = F.when(F.col("_joined").isNull(), 1).otherwise(0)
-    return marked.select("employee_id", "_b_lo", F.sum(starts).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).alias("island"))
+    w = ISLAND_BUCKET
+    r = pending.withColumn("_p0", F.least("s", "e") * 2).withColumn("_p1", F.greatest("s", "e") * 2)
+    spans = r.select("employee_id", "_p0", "_p1",
+                     F.explode(F.sequence(F.floor(F.col("_p0") / w), F.floor(F.col("_p1") / w)))
+                     .alias("_b"))
+    lo = F.greatest("_p0", F.col("_b") * w) - F.col("_b") * w
+    hi = F.least("_p1", F.col("_b") * w + (w - 1)) - F.col("_b") * w
+    spans = spans.withColumn("_lo", lo.cast("int")).withColumn("_hi", hi.cast("int"))
+    spans = spans.withColumn("_m", F.expr("shiftleft(shiftleft(CAST(1 AS BIGINT), _hi - _lo + 1) - 1, _lo)"))
+    cover = spans.groupBy("employee_id", "_b").agg(F.bit_or("_m").alias("_m"))
+    win = Window.partitionBy("employee_id").orderBy("_b")
+    carried = ((F.lag("_b").over(win) == F.col("_b") - 1)
+               & (F.shiftright(F.lag("_m").over(win), w - 1).bitwiseAND(F.lit(1)) == 1))
+    previous = F.shiftleft(F.col("_m"), 1).bitwiseOR(F.when(carried, F.lit(1)).otherwise(F.lit(0)))
+    cover = cover.withColumn("_starts", F.col("_m").bitwiseAND(F.bitwise_not(previous)))
+    last_here = F.when(F.col("_starts") != 0, F.col("_b") * w + _high_bit(F.col("_starts")))
+    cover = cover.withColumn("_before", F.max(last_here).over(
+        win.rowsBetween(Window.unboundedPreceding, -1)))
+    first = r.withColumn("_b", F.floor(F.col("_p0") / w)).join(
+        cover.select("employee_id", "_b", "_starts", "_before"), ["employee_id", "_b"])
+    upto = F.col("_starts").bitwiseAND(
+        F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(_p0 - _b * {w} + 1 AS INT)) - 1"))
+    island = F.when(upto != 0, F.col("_b") * w + _high_bit(upto)).otherwise(F.col("_before"))
+    return first.withColumn("island", island.cast("long")).drop("_p0", "_p1", "_b", "_starts",
+                                                                   "_before")
 
 
 def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: DataFrame,
-                      employees: DataFrame, bucket_days: int = INTERVAL_BUCKET_DAYS) -> DataFrame:
+                      employees: DataFrame) -> DataFrame:
     """Admit assignment requests first come, first served, in ``assignment_id`` order.
 
     Checks that do not depend on other requests are joins. The sequential
     rule (a request is blocked only by earlier *accepted* requests of its
-    employee) runs per island: an employee's remaining requests are split
-    where no request spans from one date bucket into the next, since
-    requests of different islands cannot overlap (see
-    :func:`bucket_islands`). Islands are hash-partitioned, sorted
+    employee) runs per island, a maximal run of chained intervals of one
+    employee (see :func:`request_islands`), since requests of different
+    islands cannot overlap. Islands are hash-partitioned, sorted
     and folded in one streaming pass per partition (``mapInPandas``), so one
     employee's history is spread over many partitions and no group is ever
     gathered in memory.
@@ -317,10 +343,7 @@ def admit_assignments(requests: DataFrame, existing_live: DataFrame, orders: Dat
     pending = screened.filter(F.col("reason").isNull()).select(
         "assignment_id", "employee_id",
         F.unix_date("start_date").alias("s"), F.unix_date("end_date").alias("e"), "bad")
-    pending = pending.withColumn("_b_lo", F.floor(F.least("s", "e") / bucket_days).cast("long")) \
-        .withColumn("_b_hi", F.floor(F.greatest("s", "e") / bucket_days).cast("long"))
-    islands = bucket_islands(pending)
-    pending = pending.join(islands, ["employee_id", "_b_lo"]).drop("_b_lo", "_b_hi")
+    pending = request_islands(pending)
     keys = ["employee_id", "island"]
     folded = (pending.select("assignment_id", "employee_id", "island", "s", "e", "bad")
               .repartition(*keys).sortWithinPartitions(*keys, "assignment_id")

@@ -74,5 +74,43 @@ def test_admission_equals_sequential_model(spark, reqs, live):
     order_df = spark.createDataFrame([(k, v[0], v[1]) for k, v in orders.items()],
                                      "order_id long, start_date date, end_date date")
     emp_df = spark.createDataFrame([(e,) for e in employees], "employee_id long")
-    got = {r[0]: (r[1], r[2]) for r in admit_assignments(req_df, live_df, order_df, emp_df, 10).collect()}
+    got = {r[0]: (r[1], r[2]) for r in admit_assignments(req_df, live_df, order_df, emp_df).collect()}
     assert got == sequential(rows, live_rows, orders, employees)
+
+
+def brute_islands(rows):
+    """Island start per request: sort hulls by start, start a new island when
+    a hull begins after every earlier hull has ended (closed days)."""
+    by_emp = {}
+    for aid, emp, s, e in rows:
+        by_emp.setdefault(emp, []).append((min(s, e), max(s, e), aid))
+    out = {}
+    for spans in by_emp.values():
+        reach, start = None, None
+        for lo, hi, aid in sorted(spans):
+            if reach is None or lo > reach:
+                start = lo
+            reach = hi if reach is None else max(reach, hi)
+            out[aid] = start
+    return out
+
+
+@SETTINGS
+@given(reqs=st.lists(st.tuples(st.integers(1, 2), st.integers(-40, 200), st.integers(-40, 200)),
+                     max_size=40))
+def test_islands_equal_brute_force(spark, reqs):
+    from shiftledger.operators.workflows import request_islands
+    rows = [(i, emp, s, e) for i, (emp, s, e) in enumerate(reqs)]
+    df = spark.createDataFrame(rows, "assignment_id long, employee_id long, s int, e int")
+    got = {r["assignment_id"]: r["island"] for r in request_islands(df).collect()}
+    want = brute_islands(rows)
+    # Islands are named by their first position (twice the first day).
+    assert got == {aid: 2 * start for aid, start in want.items()}
+
+
+def test_back_to_back_requests_are_separate_islands(spark):
+    from shiftledger.operators.workflows import request_islands
+    rows = [(1, 7, 0, 9), (2, 7, 10, 19), (3, 7, 19, 40), (4, 7, 100, 100)]
+    df = spark.createDataFrame(rows, "assignment_id long, employee_id long, s int, e int")
+    got = {r["assignment_id"]: r["island"] for r in request_islands(df).collect()}
+    assert got[1] != got[2] and got[2] == got[3] and got[4] not in (got[1], got[2])
