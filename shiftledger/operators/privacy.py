@@ -19,8 +19,14 @@ FAMILY_NAMES = ("Karányi", "Velesi", "Toródi", "Méánd", "Szőovits", "Bákai
                 "Űránd", "Tüskai", "Karffy", "Velényi")
 
 
-def mask_persons(persons: DataFrame) -> DataFrame:
-    """Persons with email and phone masked and every other column unchanged."""
+def mask_persons(persons: DataFrame, unmask: bool = False) -> DataFrame:
+    """Persons with email and phone masked and every other column unchanged.
+
+    ``unmask`` is the policy for readers cleared to see contact data: they
+    get the rows as stored.
+    """
+    if unmask:
+        return persons
     return persons.withColumns({"email": mask_email("email"), "phone": mask_phone("phone")})
 
 
