@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import bisect
 import datetime as dt
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -205,6 +207,11 @@ def set_assignment_status(assignments: DataFrame, changes: DataFrame) -> tuple[D
     return after, overlap_conflicts(changed, after)
 
 
+# The admission folds run in Python workers. Shipping this module's
+# functions by value lets workers run them without importing the package,
+# so it need not be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ADMISSION_SCHEMA = "assignment_id long, accepted boolean, reason string"
 
 

@@ -8,10 +8,12 @@ sink, and returns the final result read back from the sink.
 from __future__ import annotations
 
 import bisect
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -167,6 +169,11 @@ def run_order_state(spark: SparkSession, source: str, table: str, checkpoint: st
 
 # ---------------------------------------------------------------- assignment admission
 
+# The admission folds run in Python workers. Shipping this module's
+# functions by value lets workers run them without importing the package,
+# so it need not be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ADMISSION_OUT = ("assignment_id long, employee_id long, order_id long, start_date date, "
                  "end_date date, accepted boolean, reason string")
 ADMISSION_STATE = "starts array<int>, ends array<int>"
