@@ -82,18 +82,25 @@ def billable_hours_stream(lines: DataFrame, t: Tables) -> DataFrame:
         F.sum("amount").cast("decimal(38,2)").alias("net_huf"))
 
 
+BILLABLE_KEYS = ["client_company", "year_month"]
+BILLABLE_VALUES = ["billable_hours", "net_huf"]
+ORDER_STATE_KEYS = ["order_key"]
+ORDER_STATE_VALUES = ["change_log_id", "action_type", "new_data"]
+
+
 def run_billable_hours(spark: SparkSession, t: Tables, source: str, table: str, checkpoint: str,
                        max_files_per_trigger: int | None = None,
-                       current_dir: str | None = None) -> DataFrame:
+                       current_dir: str | None = None,
+                       compact_every: int | None = 100) -> DataFrame:
     """Keep the report's version table up to date; return its current content,
     also written to ``current_dir`` as a standalone report when given."""
     stream = read_stream(spark, "timesheet_line", source, max_files_per_trigger)
     with cached_static(t, {"timesheet": ["timesheet_id"],
                            "job_order": ["order_id", "client_company_id", "hourly_rate_huf"],
                            "client_company": ["client_company_id", "name"]}) as static:
-        run_keyed_versions(billable_hours_stream(stream, static), table, checkpoint)
-    current = current_versions(spark, table, ["client_company", "year_month"],
-                               ["billable_hours", "net_huf"])
+        run_keyed_versions(billable_hours_stream(stream, static), table, checkpoint,
+                           keys=BILLABLE_KEYS, columns=BILLABLE_VALUES, compact_every=compact_every)
+    current = current_versions(spark, table, BILLABLE_KEYS, BILLABLE_VALUES)
     return write_current(spark, current, current_dir) if current_dir else current
 
 # ---------------------------------------------------------------- line validation
@@ -148,8 +155,7 @@ def order_state_stream(changes: DataFrame) -> DataFrame:
 
 
 def current_order_state(spark: SparkSession, table: str) -> DataFrame:
-    latest = current_versions(spark, table, ["order_key"],
-                              ["change_log_id", "action_type", "new_data"])
+    latest = current_versions(spark, table, ORDER_STATE_KEYS, ORDER_STATE_VALUES)
     img = parse_order_image("new_data")
     return latest.filter(F.col("action_type") != "DELETE").select(
         *[img[k].cast(t).alias(c) for k, c, t in ORDER_AUDIT_FIELDS],
@@ -158,12 +164,14 @@ def current_order_state(spark: SparkSession, table: str) -> DataFrame:
 
 def run_order_state(spark: SparkSession, source: str, table: str, checkpoint: str,
                     max_files_per_trigger: int | None = None,
-                    current_dir: str | None = None) -> DataFrame:
+                    current_dir: str | None = None,
+                    compact_every: int | None = 100) -> DataFrame:
     """Keep the order state's version table up to date; return the current
     orders (deleted ones removed), also written to ``current_dir`` as a
     standalone keyed table when given."""
     stream = read_stream(spark, "change_log", source, max_files_per_trigger)
-    run_keyed_versions(order_state_stream(stream), table, checkpoint)
+    run_keyed_versions(order_state_stream(stream), table, checkpoint, keys=ORDER_STATE_KEYS,
+                       columns=ORDER_STATE_VALUES, compact_every=compact_every)
     current = current_order_state(spark, table)
     return write_current(spark, current, current_dir) if current_dir else current
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,12 +40,28 @@ def run_to_sink(df: DataFrame, sink: str, checkpoint: str, partition_by: Sequenc
     return q
 
 
-def run_keyed_versions(df: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Run a stream in update mode and append each micro-batch's changed keys,
-    tagged with the batch id, to the Parquet table ``table``."""
+def run_keyed_versions(df: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                       keys: Sequence[str] = (), columns: Sequence[str] = (),
+                       compact_every: int | None = None):
+    """Run a stream in update mode and keep a keyed version table at ``table``.
+
+    Each micro-batch appends its changed keys, tagged with the batch id, to
+    ``<table>/versions`` (partitioned by batch id). With ``compact_every``,
+    every so many batches the current content (latest version per key) is
+    appended to ``<table>/compacted`` under that batch id, so readers start
+    from the newest compaction and read only the versions written after it.
+    A replayed micro-batch appends rows equal to those it wrote before, which
+    readers take once.
+    """
+    spark = df.sparkSession
+
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("append").parquet(table)
+        batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
+            .partitionBy("_batch_id").parquet(os.path.join(table, "versions"))
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            current = current_versions(spark, table, keys, columns)
+            current.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
+                .partitionBy("_batch_id").parquet(os.path.join(table, "compacted"))
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(append)
@@ -54,16 +72,26 @@ def run_keyed_versions(df: DataFrame, table: str, checkpoint: str, available_now
     return q
 
 
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def current_versions(spark: SparkSession, table: str, keys: Sequence[str],
                      columns: Sequence[str]) -> DataFrame:
     """Latest version of every key of a table written by :func:`run_keyed_versions`."""
-    df = spark.read.parquet(table)
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("_batch_id")).alias("_v"))
+    versions = spark.read.parquet(os.path.join(table, "versions")).select(*keys, *columns, "_batch_id")
+    compacted = _read_or_none(spark, os.path.join(table, "compacted"))
+    if compacted is not None:
+        base = compacted.agg(F.max("_batch_id")).first()[0]
+        start = compacted.filter(F.col("_batch_id") == base).select(*keys, *columns, "_batch_id")
+        versions = start.unionByName(versions.filter(F.col("_batch_id") > base))
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*columns), F.col("_batch_id")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in columns])
 
 
-
-
 def write_current(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
     """Write the current content of a keyed table as a standalone snapshot and read it back.
 

@@ -45,8 +45,9 @@ def test_billable_hours_stream(spark, small_dir, scratch):
     t = load_tables(spark, small_dir)
     split_into_files(spark, t.timesheet_line, os.path.join(scratch, "src"))
     table, cp = os.path.join(scratch, "report"), os.path.join(scratch, "cp")
-    out = two_runs(lambda src: S.run_billable_hours(spark, t, src, table, cp, 1),
+    out = two_runs(lambda src: S.run_billable_hours(spark, t, src, table, cp, 1, compact_every=2),
                    os.path.join(scratch, "src"))
+    assert os.path.isdir(os.path.join(table, "compacted"))
     want = R.billable_hours_monthly(t)
     assert sorted(rows_of_spark(out.select(*want.columns)), key=str) == sorted(rows_of_spark(want), key=str)
 
@@ -56,7 +57,9 @@ def test_order_state_stream(spark, small_dir, scratch):
     shuffled = log.orderBy(F.col("change_log_id") % 7, "change_log_id")
     split_into_files(spark, shuffled, os.path.join(scratch, "src"))
     table, cp = os.path.join(scratch, "state"), os.path.join(scratch, "cp")
-    out = two_runs(lambda src: S.run_order_state(spark, src, table, cp, 1), os.path.join(scratch, "src"))
+    out = two_runs(lambda src: S.run_order_state(spark, src, table, cp, 1, compact_every=2),
+                   os.path.join(scratch, "src"))
+    assert os.path.isdir(os.path.join(table, "compacted"))
     want = A.replay_order_history(log)
     assert sorted(rows_of_spark(out.select(*want.columns)), key=str) == sorted(rows_of_spark(want), key=str)
 
