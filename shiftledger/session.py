@@ -48,8 +48,12 @@ def shuffle_partitions_for(largest_shuffle_bytes: int, target_bytes: int = 256 <
 
 def build_session(app_name: str = "shiftledger", **overrides: str) -> SparkSession:
     """A session with :data:`RECOMMENDED_CONF`, overridden by ``overrides``
-    (keys with dots are passed as ``**{"spark.x.y": "v"}``)."""
+    (keys with dots are passed as ``**{"spark.x.y": "v"}``).
+
+    The web UI stays off unless ``spark.ui.enabled`` is set to ``true``:
+    batch jobs of this library need no open port.
+    """
     builder = SparkSession.builder.appName(app_name)
-    for key, value in {**RECOMMENDED_CONF, **overrides}.items():
+    for key, value in {"spark.ui.enabled": "false", **RECOMMENDED_CONF, **overrides}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
