@@ -51,7 +51,7 @@ def number_documents(df: DataFrame, prefix: str, id_col: str, now: dt.datetime,
     return df.withColumn(name, document_number(prefix, F.col(id_col), now))
 
 
-def _first_reason(checks: list[tuple[str, F.Column]]) -> F.Column:
+def first_failing(checks: list[tuple[str, F.Column]]) -> F.Column:
     expr = None
     for reason, failed in checks:
         cond = F.coalesce(failed, F.lit(False))
@@ -67,7 +67,7 @@ def _settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _exists(df: DataFrame, keys: DataFrame, left_col: str, key_col: str, flag: str) -> DataFrame:
+def flag_existing(df: DataFrame, keys: DataFrame, left_col: str, key_col: str, flag: str) -> DataFrame:
     """Add a boolean ``flag``: does ``left_col`` occur among ``keys[key_col]``?"""
     k = keys.select(F.col(key_col).alias(left_col)).distinct().withColumn(flag, F.lit(True))
     return df.join(k, left_col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
@@ -79,10 +79,10 @@ def create_orders(t: Tables, requests: DataFrame, now: dt.datetime) -> tuple[Dat
     Returns ``(decisions, new_orders)``; decisions hold request_seq,
     accepted, reason, new_order_id and order_number.
     """
-    r = _exists(requests, t.client_company, "client_company_id", "client_company_id", "_client")
-    r = _exists(r, t.client_site, "client_site_id", "client_site_id", "_site")
-    r = _exists(r, t.job_role, "job_role_id", "job_role_id", "_role")
-    reason = _first_reason([
+    r = flag_existing(requests, t.client_company, "client_company_id", "client_company_id", "_client")
+    r = flag_existing(r, t.client_site, "client_site_id", "client_site_id", "_site")
+    r = flag_existing(r, t.job_role, "job_role_id", "job_role_id", "_role")
+    reason = first_failing([
         ("unknown_client", ~F.col("_client")), ("unknown_site", ~F.col("_site")),
         ("unknown_role", ~F.col("_role")),
         ("headcount", ~F.coalesce(F.col("headcount_requested").between(1, 10000), F.lit(False))),
@@ -109,8 +109,8 @@ def submit_timesheets(t: Tables, requests: DataFrame, now: dt.datetime) -> tuple
 
     Returns ``(decisions, new_headers)``.
     """
-    r = _exists(requests, t.employee, "employee_id", "employee_id", "_emp")
-    r = _settled(r.withColumn("reason", _first_reason([
+    r = flag_existing(requests, t.employee, "employee_id", "employee_id", "_emp")
+    r = _settled(r.withColumn("reason", first_failing([
         ("unknown_employee", ~F.col("_emp")),
         ("period", F.col("period_start") > F.col("period_end"))])))
     ok = assign_ids(r.filter(F.col("reason").isNull()), ["request_seq"],
@@ -137,12 +137,12 @@ def append_timesheet_lines(t: Tables, requests: DataFrame, now: dt.datetime) ->
     """
     # Each assignment's order and whether that order exists are settled on
     # the (smaller) assignment side, so the lines are joined once for both.
-    assignments = _exists(t.staff_assignment.select("assignment_id", "order_id"), t.job_order,
+    assignments = flag_existing(t.staff_assignment.select("assignment_id", "order_id"), t.job_order,
                           "order_id", "order_id", "_ord").withColumn("_asg", F.lit(True))
     r = requests.drop("order_id").join(assignments, "assignment_id", "left") \
         .withColumn("_asg", F.coalesce(F.col("_asg"), F.lit(False)))
-    r = _exists(r, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
-    r = _settled(r.withColumn("reason", _first_reason([
+    r = flag_existing(r, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
+    r = _settled(r.withColumn("reason", first_failing([
         ("timesheet", ~F.col("_ts")),
         ("pay_type", ~F.coalesce(F.col("pay_type_id").isin(*PAY_TYPE), F.lit(False))),
         ("hours", ~F.coalesce((F.col("hours") > 0) & (F.col("hours") <= 24), F.lit(False))),
@@ -263,8 +263,8 @@ def screen_requests(requests: DataFrame, existing_live: DataFrame, orders: DataF
     o = orders.select("order_id", F.col("start_date").alias("_os"), F.col("end_date").alias("_oe"),
                       F.lit(True).alias("_order"))
     r = requests.join(o, "order_id", "left")
-    r = _exists(r, employees, "employee_id", "employee_id", "_emp")
-    r = r.withColumn("reason", _first_reason([
+    r = flag_existing(r, employees, "employee_id", "employee_id", "_emp")
+    r = r.withColumn("reason", first_failing([
         ("50001", F.col("_order").isNull()),
         ("50002", (F.col("start_date") < F.col("_os")) | (F.col("end_date") > F.col("_oe")))]))
     pending = r.filter(F.col("reason").isNull()).select("assignment_id", "employee_id",

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions.columns import (key_order_id, order_image_json, parse_order_image, pay_multiplier,
                                  year_month)
 from ..operators.common import INTERVAL_BUCKET_DAYS
-from ..operators.workflows import _exists, _first_reason
+from ..operators.workflows import flag_existing, first_failing
 from ..schema import ORDER_AUDIT_FIELDS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
 from .runner import (cached_static, current_versions, read_stream, run_keyed_versions,
@@ -109,9 +109,9 @@ def run_billable_hours(spark: SparkSession, t: Tables, source: str, table: str,
 def line_validation_stream(lines: DataFrame, t: Tables) -> DataFrame:
     """Every distinct line with the sorted list of reasons it fails (empty when good)."""
     once = lines.dropDuplicates(["timesheet_line_id"])
-    v = _exists(once, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
-    v = _exists(v, t.staff_assignment, "assignment_id", "assignment_id", "_asg")
-    v = _exists(v, t.job_order, "order_id", "order_id", "_ord")
+    v = flag_existing(once, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
+    v = flag_existing(v, t.staff_assignment, "assignment_id", "assignment_id", "_asg")
+    v = flag_existing(v, t.job_order, "order_id", "order_id", "_ord")
     checks = [
         ("hours", ~F.coalesce((F.col("hours") > 0) & (F.col("hours") <= 24), F.lit(False))),
         ("pay_type", ~F.coalesce(F.col("pay_type_id").isin(*PAY_TYPE), F.lit(False))),
@@ -243,8 +243,8 @@ def admission_stream(requests: DataFrame, existing_live: DataFrame, orders: Data
                       F.lit(True).alias("_order"))
     r = requests.select("assignment_id", "order_id", "employee_id", "start_date", "end_date") \
         .join(o, "order_id", "left")
-    r = _exists(r, employees, "employee_id", "employee_id", "_emp")
-    r = r.withColumn("reason", _first_reason([
+    r = flag_existing(r, employees, "employee_id", "employee_id", "_emp")
+    r = r.withColumn("reason", first_failing([
         ("50001", F.col("_order").isNull()),
         ("50002", (F.col("start_date") < F.col("_os")) | (F.col("end_date") > F.col("_oe")))]))
     r = r.withColumn("bad", F.coalesce(F.col("start_date") > F.col("end_date"), F.lit(False))
