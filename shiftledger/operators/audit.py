@@ -156,3 +156,33 @@ def order_status_transitions(change_log: DataFrame) -> DataFrame:
     moved = moved.filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
     return moved.groupBy("year_month", "from_status", "to_status").agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("order_id").alias("orders"))
+
+
+def order_fill_lead_time(change_log: DataFrame) -> DataFrame:
+    """Per month of order creation (the order's first logged INSERT): orders
+    created, orders later moved to FILLED, and the total, shortest and
+    longest number of days from creation to the first move to FILLED.
+
+    Both events are reduced to one row per order with ``min`` aggregates
+    (map-side combined, and unaffected by repeated log rows) before the
+    join, so the log is never joined with itself row by row.
+    """
+    entries = change_log.select("change_log_id", "change_at", "action_type", "key_value",
+                                "old_data", "new_data").withColumn("_order", key_order_id("key_value"))
+    created = entries.filter(F.col("action_type") == "INSERT").groupBy("_order").agg(
+        F.min(F.struct("change_log_id", "change_at")).getField("change_at").alias("_created"))
+    old = F.from_json("old_data", "OrderStatusId long").getField("OrderStatusId")
+    new = F.from_json("new_data", "OrderStatusId long").getField("OrderStatusId")
+    filled = entries.filter((F.col("action_type") == "UPDATE") & (new == 2)
+                            & ~old.eqNullSafe(F.lit(2))).groupBy("_order").agg(
+        F.min(F.struct("change_log_id", "change_at")).getField("change_at").alias("_filled"))
+    j = created.join(filled, "_order", "left").withColumn(
+        "_days", F.datediff(F.to_date("_filled"), F.to_date("_created")))
+    out = j.groupBy(F.trunc(F.to_date("_created"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders_created"),
+        F.count("_filled").alias("orders_filled"),
+        F.sum("_days").cast("long").alias("total_lead_days"),
+        F.min("_days").alias("min_lead_days"),
+        F.max("_days").alias("max_lead_days"))
+    return out.select(year_month("month").alias("year_month"), "orders_created", "orders_filled",
+                      "total_lead_days", "min_lead_days", "max_lead_days")

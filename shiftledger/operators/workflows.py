@@ -52,6 +52,8 @@ def number_documents(df: DataFrame, prefix: str, id_col: str, now: dt.datetime,
 
 
 def first_failing(checks: list[tuple[str, F.Column]]) -> F.Column:
+    """Name of the first check, in order, whose condition holds; NULL when none
+    does. A NULL condition counts as passing."""
     expr = None
     for reason, failed in checks:
         cond = F.coalesce(failed, F.lit(False))

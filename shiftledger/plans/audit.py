@@ -174,3 +174,33 @@ SELECT CASE WHEN l.oid IS NULL THEN o.order_id ELSE CAST(l.new_data->>'$.OrderId
 FROM job_order o FULL OUTER JOIN latest l ON l.oid = o.order_id
 WHERE l.oid IS NULL OR l.action_type <> 'DELETE'
 """
+
+
+def order_fill_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.order_fill_lead_time(load_tables(spark, data_dir).change_log)
+
+
+ORDER_FILL_LEAD_TIME_SQL = """
+WITH e AS (
+  SELECT DISTINCT change_log_id, change_at, action_type,
+         TRY_CAST(regexp_extract(key_value, 'OrderId=(-?[0-9]+)', 1) AS BIGINT) AS oid,
+         TRY_CAST(json_extract(old_data, '$.OrderStatusId') AS BIGINT) AS old_status,
+         TRY_CAST(json_extract(new_data, '$.OrderStatusId') AS BIGINT) AS new_status
+  FROM change_log
+), created AS (
+  SELECT oid, arg_min(change_at, change_log_id) AS created_at FROM e
+  WHERE action_type = 'INSERT' GROUP BY oid
+), filled AS (
+  SELECT oid, arg_min(change_at, change_log_id) AS filled_at FROM e
+  WHERE action_type = 'UPDATE' AND new_status = 2 AND old_status IS DISTINCT FROM 2 GROUP BY oid
+), j AS (
+  SELECT c.oid, c.created_at, f.filled_at,
+         CAST(CAST(f.filled_at AS DATE) - CAST(c.created_at AS DATE) AS INTEGER) AS days
+  FROM created c LEFT JOIN filled f ON f.oid = c.oid
+)
+SELECT strftime(date_trunc('month', CAST(created_at AS DATE)), '%Y-%m') AS year_month,
+       count(*) AS orders_created, count(filled_at) AS orders_filled,
+       CAST(sum(days) AS BIGINT) AS total_lead_days, min(days) AS min_lead_days,
+       max(days) AS max_lead_days
+FROM j GROUP BY 1
+"""

@@ -53,3 +53,8 @@ CASES = [
 def test_job_matches_sql(spark, small_dir, odd_dir, name, job, sql, ordered):
     for d in (small_dir, odd_dir):
         assert_same(job(spark, d), d, sql, ordered)
+
+
+def test_fill_lead_time_matches_sql(spark, small_dir, odd_dir, mid_dir):
+    for d in (small_dir, odd_dir, mid_dir):
+        assert_same(audit.order_fill_lead_time(spark, d), d, audit.ORDER_FILL_LEAD_TIME_SQL)
