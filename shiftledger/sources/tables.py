@@ -19,7 +19,13 @@ class SchemaMismatch(ValueError):
     """A stored table's columns or types differ from the declaration."""
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, layout: str = "files") -> str:
+    """Where a table lives: ``<name>.parquet`` (``files``, the raw extracts) or
+    a folder ``<name>`` (``folders``, the snapshots this library writes)."""
+    if layout == "folders":
+        return os.path.join(data_dir, name)
+    if layout != "files":
+        raise ValueError(f"unknown layout {layout!r}")
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -32,10 +38,16 @@ def _shape(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False) -> DataFrame:
-    """Read one table with its declared schema."""
+def load_table(spark: SparkSession, data_dir: str, name: str, verify: bool = False,
+               layout: str = "files") -> DataFrame:
+    """Read one table with its declared schema.
+
+    With ``layout="folders"`` a snapshot folder is read; its partition
+    columns (such as ``work_month`` of the timesheet lines) come along after
+    the declared columns, and filters on them prune whole folders.
+    """
     declared = TABLES[name]
-    path = table_path(data_dir, name)
+    path = table_path(data_dir, name, layout)
     if verify:
         stored = spark.read.parquet(path).schema
         if _shape(stored) != _shape(declared):
@@ -52,10 +64,11 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, verify: bool = False,
-                 **frames: DataFrame):
+                 layout: str = "files", **frames: DataFrame):
         self.spark = spark
         self.data_dir = data_dir
         self.verify = verify
+        self.layout = layout
         self._frames: dict[str, DataFrame] = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -64,7 +77,8 @@ class Tables:
         if name not in self._frames:
             if self.data_dir is None:
                 raise AttributeError(f"table {name} was not given")
-            self._frames[name] = load_table(self.spark, self.data_dir, name, self.verify)
+            self._frames[name] = load_table(self.spark, self.data_dir, name, self.verify,
+                                            self.layout)
         return self._frames[name]
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -73,9 +87,14 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle with some tables replaced and the others shared."""
         merged = {**self._frames, **frames}
-        return Tables(self.spark, self.data_dir, self.verify, **merged)
+        return Tables(self.spark, self.data_dir, self.verify, self.layout, **merged)
 
 
-def load_tables(spark: SparkSession, data_dir: str, verify: bool = False) -> Tables:
-    """Bundle of the twelve tables of ``data_dir``; each is read when first used."""
-    return Tables(spark, data_dir, verify)
+def load_tables(spark: SparkSession, data_dir: str, verify: bool = False,
+                layout: str = "files") -> Tables:
+    """Bundle of the twelve tables of ``data_dir``; each is read when first used.
+
+    ``layout="folders"`` reads snapshots written by this library, such as the
+    clean tables of the validated load.
+    """
+    return Tables(spark, data_dir, verify, layout)

@@ -147,3 +147,18 @@ def test_snapshot_files_are_sorted_and_complete(spark, odd_dir, scratch):
     assert total == lines.count()
     with pytest.raises(Exception):
         write_snapshot(lines, out)
+
+
+def test_reports_run_on_the_validated_snapshot(spark, small_dir, scratch):
+    from shiftledger.operators import reports as R
+    out = os.path.join(scratch, "validated")
+    stats = {r["table_name"]: r for r in load_validated_snapshot(spark, small_dir, out).collect()}
+    clean = load_tables(spark, out, layout="folders")
+    lines = clean.timesheet_line
+    assert "work_month" in lines.columns
+    assert lines.count() == stats["timesheet_line"]["rows_written"]
+    month = lines.filter(F.col("work_month") == "2025-01")
+    plan = month._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(work_month" in plan
+    assert month.count() == lines.filter(F.date_format("work_date", "yyyy-MM") == "2025-01").count()
+    assert R.billable_hours_monthly(clean).count() > 0
