@@ -3,6 +3,7 @@ interval overlap joins, top-n and consecutive id assignment."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,6 +59,19 @@ def weighted_lines(lines: DataFrame, timesheet: DataFrame, columns: Sequence[str
     return with_weighted_hours(lines_with_timesheet(kept, timesheet, cols), name)
 
 
+def lines_between(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Lines with ``first <= work_date <= last``.
+
+    The date test reaches the Parquet scan as a pushed filter; on snapshots
+    partitioned by ``work_month`` the matching month range is added, so
+    whole month folders outside the window are never listed or opened.
+    """
+    out = lines.filter(F.col("work_date").between(F.lit(first), F.lit(last)))
+    if "work_month" in lines.columns:
+        out = out.filter(F.col("work_month").between(f"{first:%Y-%m}", f"{last:%Y-%m}"))
+    return out
+
+
 def month_start(c: str = "work_date") -> Column:
     """First day of the date's month: a cheap date key for monthly grouping,
     formatted as ``yyyy-MM`` only after the aggregation."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.columns import code_of, mask_email, mask_phone, year_month
 from ..schema import ASSIGNMENT_STATUS, ORDER_STATUS
 from ..sources.tables import Tables
-from .common import (distinct_lines, lines_with_timesheet, live_assignments, live_counts,
-                     month_start, top_n, weighted_lines)
+from .common import (distinct_lines, lines_between, lines_with_timesheet, live_assignments,
+                     live_counts, month_start, top_n, weighted_lines)
 
 
 def _clients(t: Tables) -> DataFrame:
@@ -197,11 +197,10 @@ def top_employees_by_hours(t: Tables, as_of: dt.date = dt.date(2026, 1, 15), day
     """Employees with the most weighted hours over the ``days`` days before ``as_of``.
 
     The date window is a literal range, so it reaches the Parquet scan as a
-    pushed filter before any join.
+    pushed filter (and prunes month folders of a snapshot) before any join.
     """
     lo, hi = as_of - dt.timedelta(days=days), as_of - dt.timedelta(days=1)
-    lines = t.timesheet_line.filter(F.col("work_date").between(F.lit(lo), F.lit(hi)))
-    lines = weighted_lines(lines, t.timesheet, [])
+    lines = weighted_lines(lines_between(t.timesheet_line, lo, hi), t.timesheet, [])
     per_emp = lines.groupBy("employee_id").agg(
         F.sum("hours").cast("decimal(38,2)").alias("raw_hours"),
         F.sum("weighted_hours").cast("decimal(38,5)").alias("weighted_hours"))

@@ -162,3 +162,19 @@ def test_reports_run_on_the_validated_snapshot(spark, small_dir, scratch):
     assert "PartitionFilters: [isnotnull(work_month" in plan
     assert month.count() == lines.filter(F.date_format("work_date", "yyyy-MM") == "2025-01").count()
     assert R.billable_hours_monthly(clean).count() > 0
+
+
+def test_date_window_prunes_month_folders(spark, small_dir, scratch):
+    import datetime as dt
+
+    from shiftledger.functions.columns import year_month
+    from shiftledger.operators.common import lines_between
+    from shiftledger.sources.snapshots import write_snapshot
+    lines = load_tables(spark, small_dir).timesheet_line
+    out = os.path.join(scratch, "by_month")
+    write_snapshot(lines.withColumn("work_month", year_month("work_date")), out, partition_by=["work_month"])
+    snap = spark.read.parquet(out)
+    window = lines_between(snap, dt.date(2026, 1, 1), dt.date(2026, 1, 14))
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(work_month" in plan
+    assert window.count() == lines_between(lines, dt.date(2026, 1, 1), dt.date(2026, 1, 14)).count()
