@@ -43,16 +43,18 @@ def price_invoice_lines(t: Tables, runs: DataFrame) -> DataFrame:
     hours sum to zero or less are not produced.
     """
     hours = daily_order_hours(t)
-    orders = t.job_order.select("order_id", "client_company_id", "order_number", "hourly_rate_huf")
-    worked = hours.join(orders, "order_id")
-    days = _day_span(worked, "_d0", "_d1")
+    worked = hours.join(t.job_order.select("order_id", "client_company_id"), "order_id")
+    days = _day_span(worked, "_d0", "_d1").select("client_company_id", "order_id", "_d0", "_d1",
+                                                  "weighted_hours")
     r = runs.select("client_company_id", F.col("period_start").alias("_p0"),
                     F.col("period_end").alias("_p1"))
     matched = interval_pairs(r, days, ["client_company_id"], "_p0", "_p1", "_d0", "_d1")
     per = matched.groupBy("client_company_id", "_p0", "_p1", "order_id").agg(
-        F.sum("weighted_hours").alias("_q"), F.max("order_number").alias("order_number"),
-        F.max("hourly_rate_huf").alias("unit_price_huf"))
-    per = per.filter(F.col("_q") > 0)
+        F.sum("weighted_hours").alias("_q")).filter(F.col("_q") > 0)
+    # Order number and rate are looked up once per priced line, after the
+    # aggregation, instead of travelling with every order-day.
+    per = per.join(t.job_order.select("order_id", "order_number",
+                                      F.col("hourly_rate_huf").alias("unit_price_huf")), "order_id")
     qty = F.round(F.col("_q"), 2).cast("decimal(12,2)")
     return per.select(
         "client_company_id", F.col("_p0").alias("period_start"), F.col("_p1").alias("period_end"),
