@@ -66,6 +66,13 @@ def check_rules(t: Tables) -> DataFrame:
     return _union(_flagged(t[name], name, rule_checks(name)) for name in tables).distinct()
 
 
+def row_findings(t: Tables, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
+    """Column and row-rule violations together, one pass over each table
+    (the union of :func:`check_columns` and :func:`check_rules`)."""
+    return _union(_flagged(t[name], name, column_checks(name) + rule_checks(name))
+                  for name in tables).distinct()
+
+
 def _norm_text(c: F.Column) -> F.Column:
     return F.lower(F.rtrim(c))
 

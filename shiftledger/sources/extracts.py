@@ -78,7 +78,7 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     checked = run_concurrently([lambda n=n: load_table(spark, data_dir, n, verify=True)
                                 for n in TABLE_NAMES], max_parallel=6)
     raw = Tables(spark, None, **dict(zip(TABLE_NAMES, checked)))
-    findings = Q.check_columns(raw).unionByName(Q.check_rules(raw)).unionByName(
+    findings = Q.row_findings(raw).unionByName(
         Q.check_foreign_keys(raw).select("table_name", F.concat(F.lit("fk:"), F.col("column_name"))
                                          .alias("rule"), "row_id"))
     quarantine_dir = os.path.join(out_dir, "_quarantine")
