@@ -58,3 +58,11 @@ def test_job_matches_sql(spark, small_dir, odd_dir, name, job, sql, ordered):
 def test_fill_lead_time_matches_sql(spark, small_dir, odd_dir, mid_dir):
     for d in (small_dir, odd_dir, mid_dir):
         assert_same(audit.order_fill_lead_time(spark, d), d, audit.ORDER_FILL_LEAD_TIME_SQL)
+
+
+def test_row_findings_equal_both_checks(spark, odd_dir):
+    from shiftledger.operators import quality as Q
+    from shiftledger.sources.tables import load_tables
+    t = load_tables(spark, odd_dir)
+    both = Q.check_columns(t).unionByName(Q.check_rules(t)).distinct()
+    assert sorted(map(tuple, Q.row_findings(t).collect())) == sorted(map(tuple, both.collect()))
