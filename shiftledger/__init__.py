@@ -10,6 +10,8 @@ The package is organised by what a data team runs:
   billing, validation and order state
 * ``plans``     -- ready-to-run jobs of ``(spark, data_dir)`` that load the tables
   and call the operators with a fixed set of parameters
+* ``session``   -- the Spark settings the jobs are designed for
+* ``python -m shiftledger`` -- list and run the ready-made jobs
 """
 
 __version__ = "0.1.0"
