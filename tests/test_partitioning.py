@@ -8,7 +8,7 @@ from .oracle import rows_of_spark
 
 JOBS = [reports.billable_hours_monthly, reports.client_monthly_workers, quality.check_foreign_keys,
         billing.uninvoiced_billable_hours, snapshots.assign_ids, audit.replay_order_history,
-        quality.overlapping_assignments]
+        quality.overlapping_assignments, quality.check_unique, audit.order_fill_lead_time]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
