@@ -66,3 +66,12 @@ def test_admission_plan(no_broadcast, small_dir):
     assert global_windows(plan) == 0
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "MapInPandas" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_filters_reach_the_scan(no_broadcast, small_dir):
+    from shiftledger.plans import reports
+    plan = reports.billable_hours_monthly(no_broadcast, small_dir)._jdf.queryExecution() \
+        .executedPlan().toString()
+    scan = next(line for line in plan.split("\n") if "timesheet_line.parquet" in line)
+    assert "PushedFilters: [" in scan and "pay_type_id" in scan.split("PushedFilters: [")[1]
+    assert "created_at" not in scan.split("ReadSchema:")[1]
