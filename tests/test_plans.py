@@ -75,3 +75,10 @@ def test_filters_reach_the_scan(no_broadcast, small_dir):
     scan = next(line for line in plan.split("\n") if "timesheet_line.parquet" in line)
     assert "PushedFilters: [" in scan and "pay_type_id" in scan.split("PushedFilters: [")[1]
     assert "created_at" not in scan.split("ReadSchema:")[1]
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_fact_table_is_scanned_at_most_once(no_broadcast, small_dir, name):
+    plan = available_jobs()[name](no_broadcast, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = sum("FileScan" in line and "timesheet_line.parquet" in line for line in plan.split("\n"))
+    assert scans <= (2 if name == "check_foreign_keys" else 1)
