@@ -28,7 +28,6 @@ def output_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="shiftledger-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not context_dir:
         spark.sparkContext.setCheckpointDir(root)
     return root
