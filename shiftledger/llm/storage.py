@@ -1,0 +1,18 @@
+"""Intermediate results in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..sources.output import new_output_dir
+
+
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """``df`` written as Parquet to a new shared folder and read back.
+
+    The written copy cuts the lineage, so a lost executor never repeats the
+    work before it, and gives the optimizer the true size of the result.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.option("compression", compression).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
