@@ -153,20 +153,41 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK_M
         .mapInArrow(link, "a long, b long").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK_MEMBERS) -> DataFrame:
-    """One row per row of ``docs`` (``doc_id``, ``text``; other columns are
-    ignored): ``doc_id, fingerprint, group, component_id``.
+def fingerprint_groups(marked: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """``fingerprint, group, component_id`` for each distinct fingerprint of
+    ``marked`` (``doc_id, fingerprint``).
 
-    Documents whose fingerprints are within ``max_bits`` are linked, and linked
-    documents share a ``group``, the smallest fingerprint reachable.
-    ``component_id`` is the smallest ``doc_id`` of the group; it is null only if
-    no document of the group has an id. Repeated rows stay repeated.
+    Fingerprints within ``max_bits`` are linked, and linked ones share a
+    ``group``, the smallest fingerprint reachable. ``component_id`` is the
+    smallest ``doc_id`` of the group, null only if none of its documents has an id.
     """
-    marked = stored(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints")
     prints = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = components(near_links(prints.select("fingerprint"), max_bits, block))
     members = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("group", F.coalesce("component", "fingerprint"))
     firsts = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return marked.join(members.join(firsts, "group").select("fingerprint", "group", "component_id"), "fingerprint") \
+    return members.join(firsts, "group").select("fingerprint", "group", "component_id")
+
+
+def near_duplicate_groups(docs: DataFrame, max_bits: int = MAX_BITS, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """``doc_id, fingerprint, group, component_id`` for every row of ``docs``
+    (``doc_id``, ``text``; other columns are ignored). Repeated rows stay repeated."""
+    marked = stored(docs.select("doc_id", fingerprint("text").alias("fingerprint")), "fingerprints")
+    return marked.join(fingerprint_groups(marked, max_bits, block), "fingerprint") \
         .select("doc_id", "fingerprint", "group", "component_id")
+
+
+def one_per_group(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with all but one row of each near-duplicate group dropped.
+
+    The row with the smallest ``doc_id`` stays. Among rows that share it, and in
+    groups without any id, the first one stored stays.
+    """
+    marked = stored(docs.select(F.struct("*").alias("doc"), fingerprint("text").alias("fingerprint"),
+                                F.monotonically_increasing_id().alias("row")), "marked-documents")
+    narrow = marked.select(F.col("doc.doc_id").alias("doc_id"), "fingerprint", "row")
+    rows = narrow.join(fingerprint_groups(narrow.drop("row"), max_bits), "fingerprint")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
+    chosen = rows.groupBy("group").agg(first.alias("chosen"))
+    dropped = stored(rows.join(chosen, "group").filter("row <> chosen").select("row"), "near-duplicates")
+    return marked.join(dropped, "row", "left_anti").select("doc.*")

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import near_duplicates, packing
+from ..sources.output import new_output_dir
+from . import decontamination, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, token_counts, toxicity, url_trust, warc
+from .labelled import held_out
+from .storage import stored
+from .tokens import read_tokenizer
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -26,3 +30,85 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, sf_dir, "documents"))
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Host, path, matching rule and verdict for every page."""
+    return url_trust.judge_pages(_table(spark, sf_dir, "pages"))
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document lie in passages of benchmark items, and in which items."""
+    index = decontamination.build_index(_table(spark, sf_dir, "documents"))
+    found = decontamination.find_passages(index, _table(spark, sf_dir, "benchmark"))
+    exact = F.filter("matches", lambda m: m["exact"])
+    items = F.array_sort(F.array_distinct(F.transform(exact, lambda m: m["item_id"])))
+    hit = decontamination.words_covered(exact)
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), hit.cast("long").alias("n_hit"),
+        F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+        F.size(F.array_distinct(F.transform("matches", lambda m: m["item_id"]))).cast("long").alias("n_items_nearby"))
+
+
+def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, after all documents were added as one batch."""
+    counted = _table(spark, sf_dir, "documents").select(
+        "source", "lang", F.lit("word_bpe_49k").alias("tokenizer"), token_counts.token_count("text", read_tokenizer()).alias("n_tokens"))
+    rollup = new_output_dir(spark, "token-totals")
+    token_counts.commit(token_counts.signed_changes(inserted=counted), rollup, "initial-load")
+    return token_counts.totals(spark, rollup)
+
+
+def toxic_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Expected severity grade of every document, and whether it is toxic at all."""
+    docs = _table(spark, sf_dir, "documents")
+    model = toxicity.fit(docs, _table(spark, sf_dir, "labels"))
+    scored = docs.select("doc_id", toxicity.severity("text", model).alias("severity"))
+    return scored.select("doc_id", F.col("severity.expected").alias("expected_severity"),
+                         F.col("severity.toxic").alias("toxic_score"), (F.col("severity.toxic") >= 0.5).alias("toxic"))
+
+
+def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measures of every document, whether it fails the rules by itself, and whether it is kept."""
+    longs = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return quality_rules.judge(_table(spark, sf_dir, "documents")).select(
+        "doc_id", *(F.col(c).cast("long").alias(c) for c in longs), "base_failed", "kept", "failure_rate")
+
+
+def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of secrets of each kind in every document, and where they are."""
+    spans = secret_scan.secret_spans("text", secret_scan.read_ranks())
+    found = _table(spark, sf_dir, "documents").select("doc_id", spans.alias("found"))
+    kinds = {"n_assign": 0, "n_access": 1, "n_hex": 2, "n_random": 3}
+    by_form = F.filter("found", lambda s: s["kind"] < 3)
+    return found.select(
+        "doc_id", *(F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(n) for n, k in kinds.items()),
+        F.sha2(secret_scan.spans_text(by_form), 256).alias("base_sha256"), secret_scan.spans_text(F.col("found")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Likelihood that each document is of good quality."""
+    docs = _table(spark, sf_dir, "documents")
+    trees = quality_classifier.fit(docs, _table(spark, sf_dir, "labels"))
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), quality_classifier.quality_score("text", trees).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, read these back and return one row per capture."""
+    path = new_output_dir(spark, "archives")
+    warc.write_archives(warc.page_records(_table(spark, sf_dir, "pages")), path)
+    read = warc.read_archives(spark, path)
+    revisit = F.col("warc_type") == "revisit"
+    records = stored(read.withColumns({
+        "payload_digest": F.when(revisit, F.regexp_replace("payload_digest", "^sha256:", "")).otherwise(F.sha2("payload", 256)),
+        "payload_bytes": F.when(revisit, F.col("http_length")).otherwise(F.octet_length("payload").cast("long")),
+        "payload": F.when(F.col("warc_type").isin("request", "metadata"), F.col("payload"))}), "records")
+    page = F.regexp_extract(F.get("metadata", F.lit(0))["payload"].cast("string"), r"pageId: (-?\d+)", 1)
+    captures = stored(warc.assemble_captures(records).select("response.*", page.alias("page"))
+                      .withColumn("page_id", F.expr("try_cast(page as long)")).drop("page", "payload"), "captures")
+    originals = captures.join(captures.select(F.col("refers_to").alias("record_id")).distinct(), "record_id", "left_semi") \
+        .groupBy(F.col("record_id").alias("refers_to")).agg(F.min("page_id").alias("original"))
+    return captures.join(originals, "refers_to", "left").select(
+        "page_id", "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"), F.col("original").alias("refers_to"))
