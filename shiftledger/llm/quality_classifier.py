@@ -22,6 +22,11 @@ DEPTH, TREES, BINS, RATE = 4, 60, 64, 0.2
 UPPER, DIGITS, SYMBOLS, STOPS = bytes(range(65, 91)), b"0123456789", b"#*$%&|<>!{}[]=\\~^_", b".,;:?"
 
 
+def measured(texts: pd.Series) -> np.ndarray:
+    """A row of statistics for each text."""
+    return np.array([statistics(t) for t in texts], np.float64).reshape(len(texts), len(statistics(None)))
+
+
 def statistics(text: str | None) -> list[float]:
     """What the trees see of a text. Nothing depends on any other column."""
     raw = (text or "").encode()
@@ -97,12 +102,12 @@ def grow(x: np.ndarray, y: np.ndarray) -> Trees:
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Trees:
     """Learn ``labels.quality`` from a bounded sample of the labelled documents."""
     @F.pandas_udf("array<double>")
-    def measured(texts: pd.Series) -> pd.Series:
-        return pd.Series([statistics(t) for t in texts], dtype=object)
+    def features(texts: pd.Series) -> pd.Series:
+        return pd.Series(list(measured(texts)), dtype=object)
 
     rows = labelled_sample(docs, labels, "quality", max_rows) \
-        .select(measured("text").alias("x"), "label").orderBy("x", "label").toPandas()
-    return grow(np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["label"].to_numpy(np.float64))
+        .select(features("text").alias("x"), "label").orderBy("x", "label").toPandas()
+    return grow(np.array(rows["x"].tolist(), np.float64).reshape(len(rows), len(statistics(None))), rows["label"].to_numpy(np.float64))
 
 
 def quality_score(text: Column | str, trees: Trees) -> Column:
@@ -110,5 +115,5 @@ def quality_score(text: Column | str, trees: Trees) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(trees.score(np.array([statistics(t) for t in texts]).reshape(len(texts), -1)))
+            yield pd.Series(trees.score(measured(texts)))
     return score(text)

@@ -40,7 +40,7 @@ class SeverityModel:
 
     def at_least(self, text: str | None) -> np.ndarray:
         """Probability of each grade from 1 on, or a higher one."""
-        words, place = WORDS.findall((text or "").lower()), 0.0
+        words = WORDS.findall((text or "").lower())
         counts = Counter(t for w in words for t in (w, w[:STEM] + "-" if len(w) > STEM else "") if t in self.weights)
         place = sum(self.weights[t] * math.log1p(n) for t, n in counts.items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - place, -50, 50)))
@@ -126,6 +126,6 @@ def severity(text: Column | str, model: SeverityModel) -> Column:
     Null and empty texts are scored as texts without words."""
     @F.pandas_udf("expected double, toxic double")
     def score(texts: pd.Series) -> pd.DataFrame:
-        chances = np.array([model.at_least(t) for t in texts]).reshape(len(texts), -1)
+        chances = np.array([model.at_least(t) for t in texts]).reshape(len(texts), len(model.thresholds))
         return pd.DataFrame({"expected": chances.sum(1), "toxic": chances[:, 0]})
     return score(text)
