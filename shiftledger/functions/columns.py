@@ -73,9 +73,12 @@ def mask_phone(c) -> Column:
             .otherwise(F.concat(F.substring(c, 1, 2), F.lit("XXXXXXX"), F.right(c, F.lit(2)))))
 
 
-def sha256_utf16le(c, max_bytes: int = 200) -> Column:
-    """SHA-256 digest (32 bytes) of the text encoded as UTF-16LE, over at most ``max_bytes`` bytes."""
-    data = F.substring(F.encode(col(c), "UTF-16LE"), 1, max_bytes)
+def sha256_utf16le(c, max_bytes: int | None = None) -> Column:
+    """SHA-256 digest (32 bytes) of the text encoded as UTF-16LE: of all of it, or of
+    the first ``max_bytes`` bytes, as systems with a limited input column compute it."""
+    data = F.encode(col(c), "UTF-16LE")
+    if max_bytes is not None:
+        data = F.substring(data, 1, max_bytes)
     return F.unhex(F.sha2(data, 256))
 
 

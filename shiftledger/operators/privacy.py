@@ -30,7 +30,7 @@ def mask_persons(persons: DataFrame, unmask: bool = False) -> DataFrame:
     return persons.withColumns({"email": mask_email("email"), "phone": mask_phone("phone")})
 
 
-def hash_identifiers(df: DataFrame, columns: dict[str, str], max_bytes: int = 200,
+def hash_identifiers(df: DataFrame, columns: dict[str, str], max_bytes: int | None = None,
                      salt: str | None = None) -> DataFrame:
     """Replace raw identifier columns by SHA-256 digests of their UTF-16LE text.
 
@@ -38,7 +38,8 @@ def hash_identifiers(df: DataFrame, columns: dict[str, str], max_bytes: int = 20
     the raw column is dropped. Without ``salt`` equal identifiers give equal
     digests everywhere, and short identifiers can be found by trying them
     all: this is pseudonymisation, not anonymisation. A secret ``salt`` is
-    put in front of the text before hashing.
+    put in front of the text before hashing. ``max_bytes`` limits how much of
+    the text counts; by default all of it does.
     """
     out = df
     for raw, digest in columns.items():
