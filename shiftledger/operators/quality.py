@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import code_of
 from ..schema import (ASSIGNMENT_STATUS, FOREIGN_KEYS, NULLABLE, PRIMARY_KEY, ROW_RULES, TABLES,
                       TINYINT_COLUMNS, TINYINT_RANGE, UNIQUE_KEYS, WIDTH)
+from ..sources.output import stored
 from ..sources.tables import Tables
 from .common import interval_pairs, lines_with_timesheet, live_assignments, top_n
 
@@ -117,41 +118,35 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     """Child rows whose non-null reference has no parent, across the schema's
     relationships; code-list references are checked against the fixed ids.
 
-    All references of one child table are checked in one pass: each row is
-    exploded into (column, value) pairs. Orphans are rare, so the missing
-    values are found first among the distinct pairs (combined on the map
-    side, so even the fact table's shuffle is small), and only then are the
-    rows holding them picked out with a semi-join against that small set,
-    which adaptive execution can broadcast once it has measured it. A child
-    table is scanned twice in all, however many references it has, and is
-    never shuffled whole.
+    Orphans are rare, so the missing values are found first, among the distinct
+    (column, value) pairs that each task of a scan has left, and stored. The
+    rows holding them are then picked out in a second scan. The stored values
+    have a known size, so they are broadcast to that scan while they are few,
+    and child rows are never shuffled.
     """
-    frames = []
-    children = list(dict.fromkeys(child for child, _, _, _ in FOREIGN_KEYS))
-    for child in children:
-        fks = [(col, parent, ref) for c, col, parent, ref in FOREIGN_KEYS if c == child]
-        pairs = t[child].select(
-            F.col(PRIMARY_KEY[child]).cast("long").alias("row_id"),
-            F.explode(F.array(*[F.struct(F.lit(col).alias("column_name"),
-                                         F.col(col).cast("long").alias("missing_value"))
-                                for col, _, _ in fks])).alias("_ref")
-        ).select("row_id", "_ref.column_name", "_ref.missing_value") \
-            .filter(F.col("missing_value").isNotNull())
-        values = pairs.select("column_name", "missing_value").distinct()
-        known = []
-        for col, parent, ref in fks:
-            if parent is None:
-                known.append(t.spark.range(1).select(
-                    F.lit(col).alias("column_name"),
-                    F.explode(F.array(*[F.lit(i).cast("long") for i in ref])).alias("missing_value")))
-            else:
-                known.append(t[parent].select(F.lit(col).alias("column_name"),
-                                              F.col(ref).cast("long").alias("missing_value")))
-        missing = values.join(_union(known), ["column_name", "missing_value"], "left_anti")
-        orphans = pairs.join(missing, ["column_name", "missing_value"], "left_semi")
-        frames.append(orphans.select(F.lit(child).alias("table_name"), "column_name", "row_id",
-                                     "missing_value"))
-    return _union(frames).distinct()
+    references: dict[str, list[tuple]] = {}
+    for child, col, parent, ref in FOREIGN_KEYS:
+        references.setdefault(child, []).append((col, parent, ref))
+
+    def pairs(child: str) -> DataFrame:
+        """The references of every row; code lists are checked right here."""
+        held = [F.when(~F.col(col).isin(*ref) if parent is None else F.col(col).isNotNull(),
+                       F.struct(F.lit(col).alias("column_name"), F.col(col).cast("long").alias("missing_value")))
+                for col, parent, ref in references[child]]
+        return t[child].select(F.lit(child).alias("table_name"),
+                               F.col(PRIMARY_KEY[child]).cast("long").alias("row_id"),
+                               F.explode(F.array_compact(F.array(*held))).alias("_ref")) \
+            .select("table_name", "_ref.column_name", "row_id", "_ref.missing_value")
+
+    keys = ["table_name", "column_name", "missing_value"]
+    known = _union(t[parent].select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                                    F.col(ref).cast("long").alias("missing_value"))
+                   for child, col, parent, ref in FOREIGN_KEYS if parent is not None)
+    missing = stored(_union(pairs(child).select(*keys).distinct() for child in references)
+                     .join(known, keys, "left_anti"), "missing-references")
+    return _union(pairs(child).join(missing.filter(F.col("table_name") == child), keys, "left_semi")
+                  .select("table_name", "column_name", "row_id", "missing_value")
+                  for child in references).distinct()
 
 
 ORDER_REFERENCES = ("invoice_line", "staff_assignment", "timesheet_line")

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def output_root(spark: SparkSession) -> str:
@@ -36,3 +36,14 @@ def output_root(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder for one output of one run."""
     return os.path.join(output_root(spark), "outputs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a new shared folder and read back.
+
+    The files cut the lineage and give the optimizer the true size of the
+    result, so a join with a small one is planned as a broadcast from the start.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
