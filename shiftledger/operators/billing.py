@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import document_number, ntz, year_month
 from ..sources.tables import Tables
-from .common import assign_ids, interval_pairs, max_or, month_start, weighted_lines
+from .common import assign_ids, interval_pairs, lines_between, max_or, month_start, weighted_lines
 
 DESCRIPTION_PREFIX = "Szolgáltatás (óra) - "
 
 
-def daily_order_hours(t: Tables) -> DataFrame:
+def daily_order_hours(t: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Weighted hours and line count per (order, work date) of the distinct
-    lines with an existing timesheet, pay type 1 to 4 and a non-null order."""
-    lines = weighted_lines(t.timesheet_line.filter(F.col("order_id").isNotNull()), t.timesheet,
+    lines with an existing timesheet, pay type 1 to 4 and a non-null order.
+
+    With ``periods`` (``period_start``, ``period_end``), only days from the
+    earliest start to the latest end are read: the two dates are looked up
+    first, so they reach the scan of the lines as a filter.
+    """
+    all_lines = t.timesheet_line
+    if periods is not None:
+        first, last = periods.agg(F.min("period_start"), F.max("period_end")).first()
+        all_lines = all_lines.filter(F.lit(False)) if first is None or last is None else \
+            lines_between(all_lines, first, last)
+    lines = weighted_lines(all_lines.filter(F.col("order_id").isNotNull()), t.timesheet,
                            ["work_date", "order_id"])
     return lines.groupBy("order_id", "work_date").agg(
         F.sum("weighted_hours").alias("weighted_hours"), F.count(F.lit(1)).alias("lines"))
@@ -42,7 +52,7 @@ def price_invoice_lines(t: Tables, runs: DataFrame) -> DataFrame:
     the rounded quantity times the order's rate, rounded again. Lines whose
     hours sum to zero or less are not produced.
     """
-    hours = daily_order_hours(t)
+    hours = daily_order_hours(t, runs)
     worked = hours.join(t.job_order.select("order_id", "client_company_id"), "order_id")
     days = _day_span(worked, "_d0", "_d1").select("client_company_id", "order_id", "_d0", "_d1",
                                                   "weighted_hours")
@@ -151,7 +161,8 @@ def reconcile_invoice_lines_to_hours(t: Tables) -> DataFrame:
              .select("invoice_line_id", "invoice_id", "order_id", "quantity")
              .join(t.invoice.select("invoice_id", F.col("period_start").alias("_p0"),
                                     F.col("period_end").alias("_p1")), "invoice_id"))
-    days = _day_span(daily_order_hours(t), "_d0", "_d1").select(
+    hours = daily_order_hours(t, t.invoice).join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    days = _day_span(hours, "_d0", "_d1").select(
         "order_id", "_d0", "_d1", "weighted_hours")
     hits = interval_pairs(lines.select("invoice_line_id", "order_id", "_p0", "_p1"), days,
                           ["order_id"], "_p0", "_p1", "_d0", "_d1")
