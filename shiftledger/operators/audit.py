@@ -67,14 +67,13 @@ def touch_modified_at(df: DataFrame, updated_keys: DataFrame, now: dt.datetime,
 def _latest_entry_per_order(log: DataFrame) -> DataFrame:
     """Per order id the entry with the highest change log id.
 
-    ``max`` of a struct led by the log id is an ordinary aggregate with
-    map-side combining, and repeated deliveries of one entry cannot change
-    it, so no separate de-duplication is needed.
+    The highest ids are found on two numbers per entry; only the winners'
+    images are then fetched with a join. Repeated deliveries count once.
     """
-    entries = log.withColumn("_order", key_order_id("key_value"))
-    latest = entries.groupBy("_order").agg(F.max(F.struct(
-        "change_log_id", "action_type", "change_at", "new_data")).alias("_e"))
-    return latest.select(F.col("_order").alias("order_id"), "_e.*")
+    entries = log.withColumn("order_id", key_order_id("key_value"))
+    latest = entries.groupBy("order_id").agg(F.max("change_log_id").alias("change_log_id")).select("change_log_id")
+    return entries.join(latest, "change_log_id", "left_semi").dropDuplicates(["change_log_id"]) \
+        .select("order_id", "change_log_id", "action_type", "change_at", "new_data")
 
 
 def _typed_image(json_col: str) -> list:
@@ -86,13 +85,14 @@ def replay_order_history(change_log: DataFrame, as_of: dt.datetime | None = None
     """State of every logged order as of ``as_of`` (all entries when None).
 
     The entry with the highest log id decides: a DELETE removes the order,
-    otherwise its new image gives the eleven typed fields.
+    otherwise its new image gives the other ten typed fields. The order is the
+    one in the entry's key, whatever id the image holds.
     """
     log = change_log
     if as_of is not None:
         log = log.filter(F.col("change_at") <= ntz(as_of))
     latest = _latest_entry_per_order(log).filter(F.col("action_type") != "DELETE")
-    return latest.select(*_typed_image("new_data"),
+    return latest.select("order_id", *_typed_image("new_data")[1:],
                          F.col("change_log_id").alias("last_change_log_id"))
 
 

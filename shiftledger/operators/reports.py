@@ -183,7 +183,7 @@ def unstaffed_orders(t: Tables, n: int | None = 10, live_only: bool = False) ->
     a = t.staff_assignment
     if live_only:
         a = live_assignments(a)
-    staffed = a.select("order_id")
+    staffed = a.select("order_id").distinct()  # one row per order, however many assignments
     orders = t.job_order.select("order_id", "order_number", "client_company_id", "start_date",
                                 "end_date", "headcount_requested")
     cand = orders.join(staffed, "order_id", "left_anti").join(_clients(t), "client_company_id")
