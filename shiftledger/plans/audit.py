@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import audit as A
 from ..operators.workflows import preview_orders, refresh_orders
@@ -13,6 +15,8 @@ from ..sources.output import new_output_dir
 from ..sources.snapshots import write_snapshot
 from ..sources.tables import load_tables
 
+log = logging.getLogger(__name__)
+
 CUT_OFF = dt.datetime(2025, 6, 30, 23, 59, 59)
 NOW = dt.datetime(2026, 1, 15)
 
@@ -44,7 +48,8 @@ def preview_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh OPEN orders to FILLED: write the new job_order snapshot and the
-    change log with one UPDATE row per changed order; return the changes."""
+    change log with one UPDATE row per changed order; return the changes.
+    The number of affected rows is logged and stored beside the snapshot."""
     t = load_tables(spark, data_dir)
     result = refresh_orders(t, "OPEN", "FILLED", NOW)
     new_orders, changes, audit = result.orders, result.changes, result.audit
@@ -54,7 +59,11 @@ def refresh_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(changes, changes_dir)
     write_snapshot(new_orders, orders_dir)
     write_snapshot(t.change_log.unionByName(audit), log_dir)
-    return spark.read.parquet(changes_dir)
+    changes = spark.read.parquet(changes_dir)
+    affected = changes.groupBy().agg(F.count(F.lit(1)).alias("affected_rows"))
+    write_snapshot(affected, orders_dir + "-summary")
+    log.info("%d orders moved from OPEN to FILLED", spark.read.parquet(orders_dir + "-summary").first()[0])
+    return changes
 
 
 PREVIEW_ORDER_STATUS_SQL = """
@@ -104,7 +113,7 @@ WITH e AS (
 ), latest AS (
   SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY oid ORDER BY change_log_id DESC) = 1
 )
-SELECT CAST(new_data->>'$.OrderId' AS BIGINT) AS order_id,
+SELECT oid AS order_id,
        new_data->>'$.OrderNumber' AS order_number,
        CAST(new_data->>'$.ClientCompanyId' AS BIGINT) AS client_company_id,
        CAST(new_data->>'$.ClientSiteId' AS BIGINT) AS client_site_id,

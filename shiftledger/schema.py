@@ -63,6 +63,13 @@ TABLES: dict[str, T.StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
+# Tables that other systems deliver: the bank's payments and payroll's rates.
+LEDGER_TABLES: dict[str, T.StructType] = {
+    "invoice_payment": _struct(("invoice_payment_id", L), ("invoice_id", L), ("paid_at", TS), ("amount_huf", _dec(14, 2))),
+    "employee_pay_rate": _struct(("employee_pay_rate_id", L), ("employee_id", L), ("valid_from", D),
+                                 ("hourly_pay_huf", _dec(12, 2)), ("created_at", TS)),
+}
+
 # The primary key of every table is its first column.
 PRIMARY_KEY: dict[str, str] = {name: schema.fields[0].name for name, schema in TABLES.items()}
 

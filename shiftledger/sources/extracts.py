@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import year_month
-from ..schema import PRIMARY_KEY, REPEATED_DELIVERY, TABLE_NAMES
+from ..schema import PRIMARY_KEY, REPEATED_DELIVERY, TABLE_NAMES, TABLES
 from .snapshots import run_concurrently, write_snapshot
 from .tables import Tables, load_table
 
@@ -57,7 +57,8 @@ def export_role_extracts(t: Tables, out_dir: str, roles=tuple(ROLE_DATASETS)) ->
                      for role, name, path in targets])
 
 
-def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
+                            layout: str = "files") -> DataFrame:
     """Read the raw tables with their declared schemas, quarantine failing rows
     and write a clean snapshot of every table.
 
@@ -70,12 +71,13 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     values are reported in ``<out_dir>/_duplicate_keys`` but quarantine
     nothing, since no single row of a duplicate is wrong. Accepted rows go
     to ``<out_dir>/<table>``, timesheet lines partitioned by work month.
+    With ``layout="folders"`` the tables of an earlier snapshot are loaded.
     The twelve tables are written concurrently. Returns the row counts per
     table, counted from the files read and written, so no table is
     de-duplicated twice.
     """
     from ..operators import quality as Q
-    checked = run_concurrently([lambda n=n: load_table(spark, data_dir, n, verify=True)
+    checked = run_concurrently([lambda n=n: load_table(spark, data_dir, n, verify=True, layout=layout)
                                 for n in TABLE_NAMES], max_parallel=6)
     raw = Tables(spark, None, **dict(zip(TABLE_NAMES, checked)))
     findings = Q.row_findings(raw).unionByName(
@@ -86,7 +88,8 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
         lambda: write_snapshot(findings.distinct(), quarantine_dir, partition_by=["table_name"],
                                sort_by=["rule", "row_id"]),
         lambda: write_snapshot(Q.check_unique(raw), os.path.join(out_dir, "_duplicate_keys"))])
-    flagged = spark.read.parquet(quarantine_dir)
+    # Clean tables leave no file to take the schema from.
+    flagged = spark.read.schema("rule string, row_id long, table_name string").parquet(quarantine_dir)
     plans = []
     for name in TABLE_NAMES:
         bad = flagged.filter(F.col("table_name") == name) \
@@ -115,8 +118,8 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str) ->
     counts = []
     for name, _, path, bad_path in plans:
         counts += [_count_row(raw[name], table_name=name, metric="rows_read"),
-                   _count_row(spark.read.parquet(bad_path), table_name=name, metric="rows_quarantined"),
-                   _count_row(spark.read.parquet(path), table_name=name, metric="rows_written")]
+                   _count_row(spark.read.schema(TABLES[name]).parquet(bad_path), table_name=name, metric="rows_quarantined"),
+                   _count_row(spark.read.schema(TABLES[name]).parquet(path), table_name=name, metric="rows_written")]
     metrics = ["rows_read", "rows_quarantined", "rows_written"]
     wide = _stacked(counts).groupBy("table_name").pivot("metric", metrics).agg(F.first("rows"))
     return wide.select("table_name", F.col("rows_read").cast("long").alias("rows_read"),

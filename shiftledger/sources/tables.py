@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..schema import TABLE_NAMES, TABLES
+from ..schema import LEDGER_TABLES, TABLE_NAMES, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -46,13 +47,19 @@ def load_table(spark: SparkSession, data_dir: str, name: str, verify: bool = Fal
     columns (such as ``work_month`` of the timesheet lines) come along after
     the declared columns, and filters on them prune whole folders.
     """
-    declared = TABLES[name]
+    declared = {**TABLES, **LEDGER_TABLES}[name]
     path = table_path(data_dir, name, layout)
     if verify:
-        stored = spark.read.parquet(path).schema
-        if _shape(stored) != _shape(declared):
-            raise SchemaMismatch(
-                f"{name}: stored columns {_shape(stored)} differ from declared {_shape(declared)}")
+        try:
+            stored = _shape(spark.read.parquet(path).schema)
+        except AnalysisException as error:
+            if layout == "files" or "UNABLE_TO_INFER_SCHEMA" not in str(error):
+                raise
+            stored = _shape(declared)  # a partitioned snapshot without rows has no files
+        if layout == "folders":
+            stored = stored[:len(declared)]  # partition columns come last
+        if stored != _shape(declared):
+            raise SchemaMismatch(f"{name}: stored columns {stored} differ from declared {_shape(declared)}")
     return spark.read.schema(declared).parquet(path)
 
 
@@ -72,7 +79,7 @@ class Tables:
         self._frames: dict[str, DataFrame] = dict(frames)
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLE_NAMES:
+        if name.startswith("_") or name not in (*TABLE_NAMES, *LEDGER_TABLES):
             raise AttributeError(name)
         if name not in self._frames:
             if self.data_dir is None:
