@@ -10,14 +10,14 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from shiftledger.schema import TABLE_NAMES
+from shiftledger.schema import LEDGER_TABLES, TABLE_NAMES
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of ``sql`` over the tables of ``data_dir``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
+    for name in (*TABLE_NAMES, *LEDGER_TABLES):
         path = os.path.join(data_dir, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     try:
