@@ -187,7 +187,7 @@ def one_per_group(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
                                 F.monotonically_increasing_id().alias("row")), "marked-documents")
     narrow = marked.select(F.col("doc.doc_id").alias("doc_id"), "fingerprint", "row")
     rows = narrow.join(fingerprint_groups(narrow.drop("row"), max_bits), "fingerprint")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"]
-    chosen = rows.groupBy("group").agg(first.alias("chosen"))
+    named_first = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("row"))
+    chosen = rows.groupBy("group").agg(F.min(named_first).alias("chosen"))
     dropped = stored(rows.join(chosen, "group").filter("row <> chosen").select("row"), "near-duplicates")
     return marked.join(dropped, "row", "left_anti").select("doc.*")

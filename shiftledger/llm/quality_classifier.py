@@ -106,8 +106,10 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
         return pd.Series(list(measured(texts)), dtype=object)
 
     rows = labelled_sample(docs, labels, "quality", max_rows) \
-        .select(features("text").alias("x"), "label").orderBy("x", "label").toPandas()
-    return grow(np.array(rows["x"].tolist(), np.float64).reshape(len(rows), len(statistics(None))), rows["label"].to_numpy(np.float64))
+        .select(features("text").alias("x"), "label").toPandas()
+    x, y = np.array(rows["x"].tolist(), np.float64).reshape(len(rows), len(statistics(None))), rows["label"].to_numpy(np.float64)
+    order = np.lexsort((y, *x.T))  # sums, and so trees, don't depend on the order of arrival
+    return grow(x[order], y[order])
 
 
 def quality_score(text: Column | str, trees: Trees) -> Column:

@@ -66,7 +66,7 @@ def toxic_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, _table(spark, sf_dir, "labels"))
     scored = docs.select("doc_id", toxicity.severity("text", model).alias("severity"))
     return scored.select("doc_id", F.col("severity.expected").alias("expected_severity"),
-                         F.col("severity.toxic").alias("toxic_score"), (F.col("severity.toxic") >= 0.5).alias("toxic"))
+                         F.col("severity.toxic").alias("toxic_score"), (F.col("severity.toxic") >= model.cut).alias("toxic"))
 
 
 def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

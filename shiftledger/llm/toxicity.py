@@ -7,7 +7,6 @@ which ordered thresholds cut into grades. The expected grade is the output.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -25,24 +24,31 @@ STEM = 4
 WORDS = re.compile(r"\w+")
 
 
-def term_counts(text: str | None) -> tuple[Counter, int]:
-    """Counts of a text's words and of the first letters of its longer words, and its number of words."""
+def term_counts(text: str | None) -> Counter:
+    """Counts of a text's words and of the first letters of its longer words."""
     words = WORDS.findall((text or "").lower())
-    return Counter(words) + Counter([w[:STEM] + "-" for w in words if len(w) > STEM]), len(words)
+    return Counter(words) + Counter([w[:STEM] + "-" for w in words if len(w) > STEM])
+
+
+def damped(count):
+    """A term's first mention says most; sixteen mentions count twice."""
+    return count ** 0.25
 
 
 @dataclass
 class SeverityModel:
-    """``weights`` of known terms and the ascending ``thresholds`` between grades."""
+    """``weights`` of known terms, the ascending ``thresholds`` between grades,
+    and ``cut``, the likelihood of any grade above 0 from which a text counts as toxic."""
 
     weights: dict[str, float]
     thresholds: np.ndarray
+    cut: float = 0.5
 
     def at_least(self, text: str | None) -> np.ndarray:
         """Probability of each grade from 1 on, or a higher one."""
         words = WORDS.findall((text or "").lower())
         counts = Counter(t for w in words for t in (w, w[:STEM] + "-" if len(w) > STEM else "") if t in self.weights)
-        place = sum(self.weights[t] * math.log1p(n) for t, n in counts.items())
+        place = sum(self.weights[t] * damped(n) for t, n in counts.items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - place, -50, 50)))
 
 
@@ -50,7 +56,7 @@ def telling_terms(sample: DataFrame, terms: int = TERMS) -> list[str]:
     """The terms that most set toxic documents apart, by log odds over their standard error."""
     def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(t, int(label)) for text, label in zip(frame["text"], frame["label"]) for t in term_counts(text)[0]]
+            found = [(t, int(label)) for text, label in zip(frame["text"], frame["label"]) for t in term_counts(text)]
             yield pd.DataFrame(found, columns=["term", "toxic"])
 
     total = sample.agg(F.sum("label"), F.count(F.lit(1))).first()
@@ -63,7 +69,7 @@ def telling_terms(sample: DataFrame, terms: int = TERMS) -> list[str]:
     return [r["term"] for r in scored.orderBy(F.desc("z"), "term").limit(terms).collect()]
 
 
-def fit_thresholds(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_thresholds(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds of the cumulative-link model, by Adam on the mean log likelihood."""
     rates = np.array([(grade < k).mean() for k in range(1, grades + 1)]).clip(1e-3, 1 - 1e-3)
     first = np.log(rates / (1 - rates))
@@ -71,7 +77,7 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 4
     values = np.r_[np.zeros(x.shape[1]), first[0], np.log(np.maximum(np.diff(first), 1e-2))]
     mean, square, rows = np.zeros_like(values), np.zeros_like(values), np.arange(len(x))
     for step in range(1, steps + 1):
-        w, base, gaps = values[:-grades], values[-grades], np.exp(values[len(values) - grades + 1:])
+        w, base, gaps = values[:-grades].astype(x.dtype), values[-grades], np.exp(values[len(values) - grades + 1:])
         cuts = np.r_[-np.inf, base + np.r_[0, np.cumsum(gaps)], np.inf]
         below = 1 / (1 + np.exp(-np.clip(cuts[None, :] - (x @ w)[:, None], -40, 40)))
         below[:, 0], below[:, -1] = 0, 1
@@ -79,19 +85,30 @@ def fit_thresholds(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 4
         density = below * (1 - below)
         upper, lower = density[rows, grade + 1] / chance, density[rows, grade] / chance
         cut_slope = np.array([upper[grade == k].sum() - lower[grade == k + 1].sum() for k in range(grades)]) / len(x)
-        slope = np.r_[-(x.T @ (upper - lower)) / len(x) - 1e-4 * w, cut_slope.sum(),
+        slope = np.r_[-(x.T @ (upper - lower).astype(x.dtype)) / len(x) - 1e-4 * w, cut_slope.sum(),
                       np.cumsum(cut_slope[::-1])[::-1][1:] * gaps]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         values = values + 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return values[:-grades], values[-grades] + np.r_[0, np.cumsum(np.exp(values[len(values) - grades + 1:]))]
 
 
+def best_cut(chance: np.ndarray, toxic: np.ndarray) -> float:
+    """The likelihood from which on calling texts toxic gives the best F1 score,
+    halfway to the next lower likelihood."""
+    order = np.argsort(-chance, kind="stable")
+    ranked, hits = chance[order], np.cumsum(toxic[order])
+    score = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    score[:-1][ranked[1:] == ranked[:-1]] = 0  # equal likelihoods can't be told apart
+    k = int(score.argmax())
+    return float(ranked[k:k + 2].mean())
+
+
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> SeverityModel:
     """Learn from ``labels.toxic`` on a bounded sample of the labelled documents.
 
-    The labels only say yes or no. Toxic documents in which telling terms make
-    up a larger share of the words than in the median one count as grade 2,
-    other toxic ones as grade 1, and clean ones as 0. Without toxic examples
+    The labels only say yes or no. Toxic documents with more telling terms than
+    the median one count as grade 2, other toxic ones as grade 1, and clean ones
+    as 0. Without toxic examples
     every text is expected to be clean.
     """
     sample = labelled_sample(docs, labels, "toxic", max_rows)
@@ -100,25 +117,24 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
         return SeverityModel({}, np.array([50.0, 50.0]))
     place = {t: k for k, t in enumerate(terms)}
 
-    @F.pandas_udf("struct<at: array<int>, n: array<int>, words: int>")
+    @F.pandas_udf("struct<at: array<int>, n: array<int>>")
     def found(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            counts, words = term_counts(text)
-            known = [(place[t], n) for t, n in counts.items() if t in place]
-            rows.append(([k for k, _ in known], [n for _, n in known], words))
-        return pd.DataFrame(rows, columns=["at", "n", "words"])
+            known = [(place[t], n) for t, n in term_counts(text).items() if t in place]
+            rows.append(([k for k, _ in known], [n for _, n in known]))
+        return pd.DataFrame(rows, columns=["at", "n"])
 
     rows = sample.select("label", found("text").alias("f")).select("label", "f.*").collect()
-    x, share = np.zeros((len(rows), len(terms)), np.float32), np.zeros(len(rows))
+    x = np.zeros((len(rows), len(terms)), np.float32)
     for k, r in enumerate(rows):
-        x[k, r["at"]] = np.log1p(r["n"])
-        share[k] = sum(r["n"]) / max(1, r["words"])
-    toxic = np.array([r["label"] for r in rows]) > 0
-    grade = toxic + (toxic & (share > np.median(share[toxic]))).astype(int)
-    order = np.lexsort((share, grade, x.sum(1)))
+        x[k, r["at"]] = damped(np.array(r["n"]))
+    toxic, telling = np.array([r["label"] for r in rows]) > 0, x.sum(1)
+    grade = toxic + (toxic & (telling > np.median(telling[toxic]))).astype(int)
+    order = np.lexsort((*x.T[:8], grade, telling))
     weights, thresholds = fit_thresholds(x[order], grade[order], 2)
-    return SeverityModel(dict(zip(terms, map(float, weights))), thresholds)
+    chance = 1 / (1 + np.exp(np.clip(thresholds[0] - x[order] @ weights, -50, 50)))
+    return SeverityModel(dict(zip(terms, map(float, weights))), thresholds, best_cut(chance, toxic[order]))
 
 
 def severity(text: Column | str, model: SeverityModel) -> Column:

@@ -32,8 +32,10 @@ def test_toxicity_on_held_out_documents(tables):
     docs, labels = tables
     model = toxicity.fit(docs, labels)
     scored = docs.filter(held_out("doc_id")).join(labels, "doc_id").select("toxic", toxicity.severity("text", model).alias("s"))
-    rows = [(r["toxic"], r["s"]["expected"]) for r in scored.collect()]
-    assert area(rows) > 0.95
+    rows = [(r["toxic"], r["s"]["expected"], r["s"]["toxic"] >= model.cut) for r in scored.collect()]
+    assert area([r[:2] for r in rows]) > 0.95
+    assert np.mean([found for toxic, _, found in rows if toxic]) > 0.8
+    assert np.mean([found for toxic, _, found in rows if not toxic]) < 0.02
     assert (np.diff(model.thresholds) > 0).all()
 
 
