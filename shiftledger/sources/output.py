@@ -38,12 +38,13 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(output_root(spark), "outputs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to a new shared folder and read back.
 
-    The files cut the lineage and give the optimizer the true size of the
+    The files cut the lineage, so a lost executor never repeats the work before
+    them, and give the optimizer the true size of the
     result, so a join with a small one is planned as a broadcast from the start.
     """
     path = new_output_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
