@@ -5,7 +5,7 @@ import hashlib
 import os
 
 from shiftledger.llm.queries import archived_pages
-from shiftledger.llm.storage import stored
+from shiftledger.sources.output import stored
 from shiftledger.llm.warc import assemble_captures, page_records, parse_archive, read_archives, write_archives
 
 LONG = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 200
