@@ -158,7 +158,7 @@ def current_order_state(spark: SparkSession, table: str) -> DataFrame:
     latest = current_versions(spark, table, ORDER_STATE_KEYS, ORDER_STATE_VALUES)
     img = parse_order_image("new_data")
     return latest.filter(F.col("action_type") != "DELETE").select(
-        *[img[k].cast(t).alias(c) for k, c, t in ORDER_AUDIT_FIELDS],
+        F.col("order_key").alias("order_id"), *[img[k].cast(t).alias(c) for k, c, t in ORDER_AUDIT_FIELDS[1:]],
         F.col("change_log_id").alias("last_change_log_id"))
 
 

@@ -51,9 +51,11 @@ def run_keyed_versions(df: DataFrame, table: str, checkpoint: str, available_now
     appended to ``<table>/compacted`` under that batch id, so readers start
     from the newest compaction and read only the versions written after it.
     A replayed micro-batch appends rows equal to those it wrote before, which
-    readers take once.
+    readers take once. An empty version is written first, so that a feed without
+    rows leaves a readable, empty table.
     """
     spark = df.sparkSession
+    spark.createDataFrame([], df.schema).write.mode("append").parquet(os.path.join(table, "versions", "_batch_id=-1"))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
@@ -108,8 +110,8 @@ def cached_static(t, columns: Mapping[str, Sequence[str]]) -> Iterator:
 
     A stream-static join re-reads its static side in every micro-batch;
     persisting the few needed columns once (memory, spilling to disk, and
-    recomputed if an executor is lost) keeps each micro-batch proportional
-    to the rows that arrived. The projections are released when the block
+    recomputed if an executor is lost) saves each micro-batch the scan. Static
+    sides too large to broadcast are still shuffled in every micro-batch. The projections are released when the block
     ends, so a query that keeps running should run inside the block.
     """
     frames = {name: t[name].select(*cols).persist(StorageLevel.MEMORY_AND_DISK)

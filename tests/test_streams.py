@@ -74,3 +74,12 @@ def test_line_validation_stream(spark, odd_dir, scratch):
     bad = out.filter(~F.col("accepted"))
     assert bad.filter(F.size("reasons") == 0).count() == 0
     assert out.filter(F.col("accepted") & (F.size("reasons") > 0)).count() == 0
+
+
+def test_feeds_without_rows_give_empty_tables(spark, small_dir, scratch):
+    t = load_tables(spark, small_dir)
+    for name in ("change_log", "timesheet_line"):
+        t[name].limit(0).write.parquet(os.path.join(scratch, name))
+    state = S.run_order_state(spark, os.path.join(scratch, "change_log"), os.path.join(scratch, "state"), os.path.join(scratch, "cp1"))
+    hours = S.run_billable_hours(spark, t, os.path.join(scratch, "timesheet_line"), os.path.join(scratch, "hours"), os.path.join(scratch, "cp2"))
+    assert state.count() == hours.count() == 0
