@@ -15,10 +15,10 @@ import argparse
 import inspect
 import sys
 
-from .plans import audit, billing, finance, privacy, quality, reports, snapshots, streams
+from .plans import audit, billing, finance, privacy, quality, reports, snapshots, streams, upkeep
 from .session import build_session
 
-MODULES = (reports, quality, billing, finance, audit, privacy, snapshots, streams)
+MODULES = (reports, quality, billing, finance, audit, privacy, snapshots, streams, upkeep)
 
 
 def available_jobs() -> dict[str, object]:
