@@ -188,6 +188,7 @@ def one_per_group(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     narrow = marked.select(F.col("doc.doc_id").alias("doc_id"), "fingerprint", "row")
     rows = narrow.join(fingerprint_groups(narrow.drop("row"), max_bits), "fingerprint")
     named_first = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("row"))
-    chosen = rows.groupBy("group").agg(F.min(named_first).alias("chosen"))
-    dropped = stored(rows.join(chosen, "group").filter("row <> chosen").select("row"), "near-duplicates")
+    # Rows meet their group only in an aggregate, so a large group needs no large task.
+    chosen = rows.groupBy("group").agg(F.min(named_first).alias("row")).select("row")
+    dropped = stored(narrow.select("row").join(chosen, "row", "left_anti"), "near-duplicates")
     return marked.join(dropped, "row", "left_anti").select("doc.*")
