@@ -2,7 +2,8 @@
 
 A tokenizer's vocabulary covers what people write, so written words take few
 tokens and random strings many. Long strings with few characters per token are
-reported unless they are digests or identifiers of a known form.
+reported unless they are digests or identifiers of a known form. Where readable
+words are joined to such a string, as in an address, the string is found among them.
 """
 
 from __future__ import annotations
@@ -27,10 +28,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 # Runs of one class, so a least length here equals dropping short runs afterwards.
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-# Digests (MD5, SHA-1, SHA-2), UUIDs, and strings without both letters and digits.
-KNOWN = re.compile(r"([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
-                   r"|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[^0-9]+|[^A-Za-z]+)", re.I)
+LEAST = 16
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
+# Digests (MD5, SHA-1, SHA-2) and UUIDs.
+DIGEST = (r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
+          r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
+# These, and strings without both letters and digits.
+KNOWN = re.compile(rf"{DIGEST}|[^0-9]+|[^A-Za-z]+", re.I)
+# What stands between separators; a digest or UUID is one part.
+PART = re.compile(rf"(?<![0-9a-z])({DIGEST})(?![0-9a-z])|[^+/_=-]+", re.I)
 
 
 def read_ranks(path: str | None = None) -> bytes:
@@ -50,16 +56,42 @@ def find_secrets(text: str | None, vocabulary: tiktoken.Encoding, ratio: float =
     """``(start, kind, end)`` of all secrets, sorted; kinds are places in :data:`KINDS`.
 
     The first three kinds may overlap each other. A random string is reported
-    only outside of them.
+    only outside of them. It is a whole run of letters, digits and separators, or
+    else neighbouring parts of one, none of which is readable by itself.
     """
     text = text or ""
     spans = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    taken = bytearray(len(text))
+    for start, _, end in spans:
+        taken[start:end] = b"\1" * (end - start)
+
+    def is_free(start: int, end: int) -> bool:
+        return taken.find(1, start, end) < 0
+
+    def tokens(start: int, end: int) -> int:
+        return len(vocabulary.encode_ordinary(text[start:end]))
+
+    def is_random(start: int, end: int) -> bool:
+        return end - start >= LEAST and not KNOWN.fullmatch(text, start, end) \
+            and end - start < ratio * tokens(start, end) and is_free(start, end)
+
     for m in RUN.finditer(text):
-        if not KNOWN.fullmatch(m[0]) and len(m[0]) < ratio * len(vocabulary.encode_ordinary(m[0])) \
-                and not any(start < m.end() and m.start() < end for start, _, end in spans):
+        if is_random(*m.span()):
             spans.append((m.start(), 3, m.end()))
+            continue
+        stretches, joined = [], False
+        for part in PART.finditer(text, *m.span()):
+            start, end = part.span()
+            if part[1] or not is_free(start, end) or end - start > ratio * tokens(start, end):
+                joined = False
+            elif joined:
+                stretches[-1][1] = end
+            else:
+                stretches.append([start, end])
+                joined = True
+        spans += [(start, 3, end) for start, end in stretches if is_random(start, end)]
     return sorted(spans)
 
 
