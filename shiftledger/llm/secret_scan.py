@@ -33,8 +33,10 @@ RUN = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % LEAST)
 # Digests (MD5, SHA-1, SHA-2) and UUIDs.
 DIGEST = (r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
           r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})")
-# These, and strings without both letters and digits.
-KNOWN = re.compile(rf"{DIGEST}|[^0-9]+|[^A-Za-z]+", re.I)
+# Short words of one case each, as in MAX_ROW_LEN or src/lib-io.
+WORD = f"(?:[A-Z]?[a-z]{{1,{LEAST - 1}}}|[A-Z]{{1,{LEAST - 1}}})"
+# These, and strings without letters.
+KNOWN = re.compile(rf"(?i:{DIGEST})|[+/_=-]*(?:{WORD}[+/_=-]+)+{WORD}?|[^A-Za-z]+")
 # What stands between separators; a digest or UUID is one part.
 PART = re.compile(rf"(?<![0-9a-z])({DIGEST})(?![0-9a-z])|[^+/_=-]+", re.I)
 
