@@ -38,7 +38,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 4096, one row per piece."""
+    """Place the documents' token ids in sequences of 4096, one row per piece."""
     return packing.pack_documents(docs)
 
 

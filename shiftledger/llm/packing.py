@@ -83,10 +83,12 @@ def place_in_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Pieces of all documents with their place and the CRC-32 of their ids."""
+    """Pieces of all documents with their token ids and their place."""
     pieces = token_pieces(docs, tokenizer_json or read_tokenizer(), capacity)
-    narrow = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return place_in_sequences(stored(narrow, "token-pieces"), capacity)
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "token-pieces", "zstd")
+    # Places are found without the ids, which are many times larger.
+    placed = place_in_sequences(pieces.drop("ids"), capacity)
+    return placed.join(pieces.select("_row", "ids"), "_row").select(*pieces.drop("_row").columns, "sequence_id", "offset")
 
 
 def sequence_ids(placed: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
-    return packing.pack_documents(_table(spark, sf_dir, "documents"))
+    placed = packing.pack_documents(_table(spark, sf_dir, "documents"))
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shiftledger.llm.packing import best_filling, pack_documents, place_in_sequences, plan_sequences, sequence_ids, token_pieces
+from shiftledger.llm.queries import packed_documents
 from shiftledger.llm.tokens import WordIds, read_tokenizer
 
 
@@ -64,14 +65,19 @@ def test_packed_table_keeps_every_token(spark, tokenizer, odd_dir):
     expected = []
     for r in docs.collect():
         ids = [*tokenizer.encode(r["text"] or "", add_special_tokens=False).ids, 1]
-        expected += [(r["doc_id"] or -1, k, at, len(part), zlib.crc32(np.array(part, "<u4").tobytes()))
+        expected += [(r["doc_id"] or -1, k, at, len(part), np.array(part, "<u4").tobytes())
                      for k, at in enumerate(range(0, len(ids), 4096)) for part in [ids[at:at + 4096]]]
     rows = pack_documents(docs).collect()
-    assert sorted((r["doc_id"] or -1, r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows) == sorted(expected)
+    assert sorted((r["doc_id"] or -1, r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in rows) == sorted(expected)
     used = check_layout([(r["sequence_id"], r["offset"], r["length"]) for r in rows], 4096)
     assert used <= 1.03 * sum(e[3] for e in expected) / 4096 + 2
 
 
+def test_query_gives_checksums_of_the_ids(spark, small_dir):
+    ids = {(r["doc_id"], r["piece"]): zlib.crc32(r["ids"]) for r in pack_documents(spark.read.parquet(f"{small_dir}/documents.parquet")).collect()}
+    assert {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in packed_documents(spark, small_dir).collect()} == ids
+
+
 def test_sequences_hold_the_ids_of_their_pieces(spark):
     docs = spark.createDataFrame([(i, "some words here " * i) for i in range(40)], "doc_id long, text string")
     placed = place_in_sequences(token_pieces(docs, read_tokenizer(), 64).cache(), 64)

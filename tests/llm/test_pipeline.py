@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shiftledger.llm.near_duplicates import near_duplicate_groups
+from shiftledger.llm.packing import sequence_ids
 from shiftledger.llm.secret_scan import read_ranks, secret_spans
 
 
@@ -37,3 +38,6 @@ def test_rows_without_ids_and_repeats(spark, mid_dir):
 def test_whole_run(spark, small_dir):
     placed = corpus_pipeline.run(spark, small_dir)
     assert placed.count() > 50 and placed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096
+    lengths = placed.groupBy("sequence_id").agg(F.sum("length").alias("length"))
+    whole = sequence_ids(placed).join(lengths, "sequence_id")
+    assert whole.count() > 1 and whole.filter("octet_length(ids) <> 4 * length").isEmpty()
