@@ -26,10 +26,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a ``benchmark`` item."""
-    found = decontamination.find_passages(decontamination.build_index(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    tainted = stored(found.filter(F.exists("matches", lambda m: m["exact"])).select("doc_id").distinct(), "contaminated")
-    return docs.join(tainted, docs["doc_id"].eqNullSafe(tainted["doc_id"]), "left_anti")
+    """Drop documents that hold a passage of a ``benchmark`` item.
+
+    Every row is judged by its own text, also if its id is missing or repeated.
+    """
+    marked = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    index = decontamination.build_index(marked.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = decontamination.find_passages(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    tainted = stored(found.filter(F.exists("matches", lambda m: m["exact"])).select(F.col("doc_id").alias("row")), "contaminated")
+    return marked.join(tainted, "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,6 +35,14 @@ def test_rows_without_ids_and_repeats(spark, mid_dir):
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == ["2", "5", "None"]
 
 
+def test_only_rows_with_a_passage_are_dropped(spark, mid_dir):
+    passage = spark.read.parquet(f"{mid_dir}/benchmark.parquet").filter("size(split(text, ' ')) > 12").first()["text"]
+    rows = [(None, passage), (None, "clean without id"), (3, f"before {passage} after"), (3, "clean with the same id"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, mid_dir)
+    assert sorted(map(str, (r["text"] for r in kept.collect()))) == ["None", "clean with the same id", "clean without id"]
+
+
 def test_whole_run(spark, small_dir):
     placed = corpus_pipeline.run(spark, small_dir)
     assert placed.count() > 50 and placed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096
