@@ -59,8 +59,8 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, to
     """``host, trust, distrust`` of all hosts reached from ``seeds`` (``host, allowed, blocked``).
 
     A unit is one seed page. Each step passes on ``damping`` of what the last
-    one brought, in proportion to links, until less than ``tolerance`` of the
-    seeds' total is on its way.
+    one brought, in proportion to links, until neither the trust nor the distrust
+    still on its way could add ``tolerance`` to any host, even if all of it met there.
     """
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "links") \
         .union(links.select(F.lit("distrust"), "target", "source", "links"))
@@ -69,14 +69,19 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, to
     step = stored(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("allowed").cast("double"), F.lit("distrust"), F.col("blocked").cast("double")))
         .alias("kind", "mass")).filter("mass > 0"), "seeds")
-    steps, total = [step], step.agg(F.sum("mass")).first()[0] or 0.0
-    moving = 0.0 if ways.isEmpty() else total
-    while moving > tolerance * total:
+
+    def still_to_come(step: DataFrame) -> float:
+        """The most that all later steps together can bring, of trust or of distrust."""
+        moving = step.groupBy("kind").agg(F.sum("mass").alias("mass")).agg(F.max("mass")).first()[0] or 0.0
+        return moving * damping / (1 - damping)
+
+    steps, rest = [step], 0.0 if ways.isEmpty() else still_to_come(step)
+    while rest > tolerance:
         step = stored(step.join(ways, (step["kind"] == ways["kind"]) & (step["host"] == ways["from"]))
                       .groupBy(F.col("to").alias("host"), step["kind"])
                       .agg((damping * F.sum(F.col("mass") * F.col("share"))).alias("mass")), "step")
         steps.append(step)
-        moving = step.agg(F.sum("mass")).first()[0] or 0.0
+        rest = still_to_come(step)
     reached = steps[0]
     for step in steps[1:]:
         reached = reached.unionByName(step)

@@ -60,6 +60,13 @@ def test_scores_equal_the_matrix_solution(spark, seed):
     assert np.allclose([got.get(h, (0, 0)) for h in names], expected, atol=0.05)
 
 
+def test_unrelated_pages_do_not_shorten_the_reach_of_distrust(spark):
+    links = spark.createDataFrame([("near", "bad", 1), ("far", "near", 1), ("farther", "far", 1)], "source string, target string, links long")
+    seeds = spark.createDataFrame([("unrelated", 1_000_000, 0), ("bad", 0, 5_000)], "host string, allowed long, blocked long")
+    distrust = {r["host"]: r["distrust"] for r in host_scores(seeds, links).collect()}
+    assert distrust == pytest.approx({"unrelated": 0, "bad": 5000, "near": 4250, "far": 3612.5, "farther": 3070.625})
+
+
 def test_links_within_a_host_do_not_count(spark):
     pages = spark.createDataFrame([(1, "http://a.com/", link("/x") + link("http://A.com/y") + link("http://b.com") * 2)],
                                   "page_id long, url string, html string")
