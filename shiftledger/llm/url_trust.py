@@ -47,10 +47,12 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]] =
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """``source, target, links``: links between different hosts, from absolute addresses in ``html``."""
-    address = F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^"'\s>]+)""")
+    """``source, target, links``: links between different hosts, from addresses in ``html``
+    that name a host, with or without a scheme (``//host/path``)."""
+    address = F.lit(r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'\s>]+)""")
     links = pages.select(url_host("url").alias("source"), F.explode(F.regexp_extract_all("html", address, 1)).alias("to"))
-    return links.select("source", url_host("to").alias("target")) \
+    to = F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).otherwise(F.col("to"))
+    return links.select("source", url_host(to).alias("target")) \
         .filter("source <> target and source <> '' and target <> ''") \
         .groupBy("source", "target").agg(F.count(F.lit(1)).alias("links"))
 

@@ -71,3 +71,9 @@ def test_links_within_a_host_do_not_count(spark):
     pages = spark.createDataFrame([(1, "http://a.com/", link("/x") + link("http://A.com/y") + link("http://b.com") * 2)],
                                   "page_id long, url string, html string")
     assert [tuple(r) for r in host_links(pages).collect()] == [("a.com", "b.com", 2)]
+
+
+def test_links_without_a_scheme_count(spark):
+    html = link("//Other.org/x?from=http://c.com/") + link("///x") + link("//a.com/y") + link("/x//d.com/")
+    pages = spark.createDataFrame([(1, "http://a.com/", html)], "page_id long, url string, html string")
+    assert [tuple(r) for r in host_links(pages).collect()] == [("a.com", "other.org", 1)]
