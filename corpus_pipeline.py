@@ -30,7 +30,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Every row is judged by its own text, also if its id is missing or repeated.
     """
-    marked = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    marked = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents", "zstd")
     index = decontamination.build_index(marked.select(F.col("row").alias("doc_id"), "doc.text"))
     found = decontamination.find_passages(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     tainted = stored(found.filter(F.exists("matches", lambda m: m["exact"])).select(F.col("doc_id").alias("row")), "contaminated")

@@ -184,7 +184,7 @@ def one_per_group(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     groups without any id, the first one stored stays.
     """
     marked = stored(docs.select(F.struct("*").alias("doc"), fingerprint("text").alias("fingerprint"),
-                                F.monotonically_increasing_id().alias("row")), "marked-documents")
+                                F.monotonically_increasing_id().alias("row")), "marked-documents", "zstd")
     narrow = marked.select(F.col("doc.doc_id").alias("doc_id"), "fingerprint", "row")
     rows = narrow.join(fingerprint_groups(narrow.drop("row"), max_bits), "fingerprint")
     named_first = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("row"))
