@@ -7,11 +7,14 @@ can be compared cheaply.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.output import new_output_dir, stored
-from . import decontamination, near_duplicates, packing, quality_classifier, quality_rules, secret_scan, token_counts, toxicity, url_trust, warc
+from . import (centroid_clustering, decontamination, embedding_duplicates, near_duplicates, packing, quality_classifier, quality_rules,
+               repeated_runs, secret_scan, token_counts, toxicity, url_trust, warc)
 from .labelled import held_out
 from .tokens import read_tokenizer
 
@@ -112,3 +115,36 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         .groupBy(F.col("record_id").alias("refers_to")).agg(F.min("page_id").alias("original"))
     return captures.join(originals, "refers_to", "left").select(
         "page_id", "payload_bytes", "payload_digest", F.col("warc_type").alias("record_type"), F.col("original").alias("refers_to"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for every 64-dimensional vector, after five rounds."""
+    integers = stored(centroid_clustering.to_integers(_table(spark, sf_dir, "embeddings"), 64), "integer-vectors")
+    centroids = centroid_clustering.fit(integers, 40, 5, seed="2")
+    schema = "cluster int, cluster_inertia long, centroid_sha256 string"
+    if not len(centroids):
+        return integers.selectExpr("vec_id", "0 as cluster", "0L as distance", "0L as cluster_inertia", "0L as inertia", "'' as centroid_sha256")
+    placed = stored(centroid_clustering.assign(integers, centroids), "clustered-vectors")
+    sums = placed.groupBy("cluster").agg(F.try_sum("distance")).collect()
+    clusters = spark.createDataFrame([(c, d, sha256(",".join(map(str, centroids[c].tolist())).encode()).hexdigest()) for c, d in sums], schema)
+    total = sum(d for _, d in sums) if all(d is not None for _, d in sums) else None
+    return placed.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def repeats_of_documents(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the one with the most periods, and digests of all runs and of the collapsed text."""
+    longer = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    found = repeated_runs.collapse_repeats(docs).withColumn("top", longer)
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many vectors of its label each one nearly repeats, and the smallest id of its group; that vector is kept."""
+    found = embedding_duplicates.near_duplicate_vectors(_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
