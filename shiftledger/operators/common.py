@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,8 +140,8 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int,
     The rows are range-partitioned on the order key, sorted within each
     partition and checkpointed, so the partitioning is fixed. A row's id is
     then the count of rows in earlier partitions plus its position in its own
-    partition. Only one count per partition reaches the driver; the rows
-    never do, and there is no window over the whole data set. ``order_by``
+    partition. Only one count per partition reaches the driver and comes back as
+    a small table; the rows never do, and there is no window over the whole data set. ``order_by``
     must be unique for the result to be determined.
     """
     spark = df.sparkSession
@@ -149,16 +150,13 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int,
     ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     ranged = ranged.withColumn("_pid", F.spark_partition_id()) \
         .withColumn("_pos", F.monotonically_increasing_id()).checkpoint(eager=True)
-    counts = {r["_pid"]: r["n"] for r in ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], start_after
-    for pid in range(max(counts, default=-1) + 1):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    if not offsets:
-        return ranged.drop("_pid", "_pos").withColumn(name, F.lit(None).cast("long"))
-    base = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
+    counts = sorted(tuple(r) for r in ranged.groupBy("_pid").agg(F.count(F.lit(1))).collect())
+    before = accumulate((n for _, n in counts), initial=start_after)
+    offsets = spark.createDataFrame([(pid, first) for (pid, _), first in zip(counts, before)], "_pid int, _before long")
     within = F.col("_pos").bitwiseAND(F.lit((1 << 33) - 1))
-    return ranged.withColumn(name, base + within + 1).drop("_pid", "_pos")
+    # One small row per partition, so the table of offsets can always be broadcast.
+    return ranged.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_before") + within + 1) \
+        .drop("_pid", "_pos", "_before")
 
 
 def max_or(df: DataFrame, column: str, default: int = 0) -> int:

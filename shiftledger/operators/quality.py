@@ -67,13 +67,6 @@ def check_rules(t: Tables) -> DataFrame:
     return _union(_flagged(t[name], name, rule_checks(name)) for name in tables).distinct()
 
 
-def row_findings(t: Tables, tables: Iterable[str] = tuple(TABLES)) -> DataFrame:
-    """Column and row-rule violations together, one pass over each table
-    (the union of :func:`check_columns` and :func:`check_rules`)."""
-    return _union(_flagged(t[name], name, column_checks(name) + rule_checks(name))
-                  for name in tables).distinct()
-
-
 def _norm_text(c: F.Column) -> F.Column:
     return F.lower(F.rtrim(c))
 
@@ -149,6 +142,51 @@ def check_foreign_keys(t: Tables) -> DataFrame:
                   for child in references).distinct()
 
 
+def key_faults(t: Tables, unique: Iterable[str] = ()) -> DataFrame:
+    """References without a parent, and repeated primary keys of the ``unique``
+    tables: ``table_name, column_name, value, rows``, one row per value.
+
+    Every table is read once. Its distinct values are counted together with the
+    parents' keys, so a common value is combined before the one shuffle and no join is needed.
+    """
+    references: dict[str, list[str]] = {name: [PRIMARY_KEY[name]] for name in unique}
+    held = []
+    for child, col, parent, ref in FOREIGN_KEYS:
+        if parent is not None:
+            references.setdefault(child, []).append(col)
+            held.append(t[parent].select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
+                                         F.col(ref).cast("long").alias("value"), F.lit(True).alias("is_parent")))
+    for child, cols in references.items():
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value")) for c in cols])
+        held.append(t[child].select(F.explode(pairs).alias("_pair")).filter("_pair.value IS NOT NULL")
+                    .select(F.lit(child).alias("table_name"), "_pair.*", F.lit(False).alias("is_parent")))
+    counted = _union(held).groupBy("table_name", "column_name", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("rows"), F.bool_or("is_parent").alias("known"))
+    is_key = F.lit(False)
+    for name in unique:
+        is_key = is_key | ((F.col("table_name") == name) & (F.col("column_name") == PRIMARY_KEY[name]))
+    return counted.filter(F.when(is_key, F.col("rows") > 1).otherwise(~F.col("known"))).drop("known")
+
+
+def with_findings(df: DataFrame, table: str, missing: DataFrame) -> DataFrame:
+    """``df`` with ``findings``: the column, row and reference checks that each row fails.
+
+    ``missing`` holds the references without a parent (:func:`key_faults`). Rows
+    are judged where they are, so one without a key is judged like any other.
+    """
+    checks = column_checks(table) + rule_checks(table)
+    for child, col, parent, ref in FOREIGN_KEYS:
+        if child == table and parent is None:
+            checks.append((f"fk:{col}", F.coalesce(~F.col(col).isin(*ref), F.lit(False))))
+        elif child == table:
+            lost = missing.filter((F.col("table_name") == table) & (F.col("column_name") == col)) \
+                .select(F.col("value").alias(f"_lost_{col}"))
+            df = df.join(lost, F.col(col) == F.col(f"_lost_{col}"), "left")
+            checks.append((f"fk:{col}", F.col(f"_lost_{col}").isNotNull()))
+    found = F.array_compact(F.array(*[F.when(failed, F.lit(rule)) for rule, failed in checks]))
+    return df.select(*TABLES[table].fieldNames(), found.alias("findings"))
+
+
 ORDER_REFERENCES = ("invoice_line", "staff_assignment", "timesheet_line")
 
 

@@ -6,9 +6,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import year_month
 from ..schema import PRIMARY_KEY, REPEATED_DELIVERY, TABLE_NAMES, TABLES
+from .output import stored
 from .snapshots import run_concurrently, write_snapshot
 from .tables import Tables, load_table
 
@@ -65,61 +67,61 @@ def load_validated_snapshot(spark: SparkSession, data_dir: str, out_dir: str,
     A table whose stored columns or types differ from the declaration fails
     the job. Repeated deliveries of timesheet lines and change log rows are
     kept once. A distinct row is quarantined when a column, row or foreign
-    key check flags it (foreign keys against the raw parents); its findings
-    go to ``<out_dir>/_quarantine``, partitioned by table, and the rows
-    themselves to ``<out_dir>/_quarantined_rows/<table>``. Duplicate key
+    key check flags it (foreign keys against the raw parents): it goes to
+    ``<out_dir>/_quarantined_rows/<table>`` with its ``findings``, which
+    ``<out_dir>/_quarantine`` lists by table, rule and row id. Rows without a key
+    are quarantined like others, each for itself. Duplicate key
     values are reported in ``<out_dir>/_duplicate_keys`` but quarantine
     nothing, since no single row of a duplicate is wrong. Accepted rows go
     to ``<out_dir>/<table>``, timesheet lines partitioned by work month.
     With ``layout="folders"`` the tables of an earlier snapshot are loaded.
-    The twelve tables are written concurrently. Returns the row counts per
-    table, counted from the files read and written, so no table is
-    de-duplicated twice.
+
+    The rows of a table with repeated deliveries are read three times: for its
+    keys and references, for the few rows to quarantine, and for the rest. Tables are
+    written concurrently. Returns the row counts per table, which come from
+    the files' footers and so are right even if tasks had to run again.
     """
     from ..operators import quality as Q
     checked = run_concurrently([lambda n=n: load_table(spark, data_dir, n, verify=True, layout=layout)
                                 for n in TABLE_NAMES], max_parallel=6)
     raw = Tables(spark, None, **dict(zip(TABLE_NAMES, checked)))
-    findings = Q.row_findings(raw).unionByName(
-        Q.check_foreign_keys(raw).select("table_name", F.concat(F.lit("fk:"), F.col("column_name"))
-                                         .alias("rule"), "row_id"))
-    quarantine_dir = os.path.join(out_dir, "_quarantine")
-    run_concurrently([
-        lambda: write_snapshot(findings.distinct(), quarantine_dir, partition_by=["table_name"],
-                               sort_by=["rule", "row_id"]),
-        lambda: write_snapshot(Q.check_unique(raw), os.path.join(out_dir, "_duplicate_keys"))])
-    # Clean tables leave no file to take the schema from.
-    flagged = spark.read.schema("rule string, row_id long, table_name string").parquet(quarantine_dir)
-    plans = []
-    for name in TABLE_NAMES:
-        bad = flagged.filter(F.col("table_name") == name) \
-            .select(F.col("row_id").alias(PRIMARY_KEY[name])).distinct()
-        plans.append((name, bad, os.path.join(out_dir, name),
-                      os.path.join(out_dir, "_quarantined_rows", name)))
+    faults = stored(Q.key_faults(raw, unique=REPEATED_DELIVERY), "key-faults")
+    repeated = _stacked([faults.filter((F.col("table_name") == name) & (F.col("column_name") == PRIMARY_KEY[name]))
+                         for name in REPEATED_DELIVERY])
+    duplicates = Q.check_unique(raw, [n for n in TABLE_NAMES if n not in REPEATED_DELIVERY]).unionByName(
+        repeated.select("table_name", F.lit("pk").alias("rule"), F.col("value").cast("string").alias("value"), "rows"))
+
+    def paths(name: str) -> tuple[str, str]:
+        return os.path.join(out_dir, name), os.path.join(out_dir, "_quarantined_rows", name)
+
+    def write_accepted(name: str) -> None:
+        # A row without a key is never accepted, so equal keys are repeats.
+        key = [PRIMARY_KEY[name]] if name in REPEATED_DELIVERY else None
+        good = Q.with_findings(raw[name], name, faults).filter(F.size("findings") == 0).drop("findings").dropDuplicates(key)
+        if name == "timesheet_line":
+            write_snapshot(good.withColumn("work_month", year_month("work_date")), paths(name)[0],
+                           partition_by=["work_month"], sort_by=["timesheet_id", "timesheet_line_id"])
+        else:
+            write_snapshot(good, paths(name)[0])
 
-    def write(name: str, bad: DataFrame, path: str, bad_path: str) -> None:
-        pk = PRIMARY_KEY[name]
+    def write_quarantined(name: str) -> None:
+        write_snapshot(Q.with_findings(raw[name], name, faults).filter(F.size("findings") > 0).dropDuplicates(), paths(name)[1])
 
-        def once(df: DataFrame) -> DataFrame:
-            return df.dropDuplicates([pk]) if name in REPEATED_DELIVERY else df.dropDuplicates()
+    run_concurrently([lambda: write_snapshot(duplicates, os.path.join(out_dir, "_duplicate_keys")),
+                      *[lambda n=n, w=w: w(n) for n in TABLE_NAMES for w in (write_accepted, write_quarantined)]])
 
-        # Flagged keys are few: filtering on them before dropping repeats
-        # keeps the quarantine write small, and both outputs together are
-        # exactly the distinct rows.
-        good = once(raw[name].join(bad, pk, "left_anti"))
-        if name == "timesheet_line":
-            write_snapshot(good.withColumn("work_month", year_month("work_date")), path,
-                           partition_by=["work_month"], sort_by=["timesheet_id", pk])
-        else:
-            write_snapshot(good, path)
-        write_snapshot(once(raw[name].join(bad, pk, "left_semi")), bad_path)
+    # Tables without such rows leave no file to take the schema from.
+    with_rules = {n: T.StructType(TABLES[n].fields + [T.StructField("findings", T.ArrayType(T.StringType()))]) for n in TABLE_NAMES}
+    quarantined = {n: spark.read.schema(with_rules[n]).parquet(paths(n)[1]) for n in TABLE_NAMES}
+    listed = _stacked([df.select(F.explode("findings").alias("rule"), F.col(PRIMARY_KEY[n]).alias("row_id"),
+                                 F.lit(n).alias("table_name")) for n, df in quarantined.items()])
+    write_snapshot(listed.distinct(), os.path.join(out_dir, "_quarantine"), partition_by=["table_name"], sort_by=["rule", "row_id"])
 
-    run_concurrently([lambda p=p: write(*p) for p in plans])
     counts = []
-    for name, _, path, bad_path in plans:
+    for name in TABLE_NAMES:
         counts += [_count_row(raw[name], table_name=name, metric="rows_read"),
-                   _count_row(spark.read.schema(TABLES[name]).parquet(bad_path), table_name=name, metric="rows_quarantined"),
-                   _count_row(spark.read.schema(TABLES[name]).parquet(path), table_name=name, metric="rows_written")]
+                   _count_row(quarantined[name], table_name=name, metric="rows_quarantined"),
+                   _count_row(spark.read.schema(TABLES[name]).parquet(paths(name)[0]), table_name=name, metric="rows_written")]
     metrics = ["rows_read", "rows_quarantined", "rows_written"]
     wide = _stacked(counts).groupBy("table_name").pivot("metric", metrics).agg(F.first("rows"))
     return wide.select("table_name", F.col("rows_read").cast("long").alias("rows_read"),

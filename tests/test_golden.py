@@ -112,6 +112,24 @@ def test_assign_ids_consecutive_and_partition_independent(spark):
     assert sorted((r["k"], r["new_id"]) for r in out) == [(k, 42 + k) for k in range(1000)]
 
 
+def test_ids_of_many_partitions_keep_the_plan_small(spark):
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = []
+    try:
+        for partitions in (10, 1500):
+            spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+            out = assign_ids(spark.range(3000).selectExpr("id * 7 as k"), ["k"], 0, "new_id")
+            assert out.filter("new_id <> k div 7 + 1").count() == 0
+            assert out.count() == 3000
+            sizes.append(len(out._jdf.queryExecution().optimizedPlan().toString()))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert abs(sizes[0] - sizes[1]) < 20
+    assert assign_ids(spark.range(0).selectExpr("id as k"), ["k"], 5).schema["new_id"].dataType.simpleString() == "bigint"
+
+
 def test_hours_bounds(spark):
     ts = dt.datetime(2025, 1, 1)
     d = dt.date(2025, 1, 1)

@@ -60,9 +60,18 @@ def test_fill_lead_time_matches_sql(spark, small_dir, odd_dir, mid_dir):
         assert_same(audit.order_fill_lead_time(spark, d), d, audit.ORDER_FILL_LEAD_TIME_SQL)
 
 
-def test_row_findings_equal_both_checks(spark, odd_dir):
+def test_findings_of_rows_equal_all_checks(spark, odd_dir):
+    from pyspark.sql import functions as F
+
     from shiftledger.operators import quality as Q
+    from shiftledger.schema import PRIMARY_KEY, TABLE_NAMES
     from shiftledger.sources.tables import load_tables
     t = load_tables(spark, odd_dir)
-    both = Q.check_columns(t).unionByName(Q.check_rules(t)).distinct()
-    assert sorted(map(tuple, Q.row_findings(t).collect())) == sorted(map(tuple, both.collect()))
+    orphans = Q.check_foreign_keys(t).select("table_name", F.concat(F.lit("fk:"), "column_name").alias("rule"), "row_id")
+    expected = Q.check_columns(t).unionByName(Q.check_rules(t)).unionByName(orphans).distinct()
+    faults = Q.key_faults(t).cache()
+    found = set()
+    for name in TABLE_NAMES:
+        rows = Q.with_findings(t[name], name, faults).select(F.explode("findings"), PRIMARY_KEY[name]).distinct().collect()
+        found |= {(name, *r) for r in rows}
+    assert found == set(map(tuple, expected.collect()))
