@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shiftledger.llm import decontamination, near_duplicates, packing, quality_classifier, secret_scan
 from shiftledger.sources.output import stored
 
+# Words as decontamination splits them: ASCII letters and digits, and all other characters beyond ASCII.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on ``labels``, scores under one half."""
@@ -28,11 +30,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a ``benchmark`` item.
 
-    Every row is judged by its own text, also if its id is missing or repeated.
+    A passage has ten words. Items with fewer drop nothing: a few common words
+    occur in clean text too. Every row is judged by its own text, also if its id
+    is missing or repeated.
     """
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet").filter(F.regexp_count("text", F.lit(WORD)) >= decontamination.WINDOW_WORDS)
     marked = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents", "zstd")
     index = decontamination.build_index(marked.select(F.col("row").alias("doc_id"), "doc.text"))
-    found = decontamination.find_passages(index, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = decontamination.find_passages(index, items)
     tainted = stored(found.filter(F.exists("matches", lambda m: m["exact"])).select(F.col("doc_id").alias("row")), "contaminated")
     return marked.join(tainted, "row", "left_anti").select("doc.*")
 
