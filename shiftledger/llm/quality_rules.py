@@ -57,7 +57,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def fails_rules() -> Column:
     """Whether a measured document breaks a rule by itself."""
-    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return (F.col("n_words") < MIN_WORDS) | \
+        (100 * F.col("n_repeat_words").cast("long") > MAX_REPEATED_PERCENT * F.col("n_words").cast("long"))
 
 
 def host_rates(judged: DataFrame) -> DataFrame:

@@ -43,6 +43,15 @@ def test_only_rows_with_a_passage_are_dropped(spark, mid_dir):
     assert sorted(map(str, (r["text"] for r in kept.collect()))) == ["None", "clean with the same id", "clean without id"]
 
 
+def test_short_items_drop_nothing(spark, scratch):
+    items = [("a", "the"), ("b", "one two three four five six seven eight nine"), ("c", "É1 two, three FOUR five six-seven eight nine ten")]
+    spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = ["the cat", items[1][1] + " more", "so É1 two three four five six seven eight nine ten", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, scratch)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 3]
+
+
 def test_whole_run(spark, small_dir):
     placed = corpus_pipeline.run(spark, small_dir)
     assert placed.count() > 50 and placed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 4096

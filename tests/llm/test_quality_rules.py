@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from shiftledger.llm.quality_rules import judge, measure
+from shiftledger.llm.quality_rules import fails_rules, judge, measure
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -37,3 +37,8 @@ def test_hosts_that_mostly_fail_lose_all_documents(spark):
     assert 0.02 < judged[6001]["failure_rate"] < judged[6000]["failure_rate"] < 1
     empty = spark.createDataFrame([], "doc_id long, text string, source string")
     assert judge(empty).count() == 0
+
+
+def test_counts_of_extremely_long_texts(spark):
+    measured = spark.createDataFrame([(2_000_000_000, 1_999_999_999), (2_000_000_000, 1_000_000_000)], "n_words int, n_repeat_words int")
+    assert [r[0] for r in measured.select(fails_rules()).collect()] == [True, False]
