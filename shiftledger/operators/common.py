@@ -133,6 +133,18 @@ def interval_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.filter(keep).select(*cols)
 
 
+def join_hot(df: DataFrame, other: DataFrame, key: str, row_key: str, parts: int = 16) -> DataFrame:
+    """Left join on ``key`` where a single value may hold a large share of ``df``.
+
+    The rows of each value are dealt by ``row_key`` over ``parts`` parts, and
+    ``other``, the small side, is repeated for each. It works in streams too,
+    whose joins can't be split by adaptive execution.
+    """
+    dealt = df.withColumn("_part", F.pmod(F.xxhash64(row_key), F.lit(parts)).cast("int"))
+    return dealt.join(other.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), [key, "_part"], "left") \
+        .drop("_part")
+
+
 def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int,
                name: str = "new_id") -> DataFrame:
     """Give every row a consecutive id ``start_after + 1, + 2, ...`` in ``order_by`` order.

@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.columns import (key_order_id, order_image_json, parse_order_image, pay_multiplier,
-                                 year_month)
-from ..operators.common import INTERVAL_BUCKET_DAYS
+from ..functions.columns import key_order_id, order_image_json, parse_order_image
+from ..operators.common import INTERVAL_BUCKET_DAYS, join_hot
+from ..operators.reports import billable_hours_monthly
 from ..operators.workflows import flag_existing, first_failing
 from ..schema import ORDER_AUDIT_FIELDS, PAY_TYPE, TABLES
 from ..sources.tables import Tables
-from .runner import (cached_static, current_versions, read_stream, run_keyed_versions,
-                     run_to_sink, write_current)
+from .runner import (cached_static, current_sums, current_versions, read_stream, run_increments,
+                     run_keyed_versions, run_to_sink, write_current)
 
 # ---------------------------------------------------------------- order audit
 
@@ -60,28 +60,6 @@ def run_order_audit(spark: SparkSession, source: str, sink: str, checkpoint: str
 # ---------------------------------------------------------------- billable hours
 
 
-def billable_hours_stream(lines: DataFrame, t: Tables) -> DataFrame:
-    """Running monthly billable hours and net amount per client name.
-
-    Each line id counts once across micro-batches (de-duplication state
-    without a watermark, so no line is dropped for lateness). Timesheets,
-    orders and clients are static tables joined to the stream.
-    """
-    once = lines.dropDuplicates(["timesheet_line_id"])
-    heads = t.timesheet.select("timesheet_id").distinct()
-    l = once.join(heads, "timesheet_id", "left_semi") \
-        .filter(F.col("pay_type_id").isin(*PAY_TYPE)) \
-        .withColumn("wh", (F.col("hours") * pay_multiplier("pay_type_id")).cast("decimal(12,5)"))
-    orders = t.job_order.select("order_id", "client_company_id", "hourly_rate_huf")
-    clients = t.client_company.select("client_company_id", F.col("name").alias("client_company"))
-    priced = l.join(orders, "order_id", "left").join(clients, "client_company_id", "left") \
-        .withColumn("amount", F.when(F.col("hourly_rate_huf").isNotNull(),
-                                     F.round(F.col("wh") * F.col("hourly_rate_huf"), 2)))
-    return priced.groupBy("client_company", year_month("work_date").alias("year_month")).agg(
-        F.sum("wh").cast("decimal(38,5)").alias("billable_hours"),
-        F.sum("amount").cast("decimal(38,2)").alias("net_huf"))
-
-
 BILLABLE_KEYS = ["client_company", "year_month"]
 BILLABLE_VALUES = ["billable_hours", "net_huf"]
 ORDER_STATE_KEYS = ["order_key"]
@@ -92,32 +70,43 @@ def run_billable_hours(spark: SparkSession, t: Tables, source: str, table: str,
                        max_files_per_trigger: int | None = None,
                        current_dir: str | None = None,
                        compact_every: int | None = 100) -> DataFrame:
-    """Keep the report's version table up to date; return its current content,
-    also written to ``current_dir`` as a standalone report when given."""
-    stream = read_stream(spark, "timesheet_line", source, max_files_per_trigger)
-    with cached_static(t, {"timesheet": ["timesheet_id"],
+    """Keep the monthly billable hours per client up to date; return their current
+    content, also written to ``current_dir`` as a standalone report when given.
+
+    Each line id counts once across micro-batches (de-duplication state
+    without a watermark, so no line is dropped for lateness). The new lines of
+    a micro-batch go through the batch report, which combines the lines of an order
+    before it joins orders, and its sums are added to the table.
+    """
+    once = read_stream(spark, "timesheet_line", source, max_files_per_trigger).dropDuplicates(["timesheet_line_id"])
+    with cached_static(t, {"timesheet": ["timesheet_id", "employee_id"],
                            "job_order": ["order_id", "client_company_id", "hourly_rate_huf"],
                            "client_company": ["client_company_id", "name"]}) as static:
-        run_keyed_versions(billable_hours_stream(stream, static), table, checkpoint,
-                           keys=BILLABLE_KEYS, columns=BILLABLE_VALUES, compact_every=compact_every)
-    current = current_versions(spark, table, BILLABLE_KEYS, BILLABLE_VALUES)
+        run_increments(once, table, checkpoint, lambda lines: billable_hours_monthly(static.replace(timesheet_line=lines)),
+                       BILLABLE_KEYS, BILLABLE_VALUES, compact_every=compact_every)
+    current = current_sums(spark, table, BILLABLE_KEYS, BILLABLE_VALUES)
     return write_current(spark, current, current_dir) if current_dir else current
 
 # ---------------------------------------------------------------- line validation
 
 
 def line_validation_stream(lines: DataFrame, t: Tables) -> DataFrame:
-    """Every distinct line with the sorted list of reasons it fails (empty when good)."""
+    """Every distinct line with the sorted list of reasons it fails (empty when good).
+
+    One order may hold a large share of all lines, so its lines are spread over
+    several tasks when orders are looked up.
+    """
     once = lines.dropDuplicates(["timesheet_line_id"])
     v = flag_existing(once, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
     v = flag_existing(v, t.staff_assignment, "assignment_id", "assignment_id", "_asg")
-    v = flag_existing(v, t.job_order, "order_id", "order_id", "_ord")
+    orders = t.job_order.select("order_id").distinct().withColumn("_ord", F.lit(True))
+    v = join_hot(v, orders, "order_id", "timesheet_line_id")
     checks = [
         ("hours", ~F.coalesce((F.col("hours") > 0) & (F.col("hours") <= 24), F.lit(False))),
         ("pay_type", ~F.coalesce(F.col("pay_type_id").isin(*PAY_TYPE), F.lit(False))),
         ("timesheet", ~F.col("_ts")),
         ("assignment", F.col("assignment_id").isNotNull() & ~F.col("_asg")),
-        ("order", F.col("order_id").isNotNull() & ~F.col("_ord")),
+        ("order", F.col("order_id").isNotNull() & F.col("_ord").isNull()),
     ]
     reasons = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(r)) for r, c in checks])))
     v = v.withColumn("reasons", reasons)
@@ -241,8 +230,8 @@ def admission_stream(requests: DataFrame, existing_live: DataFrame, orders: Data
     """
     o = orders.select("order_id", F.col("start_date").alias("_os"), F.col("end_date").alias("_oe"),
                       F.lit(True).alias("_order"))
-    r = requests.select("assignment_id", "order_id", "employee_id", "start_date", "end_date") \
-        .join(o, "order_id", "left")
+    r = join_hot(requests.select("assignment_id", "order_id", "employee_id", "start_date", "end_date"),
+                 o, "order_id", "assignment_id")
     r = flag_existing(r, employees, "employee_id", "employee_id", "_emp")
     r = r.withColumn("reason", first_failing([
         ("50001", F.col("_order").isNull()),
@@ -289,6 +278,6 @@ def run_admission(spark: SparkSession, t: Tables, source: str, sink: str, checkp
                                                                   "reason")
 
 
-__all__ = ["admission_stream", "billable_hours_stream", "line_validation_stream",
+__all__ = ["admission_stream", "line_validation_stream",
            "order_audit_stream", "order_state_stream", "run_admission",
            "run_billable_hours", "run_line_validation", "run_order_audit", "run_order_state"]

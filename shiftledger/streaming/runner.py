@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -74,6 +74,49 @@ def run_keyed_versions(df: DataFrame, table: str, checkpoint: str, available_now
     return q
 
 
+def run_increments(df: DataFrame, table: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame],
+                   keys: Sequence[str], sums: Sequence[str], available_now: bool = True, compact_every: int | None = None):
+    """Run a stream whose batches are summarised by themselves and add up.
+
+    ``summarise`` turns the new rows of a micro-batch into ``keys`` and ``sums``, as a
+    batch job would, so hot keys are combined before anything is joined, and the
+    totals need no streaming state. What a batch adds is appended to
+    ``<table>/added`` under its batch id; every ``compact_every`` batches the totals are
+    appended to ``<table>/compacted``. :func:`current_sums` reads the totals.
+    """
+    spark = df.sparkSession
+    empty = summarise(spark.createDataFrame([], df.schema)).select(*keys, *sums)
+    spark.createDataFrame([], empty.schema).write.mode("append").parquet(os.path.join(table, "added", "_batch_id=-1"))
+
+    def append(rows: DataFrame, batch_id: int, name: str) -> None:
+        rows.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append") \
+            .partitionBy("_batch_id").parquet(os.path.join(table, name))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append(summarise(batch).select(*keys, *sums), batch_id, "added")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            append(current_sums(spark, table, keys, sums), batch_id, "compacted")
+
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add)
+    q = (writer.trigger(availableNow=True) if available_now else writer).start()
+    if available_now:
+        q.awaitTermination()
+    return q
+
+
+def current_sums(spark: SparkSession, table: str, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """Totals per key of a table written by :func:`run_increments`. A batch that
+    ran again after a stop has appended the same rows twice; they count once."""
+    added = spark.read.parquet(os.path.join(table, "added")).select(*keys, *sums, "_batch_id")
+    types = {c: added.schema[c].dataType for c in sums}
+    compacted = _read_or_none(spark, os.path.join(table, "compacted"))
+    if compacted is not None:
+        base = compacted.agg(F.max("_batch_id")).first()[0]
+        added = added.filter(F.col("_batch_id") > base) \
+            .unionByName(compacted.filter(F.col("_batch_id") == base).select(*added.columns))
+    return added.dropDuplicates([*keys, "_batch_id"]).groupBy(*keys).agg(*[F.sum(c).cast(types[c]).alias(c) for c in sums])
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -10,7 +10,7 @@ from shiftledger.functions.columns import (document_number, mask_email, mask_pho
 from shiftledger.operators import audit as A
 from shiftledger.operators import billing as B
 from shiftledger.operators import reports as R
-from shiftledger.operators.common import assign_ids, interval_pairs
+from shiftledger.operators.common import assign_ids, interval_pairs, join_hot
 from shiftledger.operators.quality import check_rules
 from shiftledger.schema import TABLES
 from shiftledger.sources.tables import Tables
@@ -130,6 +130,19 @@ def test_ids_of_many_partitions_keep_the_plan_small(spark):
     assert assign_ids(spark.range(0).selectExpr("id as k"), ["k"], 5).schema["new_id"].dataType.simpleString() == "bigint"
 
 
+def test_hot_join_spreads_one_key(spark):
+    rows = spark.range(2000).selectExpr("id", "if(id % 10 = 0, id, 42) as k", "'x' as v")
+    known = spark.createDataFrame([(42, "hot"), (10, "ten")], "k long, name string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_hot(rows, known, "k", "id").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted((r["id"], r["k"], r["name"]) for r in joined) == \
+        sorted((i, k, {42: "hot", 10: "ten"}.get(k)) for i in range(2000) for k in [42 if i % 10 else i])
+
+
 def test_hours_bounds(spark):
     ts = dt.datetime(2025, 1, 1)
     d = dt.date(2025, 1, 1)

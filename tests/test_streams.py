@@ -8,6 +8,7 @@ from shiftledger.operators import audit as A
 from shiftledger.operators import reports as R
 from shiftledger.sources.tables import load_tables
 from shiftledger.streaming import jobs as S
+from shiftledger.streaming.runner import current_sums
 
 from .oracle import rows_of_spark
 
@@ -83,3 +84,17 @@ def test_feeds_without_rows_give_empty_tables(spark, small_dir, scratch):
     state = S.run_order_state(spark, os.path.join(scratch, "change_log"), os.path.join(scratch, "state"), os.path.join(scratch, "cp1"))
     hours = S.run_billable_hours(spark, t, os.path.join(scratch, "timesheet_line"), os.path.join(scratch, "hours"), os.path.join(scratch, "cp2"))
     assert state.count() == hours.count() == 0
+
+
+def test_a_batch_that_ran_twice_counts_once(spark, small_dir, scratch):
+    """The first batch's result is appended again, as after a stop before its commit."""
+    t = load_tables(spark, small_dir)
+    folder = os.path.join(scratch, "src")
+    split_into_files(spark, t.timesheet_line, folder)
+    table = os.path.join(scratch, "report")
+    S.run_billable_hours(spark, t, os.path.join(folder, "part*"), table, os.path.join(scratch, "cp"), 1)
+    first = spark.read.parquet(os.path.join(table, "added", "_batch_id=0"))
+    spark.createDataFrame(first.collect(), first.schema).write.mode("append").parquet(os.path.join(table, "added", "_batch_id=0"))
+    again = current_sums(spark, table, S.BILLABLE_KEYS, S.BILLABLE_VALUES)
+    want = R.billable_hours_monthly(t)
+    assert sorted(rows_of_spark(again.select(*want.columns)), key=str) == sorted(rows_of_spark(want), key=str)
