@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import code_of
@@ -221,22 +221,52 @@ def _side(df: DataFrame, suffix: str, cols: list[str]) -> DataFrame:
     return df.select("employee_id", *[F.col(c).alias(f"{c}{suffix}") for c in cols])
 
 
+def employees_with_overlaps(live: DataFrame) -> DataFrame:
+    """Distinct ``employee_id`` of those with two assignments in ``live`` whose
+    closed date ranges overlap, without building the pairs.
+
+    In order of start, a range overlaps an earlier one if it starts no later than
+    the latest end so far. That needs one sorted pass per employee. Only ranges that end
+    before they start, and ids that occur twice, are compared in a join.
+    """
+    rows = live.select("employee_id", "assignment_id", "start_date", "end_date").distinct()
+    mine = Window.partitionBy("employee_id")
+    seen = rows.withColumn("_odd", (F.col("end_date") < F.col("start_date"))
+                           | (F.count(F.lit(1)).over(Window.partitionBy("employee_id", "assignment_id")) > 1)) \
+        .withColumn("_latest", F.max("end_date").over(mine.orderBy("start_date", "assignment_id", "end_date")
+                                                      .rowsBetween(Window.unboundedPreceding, -1)))
+    usual = seen.filter(~F.col("_odd") & (F.col("start_date") <= F.col("_latest"))).select("employee_id")
+    cols = ["assignment_id", "start_date", "end_date"]
+    odd = interval_pairs(_side(seen.filter("_odd"), "_1", cols), _side(rows, "_2", cols), ["employee_id"],
+                         "start_date_1", "end_date_1", "start_date_2", "end_date_2") \
+        .filter("assignment_id_1 <> assignment_id_2").select("employee_id")
+    return usual.union(odd).distinct()
+
+
 def overlapping_assignments(t: Tables, n: int | None = 50) -> DataFrame:
     """Pairs of one employee's live assignments whose closed date ranges overlap.
 
-    The pairs come from a bucketed interval join on the employee, so an
-    employee with a long history is compared only within shared date
-    buckets, never all pairs of the employee.
+    For the first ``n`` pairs, the employees with any overlap are found first;
+    each has at least one pair, so pairs are built for the first ``n`` employees only. They
+    come from a bucketed interval join, so an employee with a long history is
+    compared only within shared date buckets, never all pairs of the employee.
     """
+    from .reports import employee_names
     cols = ["assignment_id", "order_id", "assignment_status_id", "start_date", "end_date"]
     live = live_assignments(t.staff_assignment).select("employee_id", *cols)
+    names = employee_names(t)
+    if n is not None:
+        known = live.join(t.job_order.select("order_id"), "order_id", "left_semi")
+        numbers = names.join(employees_with_overlaps(known), "employee_id", "left_semi") \
+            .select("employee_number").orderBy("employee_number").limit(n).distinct()
+        names = names.join(F.broadcast(numbers), "employee_number", "left_semi")
+        live = live.join(names.select("employee_id"), "employee_id", "left_semi")
     pairs = interval_pairs(_side(live, "_1", cols), _side(live, "_2", cols), ["employee_id"],
                            "start_date_1", "end_date_1", "start_date_2", "end_date_2")
     pairs = pairs.filter(F.col("assignment_id_1") < F.col("assignment_id_2"))
-    from .reports import employee_names
     o1 = t.job_order.select(F.col("order_id").alias("order_id_1"), F.col("order_number").alias("order_1"))
     o2 = t.job_order.select(F.col("order_id").alias("order_id_2"), F.col("order_number").alias("order_2"))
-    out = pairs.join(employee_names(t), "employee_id").join(o1, "order_id_1").join(o2, "order_id_2")
+    out = pairs.join(names, "employee_id").join(o1, "order_id_1").join(o2, "order_id_2")
     out = out.select(
         "employee_number", F.concat_ws(" ", "family_name", "given_name").alias("employee_name"),
         "assignment_id_1", F.col("start_date_1").alias("start_1"), F.col("end_date_1").alias("end_1"),

@@ -10,15 +10,17 @@ from pyspark.sql import types as T
 
 from ..functions.columns import year_month
 from ..operators.common import assign_ids as assign_consecutive_ids
-from ..operators.common import distinct_lines, max_or
+from ..operators.common import distinct_lines, lines_with_timesheet, max_or
 from ..operators.workflows import number_documents as add_document_numbers
 from ..schema import TABLES
 from ..sources import extracts
+from ..sources.buckets import with_buckets, write_buckets
 from ..sources.output import new_output_dir
 from ..sources.snapshots import write_snapshot as write_table
 from ..sources.tables import load_tables
 
 NOW = dt.datetime(2026, 1, 15)
+BUCKETS = 16
 
 
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,21 @@ def number_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         add_document_numbers(invoices, "INV", "id", NOW))
 
 
+def bucketed_timesheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store timesheets and lines in buckets of one timesheet key; return every
+    distinct line with its employee, joined bucket by bucket without a shuffle."""
+    raw = load_tables(spark, data_dir)
+    out = new_output_dir(spark, "buckets")
+    write_buckets(raw, out, BUCKETS)
+    t = with_buckets(raw, out)
+    return lines_with_timesheet(t.timesheet_line, t.timesheet, ["work_date", "hours"])
+
+
+BUCKETED_TIMESHEET_LINES_SQL = """
+SELECT DISTINCT timesheet_id, timesheet_line_id, work_date, hours, employee_id
+FROM timesheet_line JOIN timesheet USING (timesheet_id)
+"""
+
 WRITE_SNAPSHOT_SQL = """
 SELECT *, strftime(work_date, '%Y-%m') AS work_month FROM timesheet_line
 """
