@@ -3,11 +3,11 @@
 from .columns import (
     code_of,
     document_number,
+    image_struct,
     mask_email,
     mask_phone,
     md5_index,
     order_image_json,
-    order_image_struct,
     overlaps,
     pay_multiplier,
     sha256_utf16le,

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ..schema import ORDER_AUDIT_FIELDS, PAY_TYPE
+from ..schema import PAY_TYPE, audited_fields
 
 
 def col(c: str | Column) -> Column:
@@ -108,30 +108,26 @@ def md5_index(seed: int, key, suffix: str = "") -> Column:
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("long")
 
 
-def order_image_struct(prefix: str = "") -> Column:
-    """Struct of the eleven audited order fields, named by their JSON keys."""
-    return F.struct(*[F.col(f"{prefix}{c}").cast(t).alias(k) for k, c, t in ORDER_AUDIT_FIELDS])
+def image_struct(table: str = "job_order") -> Column:
+    """Struct of a row's audited fields, named by their JSON keys."""
+    return F.struct(*[F.col(c).cast(t).alias(k) for k, c, t in audited_fields(table)])
 
 
 def order_image_json(image: Column) -> Column:
-    """Compact JSON of an order image: NULL fields left out, dates ``yyyy-MM-dd``,
-    the rate with two decimals, text as UTF-8 without escaping non-ASCII letters."""
+    """Compact JSON of a row's image: NULL fields left out, dates ``yyyy-MM-dd``,
+    amounts with their decimals, text as UTF-8 without escaping non-ASCII letters."""
     return F.when(image.isNotNull(), F.to_json(image, {"dateFormat": "yyyy-MM-dd"}))
 
 
-def order_image_schema() -> str:
-    """DDL of the parsed order image (JSON key names)."""
-    return ", ".join(f"{k} {t.simpleString()}" for k, _, t in ORDER_AUDIT_FIELDS)
+def parse_order_image(json_col, table: str = "job_order") -> Column:
+    """Parse a logged image into a struct keyed by the JSON field names."""
+    schema = ", ".join(f"{k} {t.simpleString()}" for k, _, t in audited_fields(table))
+    return F.from_json(col(json_col), schema, {"dateFormat": "yyyy-MM-dd"})
 
 
-def parse_order_image(json_col) -> Column:
-    """Parse a logged order image into a struct keyed by the JSON field names."""
-    return F.from_json(col(json_col), order_image_schema(), {"dateFormat": "yyyy-MM-dd"})
-
-
-def key_order_id(key_value="key_value") -> Column:
-    """Order id of a change log key ``OrderId=<id>``; NULL for a malformed key."""
-    return F.regexp_extract(col(key_value), r"OrderId=(-?\d+)", 1).try_cast("long")
+def key_order_id(key_value="key_value", name: str = "OrderId") -> Column:
+    """Id of a change log key ``<name>=<id>``; NULL for another or malformed key."""
+    return F.regexp_extract(col(key_value), rf"{name}=(-?\d+)", 1).try_cast("long")
 
 
 _JSON_NUMBER = r'[{,]"([^"]+)":(-?[0-9][0-9.eE+\-]*)'

@@ -4,41 +4,41 @@ stamps, replaying and merging the log, and field-level change reports."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import (json_raw_map, key_order_id, ntz, order_image_json,
-                                 order_image_struct, parse_order_image, raw_value_of,
-                                 year_month)
-from ..schema import ORDER_AUDIT_FIELDS, TABLES
+from ..functions.columns import (image_struct, json_raw_map, key_order_id, ntz, order_image_json,
+                                 parse_order_image, raw_value_of, year_month)
+from ..schema import AUDITED_TABLES, ORDER_AUDIT_FIELDS, TABLES, audited_fields
 from .common import assign_ids
 
-AUDITED = [c for _, c, _ in ORDER_AUDIT_FIELDS]
-ACTION_RANK = {"INSERT": 1, "DELETE": 2, "UPDATE": 3}
-
 
 def audit_changes(before: DataFrame, after: DataFrame, now: dt.datetime, actor: str,
-                  start_after: int, key: str = "order_id", schema: str = "ops",
-                  table: str = "Order", changed_only: bool = False) -> DataFrame:
-    """One change log row per key of two order snapshots.
+                  start_after: int, changed_only: bool = False, of: str = "job_order") -> DataFrame:
+    """One change log row per key of two snapshots of the table ``of``.
 
     INSERT when the key is only in ``after`` (no old image), DELETE when only
     in ``before`` (no new image), UPDATE when in both; with ``changed_only``
     an UPDATE is written only when an audited field differs (NULLs compare
-    equal). Both snapshots are joined once, with a full outer join on the key.
+    equal). Images and keys follow from the table's declared schema. Both
+    snapshots are joined once, with a full outer join on the key.
     Log ids continue after ``start_after``: inserts first, then deletes, then
     updates, each by key.
     """
-    b = before.select(F.col(key).alias("_k"), order_image_struct().alias("_old"))
-    a = after.select(F.col(key).alias("_k"), order_image_struct().alias("_new"))
+    fields = audited_fields(of)
+    key_name, key, _ = fields[0]
+    schema, table = AUDITED_TABLES[of]
+    b = before.select(F.col(key).alias("_k"), image_struct(of).alias("_old"))
+    a = after.select(F.col(key).alias("_k"), image_struct(of).alias("_new"))
     j = b.join(a, "_k", "full_outer")
     action = (F.when(F.col("_old").isNull(), F.lit("INSERT"))
               .when(F.col("_new").isNull(), F.lit("DELETE")).otherwise(F.lit("UPDATE")))
     j = j.withColumn("action_type", action)
     if changed_only:
         same = F.lit(True)
-        for k, _, _ in ORDER_AUDIT_FIELDS:
+        for k, _, _ in fields:
             same = same & F.col(f"_old.{k}").eqNullSafe(F.col(f"_new.{k}"))
         j = j.filter((F.col("action_type") != "UPDATE") | ~same)
     rank = F.when(F.col("action_type") == "INSERT", 1).when(F.col("action_type") == "DELETE", 2) \
@@ -49,11 +49,23 @@ def audit_changes(before: DataFrame, after: DataFrame, now: dt.datetime, actor:
         "change_log_id", ntz(now).alias("change_at"),
         F.lit(actor).alias("change_by"), F.lit(schema).alias("schema_name"),
         F.lit(table).alias("table_name"), "action_type",
-        F.concat(F.lit("OrderId="), F.col("_k").cast("string")).alias("key_value"),
+        F.concat(F.lit(f"{key_name}="), F.col("_k").cast("string")).alias("key_value"),
         order_image_json(F.col("_old")).alias("old_data"),
         order_image_json(F.col("_new")).alias("new_data"))
 
 
+def audit_tables(snapshots: Mapping[str, tuple[DataFrame, DataFrame]], now: dt.datetime, actor: str,
+                 start_after: int) -> DataFrame:
+    """Change log rows of several tables, numbered on from table to table in the
+    given order. ``snapshots`` maps a table's name to its rows before and after."""
+    logged = None
+    for name, (before, after) in snapshots.items():
+        rows = audit_changes(before, after, now, actor, start_after, changed_only=True, of=name)
+        start_after += rows.count()
+        logged = rows if logged is None else logged.unionByName(rows)
+    return logged
+
+
 def touch_modified_at(df: DataFrame, updated_keys: DataFrame, now: dt.datetime,
                       key: str = "order_id") -> DataFrame:
     """Set ``modified_at`` to ``now`` on every row whose key was updated,
@@ -64,21 +76,21 @@ def touch_modified_at(df: DataFrame, updated_keys: DataFrame, now: dt.datetime,
     return out.withColumn("modified_at", stamped).drop("_touched").select(*df.columns)
 
 
-def _latest_entry_per_order(log: DataFrame) -> DataFrame:
-    """Per order id the entry with the highest change log id.
+def _latest_entry_per_order(log: DataFrame, key_name: str = "OrderId", key: str = "order_id") -> DataFrame:
+    """Per id the entry with the highest change log id.
 
     The highest ids are found on two numbers per entry; only the winners'
     images are then fetched with a join. Repeated deliveries count once.
     """
-    entries = log.withColumn("order_id", key_order_id("key_value"))
-    latest = entries.groupBy("order_id").agg(F.max("change_log_id").alias("change_log_id")).select("change_log_id")
+    entries = log.withColumn(key, key_order_id("key_value", key_name))
+    latest = entries.groupBy(key).agg(F.max("change_log_id").alias("change_log_id")).select("change_log_id")
     return entries.join(latest, "change_log_id", "left_semi").dropDuplicates(["change_log_id"]) \
-        .select("order_id", "change_log_id", "action_type", "change_at", "new_data")
+        .select(key, "change_log_id", "action_type", "change_at", "new_data")
 
 
-def _typed_image(json_col: str) -> list:
-    img = parse_order_image(json_col)
-    return [img[k].cast(t).alias(c) for k, c, t in ORDER_AUDIT_FIELDS]
+def _typed_image(json_col: str, table: str = "job_order") -> list:
+    img = parse_order_image(json_col, table)
+    return [img[k].cast(t).alias(c) for k, c, t in audited_fields(table)]
 
 
 def replay_order_history(change_log: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
@@ -88,14 +100,59 @@ def replay_order_history(change_log: DataFrame, as_of: dt.datetime | None = None
     otherwise its new image gives the other ten typed fields. The order is the
     one in the entry's key, whatever id the image holds.
     """
-    log = change_log
+    return _replayed(change_log, "job_order", as_of)
+
+
+def _replayed(log: DataFrame, table: str, as_of: dt.datetime | None) -> DataFrame:
+    key_name, key, _ = audited_fields(table)[0]
     if as_of is not None:
         log = log.filter(F.col("change_at") <= ntz(as_of))
-    latest = _latest_entry_per_order(log).filter(F.col("action_type") != "DELETE")
-    return latest.select("order_id", *_typed_image("new_data")[1:],
+    latest = _latest_entry_per_order(log, key_name, key).filter(F.col("action_type") != "DELETE")
+    return latest.select(key, *_typed_image("new_data", table)[1:],
                          F.col("change_log_id").alias("last_change_log_id"))
 
 
+def replay_table(change_log: DataFrame, table: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Like :func:`replay_order_history` for any audited table, in a log that may
+    hold entries of others: they are told apart by the name of the key."""
+    key_name = audited_fields(table)[0][0]
+    return _replayed(change_log.filter(F.col("key_value").startswith(f"{key_name}=")), table, as_of)
+
+
+def build_order_versions(change_log: DataFrame) -> DataFrame:
+    """The order history as one row per version: ``order_id``, ``valid_from``
+    (inclusive), ``valid_to`` (exclusive, null without end), the ten other
+    fields and the ``change_log_id`` that began it.
+
+    An entry holds from its time until any entry with a higher log id takes over, so
+    late entries with lower ids never do. Neighbouring versions with equal fields are one. The
+    past state at any time is then a filter (:func:`orders_as_of`), without the log.
+    """
+    fields = [c for _, c, _ in ORDER_AUDIT_FIELDS[1:]]
+    entries = change_log.select("change_log_id", "change_at", "action_type", key_order_id("key_value").alias("order_id"), "new_data") \
+        .repartition("order_id").dropDuplicates(["order_id", "change_log_id"])  # the one shuffle
+    typed = entries.select("order_id", "change_log_id", "action_type", F.col("change_at").alias("valid_from"),
+                           F.struct(*_typed_image("new_data")[1:]).alias("state"))
+    order = Window.partitionBy("order_id")
+    later = order.orderBy(F.desc("change_log_id")).rowsBetween(Window.unboundedPreceding, -1)
+    held = typed.withColumn("valid_to", F.min("valid_from").over(later)) \
+        .filter((F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))) & (F.col("action_type") != "DELETE"))
+    in_time = order.orderBy("valid_from")
+    goes_on = (F.lag("valid_to").over(in_time) == F.col("valid_from")) & F.lag("state").over(in_time).eqNullSafe(F.col("state"))
+    versions = held.withColumn("_begins", (~F.coalesce(goes_on, F.lit(False))).cast("int")) \
+        .withColumn("_version", F.sum("_begins").over(in_time)) \
+        .groupBy("order_id", "_version").agg(
+            F.min("valid_from").alias("valid_from"), F.max_by("valid_to", "valid_from").alias("valid_to"),
+            F.min_by(F.struct("state", "change_log_id"), "valid_from").alias("first"))
+    return versions.select("order_id", "valid_from", "valid_to", *[F.col(f"first.state.{c}").alias(c) for c in fields],
+                           F.col("first.change_log_id").alias("change_log_id"))
+
+
+def orders_as_of(versions: DataFrame, at: dt.datetime) -> DataFrame:
+    """The orders as they were at a time, from their versions."""
+    return versions.filter((F.col("valid_from") <= ntz(at)) & (F.col("valid_to").isNull() | (F.col("valid_to") > ntz(at))))
+
+
 def order_field_changes(change_log: DataFrame) -> DataFrame:
     """Every logged order update broken into the fields it changed, as text."""
     upd = change_log.filter(F.col("action_type") == "UPDATE").select(

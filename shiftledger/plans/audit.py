@@ -25,6 +25,14 @@ def replay_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.replay_order_history(load_tables(spark, data_dir).change_log, CUT_OFF)
 
 
+def build_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the order history, one row per version, as a new table and return it."""
+    versions = A.build_order_versions(load_tables(spark, data_dir).change_log)
+    out = new_output_dir(spark, "order-versions")
+    write_snapshot(versions, out, sort_by=["order_id", "valid_from"])
+    return spark.read.schema(versions.schema).parquet(out)
+
+
 def order_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.order_field_changes(load_tables(spark, data_dir).change_log)
 
@@ -129,6 +137,43 @@ FROM latest WHERE action_type <> 'DELETE'
 """
 
 
+BUILD_ORDER_VERSIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT change_log_id, change_at, action_type, new_data,
+         TRY_CAST(regexp_extract(key_value, 'OrderId=(-?[0-9]+)', 1) AS BIGINT) AS order_id
+  FROM change_log
+), held AS (
+  SELECT *, change_at AS valid_from,
+         min(change_at) OVER (PARTITION BY order_id ORDER BY change_log_id
+                              ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to,
+         {'order_number': new_data->>'$.OrderNumber',
+          'client_company_id': CAST(new_data->>'$.ClientCompanyId' AS BIGINT),
+          'client_site_id': CAST(new_data->>'$.ClientSiteId' AS BIGINT),
+          'job_role_id': CAST(new_data->>'$.JobRoleId' AS BIGINT),
+          'order_status_id': CAST(new_data->>'$.OrderStatusId' AS SMALLINT),
+          'headcount_requested': CAST(new_data->>'$.HeadcountRequested' AS INTEGER),
+          'start_date': CAST(new_data->>'$.StartDate' AS DATE),
+          'end_date': CAST(new_data->>'$.EndDate' AS DATE),
+          'hourly_rate_huf': CAST(new_data->>'$.HourlyRateHuf' AS DECIMAL(12,2)),
+          'notes': new_data->>'$.Notes'} AS state
+  FROM e
+  QUALIFY valid_to IS NULL OR valid_from < valid_to
+), marked AS (
+  SELECT *, CASE WHEN lag(valid_to) OVER w = valid_from AND lag(state) OVER w IS NOT DISTINCT FROM state
+                 THEN 0 ELSE 1 END AS begins
+  FROM held WHERE action_type <> 'DELETE'
+  WINDOW w AS (PARTITION BY order_id ORDER BY valid_from)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY order_id ORDER BY valid_from) AS version FROM marked
+), ended AS (
+  SELECT *, last_value(valid_to) OVER (PARTITION BY order_id, version ORDER BY valid_from
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS ends
+  FROM numbered
+)
+SELECT order_id, valid_from, ends AS valid_to, unnest(state), change_log_id FROM ended WHERE begins = 1
+"""
+
+
 def _field_changes_sql() -> str:
     from ..schema import ORDER_AUDIT_FIELDS
     parts = []

@@ -188,17 +188,19 @@ DEFAULTS: dict[str, dict[str, str]] = {
     "change_log": {"change_at": "now", "change_by": "actor"},
 }
 
-# Audited order fields, in JSON key order: JSON key -> (column, Spark type).
-ORDER_AUDIT_FIELDS: tuple[tuple[str, str, T.DataType], ...] = (
-    ("OrderId", "order_id", L),
-    ("OrderNumber", "order_number", STR),
-    ("ClientCompanyId", "client_company_id", L),
-    ("ClientSiteId", "client_site_id", L),
-    ("JobRoleId", "job_role_id", L),
-    ("OrderStatusId", "order_status_id", S),
-    ("HeadcountRequested", "headcount_requested", I),
-    ("StartDate", "start_date", D),
-    ("EndDate", "end_date", D),
-    ("HourlyRateHuf", "hourly_rate_huf", _dec(12, 2)),
-    ("Notes", "notes", STR),
-)
+# How the change log names the audited tables: table -> (schema name, table name).
+AUDITED_TABLES: dict[str, tuple[str, str]] = {
+    "job_order": ("ops", "Order"),
+    "staff_assignment": ("ops", "Assignment"),
+    "person": ("core", "Person"),
+}
+
+
+def audited_fields(table: str) -> tuple[tuple[str, str, T.DataType], ...]:
+    """What a row's logged image holds, in table order: JSON key, column, type.
+    The columns that only record when a row was written are left out."""
+    return tuple(("".join(part.capitalize() for part in f.name.split("_")), f.name, f.dataType)
+                 for f in TABLES[table] if f.name not in ("created_at", "modified_at"))
+
+
+ORDER_AUDIT_FIELDS = audited_fields("job_order")

@@ -29,6 +29,7 @@ CASES = [
     ("order_status_transitions", audit.order_status_transitions,
      audit.ORDER_STATUS_TRANSITIONS_SQL, False),
     ("replay_order_history", audit.replay_order_history, audit.REPLAY_ORDER_HISTORY_SQL, False),
+    ("build_order_versions", audit.build_order_versions, audit.BUILD_ORDER_VERSIONS_SQL, False),
     ("mask_persons", privacy.mask_persons, privacy.MASK_PERSONS_SQL, False),
     ("sample_per_group", privacy.sample_per_group, privacy.SAMPLE_PER_GROUP_SQL, False),
     ("retention_due_persons", privacy.retention_due_persons, privacy.RETENTION_DUE_PERSONS_SQL,
