@@ -61,13 +61,19 @@ def price_invoice_lines(t: Tables, runs: DataFrame) -> DataFrame:
     matched = interval_pairs(r, days, ["client_company_id"], "_p0", "_p1", "_d0", "_d1")
     per = matched.groupBy("client_company_id", "_p0", "_p1", "order_id").agg(
         F.sum("weighted_hours").alias("_q")).filter(F.col("_q") > 0)
+    return priced_lines(t, per.withColumnsRenamed({"_p0": "period_start", "_p1": "period_end"}))
+
+
+def priced_lines(t: Tables, hours: DataFrame) -> DataFrame:
+    """Price rows of ``client_company_id``, ``period_start``, ``period_end``,
+    ``order_id`` and the weighted hours ``_q``."""
     # Order number and rate are looked up once per priced line, after the
     # aggregation, instead of travelling with every order-day.
-    per = per.join(t.job_order.select("order_id", "order_number",
-                                      F.col("hourly_rate_huf").alias("unit_price_huf")), "order_id")
+    per = hours.join(t.job_order.select("order_id", "order_number",
+                                        F.col("hourly_rate_huf").alias("unit_price_huf")), "order_id")
     qty = F.round(F.col("_q"), 2).cast("decimal(12,2)")
     return per.select(
-        "client_company_id", F.col("_p0").alias("period_start"), F.col("_p1").alias("period_end"),
+        "client_company_id", "period_start", "period_end",
         "order_id", F.concat(F.lit(DESCRIPTION_PREFIX), F.col("order_number")).alias("description"),
         qty.alias("quantity"), F.col("unit_price_huf").cast("decimal(12,2)").alias("unit_price_huf"),
         F.round(qty * F.col("unit_price_huf"), 2).cast("decimal(24,2)").alias("line_net_huf"))
@@ -85,13 +91,19 @@ def generate_invoices(t: Tables, runs: DataFrame, now: dt.datetime,
     ``line_count`` on the headers.
     """
     priced = price_invoice_lines(t, runs.select("client_company_id", "period_start", "period_end"))
-    heads = assign_ids(runs, ["client_company_id", "period_start", "period_end"],
-                       max_or(t.invoice, "invoice_id"), "invoice_id")
+    return invoices_of(priced, runs, now, due_days, max_or(t.invoice, "invoice_id"),
+                       max_or(t.invoice_line, "invoice_line_id"))
+
+
+def invoices_of(priced: DataFrame, runs: DataFrame, now: dt.datetime, due_days: int,
+                last_invoice: int, last_line: int) -> tuple[DataFrame, DataFrame]:
+    """Number priced lines and make one header per run; ids continue after the last ones given."""
+    heads = assign_ids(runs, ["client_company_id", "period_start", "period_end"], last_invoice, "invoice_id")
     heads = heads.withColumn("invoice_number", document_number("INV", F.col("invoice_id"), now))
     keyed = priced.join(heads.select("client_company_id", "period_start", "period_end", "invoice_id"),
                         ["client_company_id", "period_start", "period_end"])
     lines = assign_ids(keyed, ["client_company_id", "period_start", "period_end", "order_id"],
-                       max_or(t.invoice_line, "invoice_line_id"), "invoice_line_id")
+                       last_line, "invoice_line_id")
     totals = lines.groupBy("invoice_id").agg(F.sum("line_net_huf").alias("_total"),
                                              F.count(F.lit(1)).alias("line_count"))
     headers = heads.join(totals, "invoice_id", "left").select(
