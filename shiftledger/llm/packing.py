@@ -23,6 +23,7 @@ from .tokens import WordIds, read_tokenizer
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
+FILLERS = 0.1  # share of all tokens in short pieces that only fill gaps
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -102,12 +103,14 @@ def best_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nda
     """How many items of each size fill one sequence at the highest total price."""
     value, taken = np.zeros(capacity + 1), []
     for size, price in zip(sizes, prices):
-        best, count = value.copy(), np.zeros(capacity + 1, np.int16)
-        for n in range(1, capacity // size + 1):
-            offer = value[:capacity + 1 - n * size] + n * price
-            better = offer > best[n * size:]
-            best[n * size:][better], count[n * size:][better] = offer[better], n
-        value = best
+        count, n = np.zeros(capacity + 1, np.int16), 1
+        while n * size <= capacity:  # 1, then 2, then 4 more items reach any number of them
+            room = n * size
+            offer = value[:-room] + n * price
+            better = offer > value[room:]
+            count[room:] = np.where(better, count[:-room] + n, count[room:])
+            value[room:] = np.where(better, offer, value[room:])
+            n *= 2
         taken.append(count)
     room, filling = capacity, np.zeros(len(sizes), np.int64)
     for k in range(len(sizes) - 1, -1, -1):
@@ -150,10 +153,12 @@ def plan_sequences(counts: np.ndarray, capacity: int, classes: int = 40) -> np.n
         left[length] -= bins * each
         free.setdefault(room - each * length, []).append((first_bin, bins))
 
-    # Lengths over 1/16 of a sequence, in classes of about equal token mass; a
-    # class counts as its longest member.
+    # The shortest lengths are left to fill gaps, as long as they hold few of all
+    # tokens. The others form classes of about equal token mass; a class counts as
+    # its longest member.
     lengths = np.flatnonzero(counts)
-    large = lengths[lengths > capacity // 16]
+    shorter = np.cumsum(lengths * counts[lengths])
+    large = lengths[(shorter > FILLERS * shorter[-1]) | (lengths > capacity // 16)] if len(lengths) else lengths
     if len(large):
         mass = np.cumsum(large * counts[large])
         label = np.minimum((mass - 1) * classes // mass[-1], classes - 1)

@@ -31,8 +31,11 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
-    placed = packing.pack_documents(_table(spark, sf_dir, "documents"))
-    return placed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    pieces = packing.token_pieces(_table(spark, sf_dir, "documents"), read_tokenizer())
+    # Only checksums of the ids are asked for, so the ids themselves go no further.
+    narrow = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "piece-checksums")
+    placed = packing.place_in_sequences(narrow)
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -58,6 +58,14 @@ def test_plans_place_every_piece_and_waste_little(seed):
     assert used <= 1.1 * lengths.sum() / 64 + 2
 
 
+def test_short_pieces_are_mixed_as_well_as_they_allow():
+    """Sums of 250 and 200 reach 4050 of 4096 only if both are mixed; each by itself reaches 4000."""
+    counts = np.zeros(4097, np.int64)
+    counts[[200, 250]] = 200_000
+    plan = plan_sequences(counts, 4096)
+    assert (plan[:, 2] + plan[:, 3]).max() <= 1.008 * 200_000 * 450 / 4050 < 200_000 * 450 / 4000
+
+
 def test_packed_table_keeps_every_token(spark, tokenizer, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     extra = spark.createDataFrame([(None, None), (7, ""), (7, ""), (8, "word " * 9000)], "doc_id long, text string")
