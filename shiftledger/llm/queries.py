@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..sources.output import new_output_dir, stored
 from . import (centroid_clustering, decontamination, embedding_duplicates, near_duplicates, packing, quality_classifier, quality_rules,
-               repeated_runs, secret_scan, token_counts, toxicity, url_trust, warc)
+               repeated_runs, secret_scan, toxicity, url_trust, warc)
 from .labelled import held_out
 from .tokens import read_tokenizer
 
@@ -57,15 +57,6 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size(F.array_distinct(F.transform("matches", lambda m: m["item_id"]))).cast("long").alias("n_items_nearby"))
 
 
-def token_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after all documents were added as one batch."""
-    counted = _table(spark, sf_dir, "documents").select(
-        "source", "lang", F.lit("word_bpe_49k").alias("tokenizer"), token_counts.token_count("text", read_tokenizer()).alias("n_tokens"))
-    rollup = new_output_dir(spark, "token-totals")
-    token_counts.commit(token_counts.signed_changes(inserted=counted), rollup, "initial-load")
-    return token_counts.totals(spark, rollup)
-
-
 def toxic_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Expected severity grade of every document, and whether it is toxic at all."""
     docs = _table(spark, sf_dir, "documents")

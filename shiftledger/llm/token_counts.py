@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from .tokens import WordIds
 
 KEYS = ("source", "lang", "tokenizer")
-CHANGES = "source string, lang string, tokenizer string, n_docs long, n_tokens long, batch_id string, attempt string"
-COMMITS = "batch_id string, attempt string"
+CHANGES = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
+COMMITS = "batch_id string, attempt string, folded array<string>"
 
 
 def token_count(text: Column | str, tokenizer_json: str) -> Column:
@@ -55,28 +55,61 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _commits(spark: SparkSession, rollup: str) -> list:
+    """All commit records, oldest attempt first: one per batch or compaction."""
+    return sorted(_read(spark, f"{rollup}/commits", COMMITS).collect(), key=lambda r: r["attempt"])
+
+
+def _live(commits: list) -> list[str]:
+    """The attempts whose changes count. Of two for one batch the earlier does. A
+    compaction stands for those it folded, unless an earlier one folded any of them."""
+    batches, live = set(), set()
+    for r in commits:
+        if r["folded"] is None and r["batch_id"] not in batches:
+            batches.add(r["batch_id"])
+            live.add(r["attempt"])
+        elif r["folded"] is not None and live.issuperset(r["folded"]):
+            live = live.difference(r["folded"]) | {r["attempt"]}
+    return sorted(live)
+
+
+def _write(changes: DataFrame, rollup: str, batch_id: str | None, folded: list[str] | None) -> None:
+    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
+    changes.write.parquet(f"{rollup}/changes/{attempt}")
+    changes.sparkSession.createDataFrame([(batch_id, attempt, folded)], COMMITS).coalesce(1) \
+        .write.mode("append").parquet(f"{rollup}/commits")
+
+
 def commit(changes: DataFrame, rollup: str, batch_id: str) -> bool:
     """Add a batch's summed changes to the rollup in folder ``rollup``.
 
     Returns False, without any work, if the batch was committed before. Each
-    attempt writes files of its own and counts only once its one-line commit
+    attempt writes a folder of its own and counts only once its one-line commit
     record is there, so a batch that fails half-way leaves no trace in the totals.
     """
-    spark = changes.sparkSession
-    if not _read(spark, f"{rollup}/commits", COMMITS).filter(F.col("batch_id") == batch_id).isEmpty():
+    if any(r["batch_id"] == batch_id for r in _commits(changes.sparkSession, rollup) if r["folded"] is None):
         return False
-    attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
-    named = changes.withColumns({"batch_id": F.lit(batch_id), "attempt": F.lit(attempt)})
-    named.write.mode("append").parquet(f"{rollup}/changes")
-    spark.createDataFrame([(batch_id, attempt)], COMMITS).coalesce(1).write.mode("append").parquet(f"{rollup}/commits")
+    _write(changes, rollup, batch_id, None)
     return True
 
 
+def compact(spark: SparkSession, rollup: str) -> None:
+    """Fold all changes so far into one table of totals, so that reading them takes
+    no longer the older the rollup is. Batches may be committed meanwhile; they count on top."""
+    live = _live(_commits(spark, rollup))
+    if len(live) > 1:
+        _write(_summed(spark, rollup, live), rollup, None, live)
+
+
+def _summed(spark: SparkSession, rollup: str, attempts: list[str]) -> DataFrame:
+    paths = [f"{rollup}/changes/{attempt}" for attempt in attempts]
+    changes = spark.read.schema(CHANGES).parquet(*paths) if paths else spark.createDataFrame([], CHANGES)
+    return changes.groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")) \
+        .filter("n_docs <> 0 or n_tokens <> 0")
+
+
 def totals(spark: SparkSession, rollup: str) -> DataFrame:
     """``source, lang, tokenizer, n_docs, n_tokens`` over all committed batches,
     without groups that are empty again. If two writers committed one batch at
     the same time, the earlier attempt counts."""
-    committed = _read(spark, f"{rollup}/commits", COMMITS).groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return _read(spark, f"{rollup}/changes", CHANGES).join(committed, ["batch_id", "attempt"], "left_semi") \
-        .groupBy(*KEYS).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens")) \
-        .filter("n_docs <> 0 or n_tokens <> 0")
+    return _summed(spark, rollup, _live(_commits(spark, rollup)))

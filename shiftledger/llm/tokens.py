@@ -18,6 +18,7 @@ PIECES = regex.compile(SPLIT_PATTERN)
 # lower-casing alone.
 PLAIN_WORD = regex.compile("[!-~\u00a1-\u024f]+")
 MAX_CACHED_WORDS = 500_000
+MAX_CACHED_BYTES = 100  # of one word; longer ones, such as encoded data, hardly recur
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -72,6 +73,8 @@ class WordIds(dict):
             ids = self.merged([word.decode()]) if word.islower() else self[word.lower()]
         else:
             ids = self.plain(word.decode())
+        if len(word) > MAX_CACHED_BYTES:
+            return ids
         if len(self) >= MAX_CACHED_WORDS:
             self.clear()
         self[word] = ids

@@ -3,10 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shiftledger.llm.token_counts import commit, signed_changes, token_count, totals
+from shiftledger.llm.token_counts import COMMITS, commit, compact, signed_changes, token_count, totals
 from shiftledger.llm.tokens import read_tokenizer
 
 COLUMNS = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
@@ -32,7 +31,7 @@ def test_an_attempt_without_its_record_does_not_count(spark, scratch):
     rollup = os.path.join(scratch, "rollup")
     one = spark.createDataFrame([(1, "a", "en", "v1", 10)], COLUMNS)
     changes = signed_changes(inserted=one)
-    changes.withColumns({"batch_id": F.lit("b"), "attempt": F.lit("0")}).write.parquet(f"{rollup}/changes")
+    changes.write.parquet(f"{rollup}/changes/0")
     assert totals(spark, rollup).count() == 0
     assert commit(changes, rollup, "b")
     assert rows(totals(spark, rollup)) == {("a", "en", "v1"): (1, 10)}
@@ -42,3 +41,24 @@ def test_counts_are_those_of_the_tokenizer(odd_texts):
     tokenizer = Tokenizer.from_str(read_tokenizer())
     for r in odd_texts.select("text", token_count("text", read_tokenizer()).alias("n")).collect():
         assert r["n"] == len(tokenizer.encode(r["text"] or "", add_special_tokens=False).ids)
+
+
+def test_compaction_changes_no_total(spark, scratch):
+    rollup = os.path.join(scratch, "rollup")
+    compact(spark, rollup)
+    batches = [spark.createDataFrame([(i, "ab"[i % 2], "en", "v1", 10 + i)], COLUMNS) for i in range(4)]
+    for i, batch in enumerate(batches[:3]):
+        assert commit(signed_changes(inserted=batch), rollup, str(i))
+    before = rows(totals(spark, rollup))
+    folded = [r["attempt"] for r in spark.read.parquet(f"{rollup}/commits").collect()]
+    compact(spark, rollup)
+    assert rows(totals(spark, rollup)) == before == {("a", "en", "v1"): (2, 22), ("b", "en", "v1"): (1, 11)}
+    assert not commit(signed_changes(inserted=batches[1]), rollup, "1")
+
+    # A second compaction of the same batches, from a writer that ran at the same time, is left out.
+    totals(spark, rollup).write.parquet(f"{rollup}/changes/9999")
+    spark.createDataFrame([(None, "9999", folded)], COMMITS).write.mode("append").parquet(f"{rollup}/commits")
+    assert rows(totals(spark, rollup)) == before
+    assert commit(signed_changes(inserted=batches[3], deleted=batches[1]), rollup, "3")
+    compact(spark, rollup)
+    assert rows(totals(spark, rollup)) == {("a", "en", "v1"): (2, 22), ("b", "en", "v1"): (1, 13)}
