@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import code_of, mask_email, mask_phone, year_month
@@ -296,6 +296,26 @@ def employee_monthly_hours(t: Tables) -> DataFrame:
                       "weighted_hours", "line_count", "work_days")
 
 
+def working_time_breaches(t: Tables, max_hours: int = 48, days: int = 7) -> DataFrame:
+    """Periods in which an employee's hours over ``days`` days in a row exceed ``max_hours``,
+    over all clients: first and last such day, and the highest sum in between.
+
+    Hours are summed per employee and day first. Each day's hours then count
+    towards the sums of that day and of the ``days - 1`` after it, so the sums, also those
+    of days off, come from one aggregate without comparing lines with each other.
+    """
+    daily = lines_with_timesheet(t.timesheet_line, t.timesheet, ["work_date", "hours"]) \
+        .groupBy("employee_id", "work_date").agg(F.sum("hours").alias("hours"))
+    later = F.explode(F.sequence("work_date", F.date_add("work_date", days - 1)))
+    over = daily.select("employee_id", later.alias("day"), "hours").groupBy("employee_id", "day") \
+        .agg(F.sum("hours").alias("hours")).filter(F.col("hours") > max_hours)
+    # Days of an unbroken run are all equally far from their rank.
+    rank = F.row_number().over(Window.partitionBy("employee_id").orderBy("day"))
+    return over.withColumn("_run", F.date_sub("day", rank)).groupBy("employee_id", "_run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.max("hours").cast("decimal(38,2)").alias("peak_hours")).drop("_run")
+
+
 def _client_month_employees(t: Tables) -> DataFrame:
     """Lines per (client, month, employee) for lines whose order is known.
 

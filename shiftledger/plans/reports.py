@@ -261,6 +261,32 @@ FROM lines GROUP BY 1, 2
 """
 
 
+def working_time_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.working_time_breaches(load_tables(spark, data_dir))
+
+
+WORKING_TIME_BREACHES_SQL = """
+WITH worked AS (
+  SELECT ts.employee_id, l.work_date AS day, l.hours
+  FROM (SELECT DISTINCT * FROM timesheet_line) l JOIN timesheet ts ON ts.timesheet_id = l.timesheet_id
+), days AS (
+  SELECT employee_id, day, sum(hours) AS hours FROM (
+    SELECT * FROM worked
+    UNION ALL SELECT DISTINCT employee_id, day + CAST(unnest(range(1, 7)) AS INTEGER), 0 FROM worked
+  ) GROUP BY 1, 2
+), week AS (
+  SELECT employee_id, day, sum(hours) OVER (PARTITION BY employee_id ORDER BY day
+           RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS hours
+  FROM days
+), breach AS (
+  SELECT *, day - CAST(row_number() OVER (PARTITION BY employee_id ORDER BY day) AS INTEGER) AS run
+  FROM week WHERE hours > 48
+)
+SELECT employee_id, min(day) AS first_day, max(day) AS last_day, CAST(max(hours) AS DECIMAL(38,2)) AS peak_hours
+FROM breach GROUP BY employee_id, run
+"""
+
+
 def client_monthly_workers(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.client_monthly_workers(load_tables(spark, data_dir))
 

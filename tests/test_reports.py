@@ -25,6 +25,7 @@ CASES = [
     ("table_row_counts", P.table_row_counts, P.TABLE_ROW_COUNTS_SQL, True),
     ("latest_persons", P.latest_persons, P.LATEST_PERSONS_SQL, True),
     ("employee_monthly_hours", P.employee_monthly_hours, P.EMPLOYEE_MONTHLY_HOURS_SQL, False),
+    ("working_time_breaches", P.working_time_breaches, P.WORKING_TIME_BREACHES_SQL, False),
     ("client_monthly_workers", P.client_monthly_workers, P.CLIENT_MONTHLY_WORKERS_SQL, False),
     ("daily_live_headcount", P.daily_live_headcount, P.DAILY_LIVE_HEADCOUNT_SQL, False),
     ("late_timesheet_lines", P.late_timesheet_lines, P.LATE_TIMESHEET_LINES_SQL, False),
