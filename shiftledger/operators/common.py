@@ -23,8 +23,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def lines_with_timesheet(lines: DataFrame, timesheet: DataFrame,
-                         columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct lines whose timesheet exists, with the timesheet's ``employee_id``.
+                         columns: Sequence[str] | None = None, sheet_columns: Sequence[str] = ()) -> DataFrame:
+    """Distinct lines whose timesheet exists, with the timesheet's ``employee_id``
+    and ``sheet_columns``.
 
     The join and the de-duplication share one key prefix: lines are shuffled
     on ``timesheet_id`` for the join, and the de-duplication on
@@ -35,7 +36,7 @@ def lines_with_timesheet(lines: DataFrame, timesheet: DataFrame,
     if columns is not None:
         keep = list(dict.fromkeys(["timesheet_line_id", "timesheet_id", *columns]))
         lines = lines.select(*keep)
-    heads = timesheet.select("timesheet_id", "employee_id")
+    heads = timesheet.select("timesheet_id", "employee_id", *sheet_columns)
     joined = lines.join(heads, "timesheet_id", "inner")
     return joined.dropDuplicates(["timesheet_id", "timesheet_line_id"])
 

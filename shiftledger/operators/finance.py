@@ -8,16 +8,19 @@ built. Amounts are rounded per line, half away from zero.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import key_order_id, pay_multiplier, year_month
+from ..functions.columns import key_order_id, ntz, pay_multiplier, year_month
 from ..schema import PAY_TYPE
 from ..sources.tables import Tables
 from .common import lines_with_timesheet, month_start, weighted_lines
 
 AGING_BUCKETS = ((0, "not due"), (31, "0-30"), (61, "31-60"), (91, "61-90"))
+# Day of the next month on which payroll runs.
+PAYDAY = 10
 
 
 def _money(c: Column, places: int = 2) -> Column:
@@ -42,14 +45,21 @@ def invoice_aging(t: Tables, as_of: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("invoice_count"), _money(F.col("_open")).alias("open_huf"))
 
 
-def with_pay_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
+def with_pay_rate(lines: DataFrame, rates: DataFrame, known: Mapping[str, Column | None] | None = None) -> DataFrame:
     """Add ``pay_rate``: the hourly pay of ``employee_id`` with the latest
-    ``valid_from`` on or before ``work_date``, the highest id on a tie, or null."""
+    ``valid_from`` on or before ``work_date``, the highest id on a tie, or null.
+
+    ``known`` names other columns to add instead, each with a moment; rates
+    entered at or after it are left out there."""
     history = rates.groupBy("employee_id").agg(F.sort_array(F.collect_list(
-        F.struct("valid_from", "employee_pay_rate_id", "hourly_pay_huf"))).alias("_rates"))
-    valid = F.filter("_rates", lambda r: r["valid_from"] <= F.col("work_date"))
-    return lines.join(history, "employee_id", "left") \
-        .withColumn("pay_rate", F.get(valid, F.size(valid) - 1)["hourly_pay_huf"]).drop("_rates")
+        F.struct("valid_from", "employee_pay_rate_id", "hourly_pay_huf", "created_at"))).alias("_rates"))
+
+    def rate(before: Column | None) -> Column:
+        valid = F.filter("_rates", lambda r: (r["valid_from"] <= F.col("work_date"))
+                         & (F.lit(True) if before is None else r["created_at"] < before))
+        return F.get(valid, F.size(valid) - 1)["hourly_pay_huf"]
+
+    return lines.join(history, "employee_id", "left").withColumns({name: rate(at) for name, at in (known or {"pay_rate": None}).items()}).drop("_rates")
 
 
 def client_margin_monthly(t: Tables) -> DataFrame:
@@ -97,6 +107,36 @@ def payroll(lines: DataFrame) -> DataFrame:
     return months.select("employee_id", year_month("month").alias("year_month"), "paid_lines", "gross_pay_huf", "held_lines")
 
 
+def back_pay(t: Tables, now: dt.datetime) -> DataFrame:
+    """What payroll paid per employee and month against what was due, as known at ``now``.
+
+    Payroll for a month runs on day :data:`PAYDAY` of the next one and sees only
+    what was entered before. Only months paid by ``now`` whose amounts differ
+    are returned. Lines of equal date, hours and pay type earn the same, so they
+    are counted before they meet the pay rates.
+    """
+    payday = F.date_add(F.add_months(month_start(), 1), PAYDAY - 1).cast("timestamp_ntz")
+    fit = t.timesheet_line.filter(F.col("hours").between(F.lit(0.01), F.lit(24)) & F.col("pay_type_id").isin(*PAY_TYPE)) \
+        .filter((F.col("created_at") < ntz(now)) & (payday <= ntz(now)))
+    sheets = t.timesheet.filter(F.col("submitted_at") < ntz(now))
+    lines = lines_with_timesheet(fit, sheets, ["work_date", "hours", "pay_type_id", "created_at"], ["submitted_at"])
+    in_time = F.greatest("created_at", "submitted_at") < payday
+    alike = lines.groupBy("employee_id", "work_date", "hours", "pay_type_id").agg(
+        F.count(F.lit(1)).alias("due"), F.count_if(in_time).alias("paid")).join(t.employee, "employee_id", "left_semi")
+
+    def pay(rate: str, count: str) -> Column:
+        amount = F.round(F.col("hours") * pay_multiplier("pay_type_id") * F.col(rate), 2).cast("decimal(20,2)")
+        return _money(F.when(F.col(rate) > 0, amount * F.col(count)))
+
+    rates = t.employee_pay_rate.filter(F.col("created_at") < ntz(now))
+    months = with_pay_rate(alike, rates, {"_rate_now": None, "_rate_then": payday}) \
+        .groupBy("employee_id", month_start().alias("month")).agg(
+            pay("_rate_then", "paid").alias("paid_huf"), pay("_rate_now", "due").alias("due_huf"))
+    return months.filter("paid_huf <> due_huf").select(
+        "employee_id", year_month("month").alias("year_month"), "paid_huf", "due_huf",
+        (F.col("due_huf") - F.col("paid_huf")).cast("decimal(38,2)").alias("back_pay_huf"))
+
+
 def rate_change_impact(t: Tables) -> DataFrame:
     """Hours valued at each order's current rate against the rate in force on
     each work date, per order and month.

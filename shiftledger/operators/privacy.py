@@ -4,11 +4,15 @@ personal data with stand-ins, reproducible sampling and retention reports."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import mask_email, mask_phone, md5_index, pad_at_least, sha256_utf16le
+from ..schema import LEDGER_TABLES, TABLES
+from ..sources.tables import Tables
+from .common import lines_with_timesheet
 
 # Stand-in given names and family names for replaced personal data, in pool order.
 GIVEN_NAMES = ("Zodor", "Mirka", "Kelin", "Ravenna", "Dábor", "Tizső", "Velta", "Gálin", "Nódor",
@@ -105,3 +109,45 @@ def retention_due_persons(persons: DataFrame, employees: DataFrame, as_of: dt.da
         .groupBy("person_id").agg(F.count(F.lit(1)).alias("employee_rows"))
     return due.join(counts, "person_id", "left").withColumn(
         "employee_rows", F.coalesce(F.col("employee_rows"), F.lit(0)).cast("long"))
+
+
+# Tables that hold a person's records.
+PERSONAL_TABLES = ("person", "employee", "staff_assignment", "employee_pay_rate", "timesheet", "timesheet_line")
+
+
+def _record_json(table: str) -> Column:
+    """A row as JSON: stored values, ISO dates, digests in hexadecimal; nulls are left out."""
+    fields = {**TABLES, **LEDGER_TABLES}[table].fields
+    values = [F.lower(F.hex(f.name)).alias(f.name) if f.dataType.typeName() == "binary" else F.col(f.name) for f in fields]
+    return F.to_json(F.struct(*values), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"})
+
+
+def person_records(t: Tables) -> DataFrame:
+    """Everything stored about each person, as one JSON ``document`` with an array per table.
+
+    Every record becomes JSON where it is read, so only its text and its person
+    travel. Timesheet lines delivered twice count once, and records that lead to
+    no person are left out. A document is one value, which Spark limits to 2 GB.
+    """
+    def records(table: str, rows: DataFrame) -> DataFrame:
+        return rows.select("_person", F.lit(table).alias("table"), F.col("record"))
+
+    def of_employees(table: str) -> DataFrame:
+        return t[table].select("employee_id", _record_json(table).alias("record")).join(owners, "employee_id")
+
+    owners = t.employee.filter("person_id is not null").select("employee_id", F.col("person_id").alias("_person"))
+    lines = t.timesheet_line.select("timesheet_line_id", "timesheet_id", _record_json("timesheet_line").alias("record"))
+    parts = [records("employee", t.employee.select(F.col("person_id").alias("_person"), _record_json("employee").alias("record"))),
+             *(records(name, of_employees(name)) for name in ("staff_assignment", "employee_pay_rate", "timesheet")),
+             records("timesheet_line", lines_with_timesheet(lines, t.timesheet, ["record"]).join(owners, "employee_id"))]
+    together = reduce(DataFrame.unionByName, parts).groupBy("_person").agg(
+        *(F.collect_list(F.when(F.col("table") == name, F.col("record"))).alias(f"_{name}") for name in PERSONAL_TABLES[1:]))
+    people = t.person.select("person_id", F.array(_record_json("person")).alias("_person_row")) \
+        .join(together, F.col("person_id") == F.col("_person"), "left")
+    found = {name: F.coalesce(f"_{name}", F.array().cast("array<string>")) for name in PERSONAL_TABLES[1:]}
+    arrays = [F.concat(F.lit(f'"{name}":['), F.array_join(rows, ","), F.lit("]"))
+              for name, rows in {"person": F.col("_person_row"), **found}.items()]
+    counts = {"employees": "employee", "assignments": "staff_assignment", "pay_rates": "employee_pay_rate",
+              "timesheets": "timesheet", "timesheet_lines": "timesheet_line"}
+    return people.select("person_id", *(F.size(found[name]).cast("long").alias(column) for column, name in counts.items()),
+                         F.concat(F.lit("{"), F.concat_ws(",", *arrays), F.lit("}")).alias("document"))

@@ -37,6 +37,10 @@ def rate_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.rate_change_impact(load_tables(spark, data_dir))
 
 
+def settle_back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.back_pay(load_tables(spark, data_dir), dt.datetime(2026, 1, 15))
+
+
 INVOICE_AGING_SQL = """
 WITH paid AS (
   SELECT invoice_id, sum(amount_huf) AS paid FROM (SELECT DISTINCT * FROM invoice_payment)
@@ -114,3 +118,33 @@ SELECT order_id, strftime(work_date, '%Y-%m') AS year_month, CAST(sum(h) AS DECI
        CAST(sum(round(h * rate, 2)) - sum(round(h * hourly_rate_huf, 2)) AS DECIMAL(38,2)) AS difference_huf
 FROM dated GROUP BY 1, 2
 """
+
+SETTLE_BACK_PAY_SQL = """
+WITH heads AS (
+  SELECT l.timesheet_line_id, t.employee_id, l.work_date, l.hours, l.created_at, t.submitted_at,
+         date_trunc('month', l.work_date) + INTERVAL 1 MONTH + INTERVAL 9 DAY AS payday,
+         CASE l.pay_type_id WHEN 1 THEN 1.000 WHEN 2 THEN 1.250 WHEN 3 THEN 1.500 WHEN 4 THEN 2.000 END AS m
+  FROM (SELECT DISTINCT * FROM timesheet_line) l JOIN timesheet t ON t.timesheet_id = l.timesheet_id
+), views AS (
+  SELECT *, 'paid' AS side, payday AS known FROM heads WHERE payday <= TIMESTAMP '2026-01-15'
+  UNION ALL
+  SELECT *, 'due', TIMESTAMP '2026-01-15' FROM heads WHERE payday <= TIMESTAMP '2026-01-15'
+), rated AS (
+  SELECT v.*, r.hourly_pay_huf AS rate
+  FROM views v LEFT JOIN employee_pay_rate r
+    ON r.employee_id = v.employee_id AND r.valid_from <= v.work_date AND r.created_at < v.known
+  WHERE v.created_at < v.known AND v.submitted_at < v.known
+  QUALIFY row_number() OVER (PARTITION BY v.timesheet_line_id, v.side
+                             ORDER BY r.valid_from DESC NULLS LAST, r.employee_pay_rate_id DESC) = 1
+), months AS (
+  SELECT employee_id, strftime(work_date, '%Y-%m') AS year_month,
+         coalesce(sum(round(hours * m * rate, 2)) FILTER (WHERE side = 'paid'), 0) AS paid,
+         coalesce(sum(round(hours * m * rate, 2)) FILTER (WHERE side = 'due'), 0) AS due
+  FROM rated
+  WHERE employee_id IN (SELECT employee_id FROM employee) AND hours > 0 AND hours <= 24 AND m IS NOT NULL AND rate > 0
+  GROUP BY 1, 2
+)
+SELECT employee_id, year_month, CAST(paid AS DECIMAL(38,2)) AS paid_huf, CAST(due AS DECIMAL(38,2)) AS due_huf,
+       CAST(due - paid AS DECIMAL(38,2)) AS back_pay_huf
+FROM months WHERE paid <> due
+"""

@@ -25,6 +25,10 @@ def mask_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TABLES["person"]).parquet(out).select("person_id", "email", "phone")
 
 
+def export_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.person_records(load_tables(spark, data_dir))
+
+
 def synthesize_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a new person snapshot with expired personal data replaced and
     return the replaced rows."""

@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import upkeep as U
-from ..operators import proposals
+from ..operators import planning, proposals
+from ..operators.overlap_repair import repair_overlaps
 from ..schema import TABLES
 from ..sources.output import new_output_dir, stored
 from ..sources.snapshots import write_snapshot
@@ -39,6 +40,22 @@ def propose_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return proposals.propose_assignments(load_tables(spark, data_dir), NOW.date())
 
 
+def repair_overlapping_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a new assignment snapshot without overlaps, and return what was cancelled per employee."""
+    repair = repair_overlaps(load_tables(spark, data_dir))
+    write_snapshot(repair.assignments, f"{new_output_dir(spark, 'repaired-assignments')}/staff_assignment.parquet")
+    return repair.repaired
+
+
+def shortlist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return planning.shortlist_candidates(load_tables(spark, data_dir), NOW.date())
+
+
+def forecast_client_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that each client will need in October 2025, as forecast when the month began."""
+    return planning.forecast_client_hours(load_tables(spark, data_dir), dt.date(2025, 10, 1))
+
+
 MERGE_DUPLICATE_CLIENTS_SQL = """
 WITH named AS (
   SELECT client_company_id,
@@ -65,3 +82,27 @@ SELECT person_id, new_email AS email, new_phone AS phone,
             THEN TIMESTAMP '2026-01-15 00:00:00' ELSE modified_at END AS modified_at
 FROM changed
 """
+
+SHORTLIST_CANDIDATES_SQL = """
+WITH role_hours AS (
+  SELECT o.job_role_id, t.employee_id, sum(l.hours) AS role_hours
+  FROM (SELECT DISTINCT * FROM timesheet_line) l JOIN timesheet t ON t.timesheet_id = l.timesheet_id
+  JOIN job_order o ON o.order_id = l.order_id
+  WHERE t.employee_id IN (SELECT employee_id FROM employee WHERE employee_status_id = 2)
+  GROUP BY 1, 2 HAVING sum(l.hours) > 0
+), vacant AS (
+  SELECT order_id, job_role_id, greatest(start_date, DATE '2026-01-15') AS first_day, end_date
+  FROM job_order o
+  WHERE order_status_id = 1 AND end_date >= start_date AND end_date >= DATE '2026-01-15'
+    AND headcount_requested > (SELECT count(*) FROM staff_assignment a
+                               WHERE a.order_id = o.order_id AND a.assignment_status_id IN (1, 2))
+), free AS (
+  SELECT v.order_id, h.employee_id, h.role_hours FROM vacant v JOIN role_hours h ON h.job_role_id = v.job_role_id
+  WHERE NOT EXISTS (SELECT 1 FROM staff_assignment a
+                    WHERE a.employee_id = h.employee_id AND a.assignment_status_id IN (1, 2)
+                      AND a.start_date <= v.end_date AND a.end_date >= v.first_day)
+)
+SELECT order_id, CAST(row_number() OVER (PARTITION BY order_id ORDER BY role_hours DESC, employee_id) AS INTEGER) AS rank,
+       employee_id, CAST(role_hours AS DECIMAL(38,2)) AS role_hours
+FROM free QUALIFY rank <= 10
+"""
