@@ -26,6 +26,9 @@ WINDOW_WORDS = 10
 SLOP = 1
 SEGMENT_BYTES = 6_000_000
 BLOCK_WORDS = 1_000_000
+# Possible places of passages looked at together, and slots for hashes of word pairs.
+BLOCK_STARTS = 2_000_000
+PAIR_SLOTS = 1 << 25
 
 # Letters A-Z are lowered; bytes that are neither letters, digits nor part of a
 # non-ASCII character separate words.
@@ -90,41 +93,77 @@ class Passages:
                 owners.append(k)
         self.terms = list(terms)
         self.windows, first = np.unique(np.array(rows, np.int32).reshape(-1, window), axis=0, return_inverse=True)
-        self.owners = defaultdict(set)
-        for window_id, owner in zip(first.ravel(), owners):
-            self.owners[int(window_id)].add(owner)
+        pairs = np.unique(np.column_stack([first.ravel(), np.array(owners, np.int64)]), axis=0)
+        self.owners, self.first_owner = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(self.windows) + 1))
 
     def find(self, terms: bytes, counts: bytes, gaps: bytes, slop: int) -> Iterator[tuple[int, int, int, bool]]:
         """Owner, start, end and exactness of every occurrence in a segment."""
         if not terms:
             return
         slot = pc.index_in(pa.array(self.terms, pa.binary()), value_set=pa.array(terms.split(b" "), pa.binary()))
-        slot = slot.fill_null(-1).to_numpy()
+        slot = slot.fill_null(-1).to_numpy().astype(np.int64)
         count = np.frombuffer(counts, "<i4")
-        ends = np.cumsum(count)
-        positions = np.cumsum(np.frombuffer(gaps, "<i4"), dtype=np.int32)
+        positions = np.cumsum(np.frombuffer(gaps, "<i4"), dtype=np.int64)
         held = np.where(slot >= 0, count[slot], 0)
         frequency = np.where(self.windows >= 0, held[self.windows], np.iinfo(np.int32).max)
-        for w in np.flatnonzero(frequency.min(axis=1) > 0):
-            window = self.windows[w]
-            length = int((window >= 0).sum())
-            starts, exact = None, None
-            for offset in np.argsort(frequency[w], kind="stable")[:length]:
-                at = slot[window[offset]]
-                where = positions[ends[at] - count[at]:ends[at]] - np.int32(offset)
-                if starts is None:
-                    starts, exact = where, np.ones(len(where), bool)
-                    continue
-                near = np.searchsorted(where, starts - slop)
-                fits = (near < len(where)) & (where[np.minimum(near, len(where) - 1)] <= starts + slop)
-                starts, exact = starts[fits], exact[fits]
-                if not len(starts):
-                    break
-                same = np.minimum(np.searchsorted(where, starts), len(where) - 1)
-                exact &= where[same] == starts
-            for start, is_exact in zip(starts.tolist(), exact.tolist()):
-                for owner in self.owners[int(w)]:
-                    yield owner, start, start + length, is_exact
+        found = np.flatnonzero(frequency.min(axis=1) > 0)
+        if frequency[found].min(axis=1).sum() > len(positions):
+            found = found[self.neighbours_occur(found, frequency[found].argmin(axis=1), slot, count, positions, slop)]
+        places = np.cumsum(frequency[found].min(axis=1))
+        for part in np.split(found, np.flatnonzero(np.diff(places // BLOCK_STARTS)) + 1):
+            yield from self.intersect(part, frequency[part], slot, count, positions, slop)
+
+    def neighbours_occur(self, found: np.ndarray, rarest: np.ndarray, slot: np.ndarray, count: np.ndarray,
+                         positions: np.ndarray, slop: int) -> np.ndarray:
+        """Whether the rarest term of each window occurs anywhere near the terms one
+        and two places before and after it. Pairs are looked up by a hash, so a few pass that don't."""
+        text = np.empty(len(positions), np.int64)
+        text[positions] = np.repeat(np.arange(len(count)), count)
+
+        def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            return (a * 2654435761 + b * 40503) % PAIR_SLOTS
+
+        possible, windows, each = np.ones(len(found), bool), self.windows[found], np.arange(len(found))
+        for apart in (1, 2):
+            seen = np.zeros(PAIR_SLOTS, bool)
+            for gap in range(apart - slop, apart + slop + 1):
+                ahead, behind = text[max(gap, 0):len(text) + min(gap, 0)], text[max(-gap, 0):len(text) - max(gap, 0)]
+                seen[pair(behind, ahead)] = True
+            for first, second in ((rarest - apart, rarest), (rarest, rarest + apart)):
+                a, b = (windows[each, np.clip(side, 0, windows.shape[1] - 1)] for side in (first, second))
+                outside = (first < 0) | (second >= windows.shape[1]) | (b < 0)
+                possible &= outside | seen[pair(slot[a], slot[b])]
+        return possible
+
+    def intersect(self, found: np.ndarray, frequency: np.ndarray, slot: np.ndarray, count: np.ndarray,
+                  positions: np.ndarray, slop: int) -> Iterator[tuple[int, int, int, bool]]:
+        """Occurrences of the windows ``found``, whose position lists are intersected from the rarest term on."""
+        windows, size = self.windows[found], len(positions)
+        length = (windows >= 0).sum(axis=1)
+        order = np.argsort(frequency, axis=1, kind="stable")
+        ends = np.cumsum(count, dtype=np.int64)
+        # All position lists as one sorted list.
+        placed = np.repeat(np.arange(len(count)) * size, count) + positions
+        held = frequency[np.arange(len(found)), order[:, 0]].astype(np.int64)
+        window = np.repeat(np.arange(len(found)), held)
+        term = slot[windows[window, order[window, 0]]]
+        nth = np.arange(len(window)) - np.repeat(np.cumsum(held) - held, held)
+        start = positions[ends[term] - count[term] + nth] - order[window, 0]
+        exact = np.ones(len(start), bool)
+        for rank in range(1, windows.shape[1]):
+            more = length[window] > rank
+            offset = order[window, rank]
+            term = np.where(more, slot[windows[window, offset]], 0)
+            wanted = start + offset
+            near = np.searchsorted(placed, term * size + np.clip(wanted - slop, 0, size))
+            near_position = positions[np.minimum(near, size - 1)]
+            fits = ~more | ((near < ends[term]) & (near_position <= wanted + slop))
+            same = np.searchsorted(placed, term * size + np.clip(wanted, 0, size))
+            exact &= ~more | ((same < ends[term]) & (positions[np.minimum(same, size - 1)] == wanted))
+            window, start, exact = window[fits], start[fits], exact[fits]
+        for w, at, is_exact in zip(window.tolist(), start.tolist(), exact.tolist()):
+            for owner in self.owners[self.first_owner[found[w]]:self.first_owner[found[w] + 1]].tolist():
+                yield owner, at, at + int(length[w]), is_exact
 
 
 def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = SLOP,
