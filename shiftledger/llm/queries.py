@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.output import new_output_dir, stored
@@ -79,8 +79,13 @@ def secrets_found(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = _table(spark, sf_dir, "documents").select("doc_id", spans.alias("found"))
     kinds = {"n_assign": 0, "n_access": 1, "n_hex": 2, "n_random": 3}
     by_form = F.filter("found", lambda s: s["kind"] < 3)
+
+    def count(kind: int) -> Column:
+        # The function takes one parameter only: Spark would fill a second one with the span's position.
+        return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+
     return found.select(
-        "doc_id", *(F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(n) for n, k in kinds.items()),
+        "doc_id", *(count(kind).alias(name) for name, kind in kinds.items()),
         F.sha2(secret_scan.spans_text(by_form), 256).alias("base_sha256"), secret_scan.spans_text(F.col("found")).alias("spans"))
 
 
