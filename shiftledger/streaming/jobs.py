@@ -27,6 +27,15 @@ from ..sources.tables import Tables
 from .runner import (cached_static, current_sums, current_versions, read_stream, run_increments,
                      run_keyed_versions, run_to_sink, write_current)
 
+
+def _shuffled(static: DataFrame) -> DataFrame:
+    """A static table that meets a stream by a shuffle, never by a broadcast.
+
+    Plans of streams are not revised while they run. They go by the packed size of
+    the cached ids, a small fraction of what a broadcast takes on the driver.
+    """
+    return static.hint("merge")
+
 # ---------------------------------------------------------------- order audit
 
 
@@ -228,11 +237,11 @@ def admission_stream(requests: DataFrame, existing_live: DataFrame, orders: Data
     matches travel with the request. Each employee's accepted intervals are
     kept as group state without expiry, because requests may be back-dated.
     """
-    o = orders.select("order_id", F.col("start_date").alias("_os"), F.col("end_date").alias("_oe"),
+    o = _shuffled(orders).select("order_id", F.col("start_date").alias("_os"), F.col("end_date").alias("_oe"),
                       F.lit(True).alias("_order"))
     r = join_hot(requests.select("assignment_id", "order_id", "employee_id", "start_date", "end_date"),
                  o, "order_id", "assignment_id")
-    r = flag_existing(r, employees, "employee_id", "employee_id", "_emp")
+    r = flag_existing(r, _shuffled(employees), "employee_id", "employee_id", "_emp")
     r = r.withColumn("reason", first_failing([
         ("50001", F.col("_order").isNull()),
         ("50002", (F.col("start_date") < F.col("_os")) | (F.col("end_date") > F.col("_oe")))]))
@@ -244,7 +253,7 @@ def admission_stream(requests: DataFrame, existing_live: DataFrame, orders: Data
         return F.floor(c / F.lit(bucket_days)).cast("long")
 
     r = r.withColumn("_b", F.explode(F.sequence(bucket(F.least("s", "e")), bucket(F.greatest("s", "e")))))
-    live = existing_live.select(F.col("employee_id").alias("_le_emp"),
+    live = _shuffled(existing_live).select(F.col("employee_id").alias("_le_emp"),
                                 F.unix_date("start_date").alias("_ls"),
                                 F.unix_date("end_date").alias("_le"))
     live = live.withColumn("_lb", F.explode(F.sequence(bucket(F.least("_ls", "_le")),

@@ -98,3 +98,15 @@ def test_a_batch_that_ran_twice_counts_once(spark, small_dir, scratch):
     again = current_sums(spark, table, S.BILLABLE_KEYS, S.BILLABLE_VALUES)
     want = R.billable_hours_monthly(t)
     assert sorted(rows_of_spark(again.select(*want.columns)), key=str) == sorted(rows_of_spark(want), key=str)
+
+
+def joins_and_broadcasts(df):
+    """How many joins a plan has, and how many of them may broadcast their static side."""
+    joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    return len(joins), sum("strategy=merge" not in line for line in joins)
+
+
+def test_admission_never_broadcasts_a_static_table(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    admitted = S.admission_stream(t.staff_assignment, t.staff_assignment, t.job_order, t.employee)
+    assert joins_and_broadcasts(admitted) == (3, 0)
