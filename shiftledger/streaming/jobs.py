@@ -106,9 +106,9 @@ def line_validation_stream(lines: DataFrame, t: Tables) -> DataFrame:
     several tasks when orders are looked up.
     """
     once = lines.dropDuplicates(["timesheet_line_id"])
-    v = flag_existing(once, t.timesheet, "timesheet_id", "timesheet_id", "_ts")
-    v = flag_existing(v, t.staff_assignment, "assignment_id", "assignment_id", "_asg")
-    orders = t.job_order.select("order_id").distinct().withColumn("_ord", F.lit(True))
+    v = flag_existing(once, _shuffled(t.timesheet), "timesheet_id", "timesheet_id", "_ts")
+    v = flag_existing(v, _shuffled(t.staff_assignment), "assignment_id", "assignment_id", "_asg")
+    orders = _shuffled(t.job_order).select("order_id").distinct().withColumn("_ord", F.lit(True))
     v = join_hot(v, orders, "order_id", "timesheet_line_id")
     checks = [
         ("hours", ~F.coalesce((F.col("hours") > 0) & (F.col("hours") <= 24), F.lit(False))),

@@ -110,3 +110,8 @@ def test_admission_never_broadcasts_a_static_table(spark, small_dir):
     t = load_tables(spark, small_dir)
     admitted = S.admission_stream(t.staff_assignment, t.staff_assignment, t.job_order, t.employee)
     assert joins_and_broadcasts(admitted) == (3, 0)
+
+
+def test_line_validation_never_broadcasts_a_static_table(spark, small_dir):
+    t = load_tables(spark, small_dir)
+    assert joins_and_broadcasts(S.line_validation_stream(t.timesheet_line, t)) == (3, 0)
