@@ -43,7 +43,7 @@ def _bucketed(spark: SparkSession, path: str, name: str, buckets: int) -> DataFr
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY ({BUCKET_KEY}) SORTED BY ({BUCKET_KEY}) "
               f"INTO {buckets} BUCKETS LOCATION '{location}'")
-    return spark.table(table)
+    return spark.table(table).withMetadata(BUCKET_KEY, {"bucketed": True})
 
 
 def with_buckets(t: Tables, out_dir: str) -> Tables:
