@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import key_order_id, ntz, pay_multiplier, year_month
 from ..schema import PAY_TYPE
 from ..sources.tables import Tables
-from .common import lines_with_timesheet, month_start, weighted_lines
+from .common import dealt_by, lines_with_timesheet, month_start, weighted_lines
 
 AGING_BUCKETS = ((0, "not due"), (31, "0-30"), (61, "31-60"), (91, "61-90"))
 # Day of the next month on which payroll runs.
@@ -89,7 +89,8 @@ def payroll_lines(t: Tables) -> DataFrame:
     """Every distinct line of a submitted timesheet with its ``pay_huf``, or
     with the reasons in ``held`` for which it cannot be paid."""
     sheets = t.timesheet.filter(F.col("submitted_at").isNotNull())
-    lines = with_pay_rate(lines_with_timesheet(t.timesheet_line, sheets, ["work_date", "hours", "pay_type_id"]), t.employee_pay_rate)
+    lines = dealt_by(lines_with_timesheet(t.timesheet_line, sheets, ["work_date", "hours", "pay_type_id"]), sheets, "employee_id")
+    lines = with_pay_rate(lines, t.employee_pay_rate)
     known = t.employee.select("employee_id").distinct().withColumn("_known", F.lit(True))
     reasons = {"employee": F.col("_known").isNull(), "hours": ~F.col("hours").between(F.lit(0.01), F.lit(24)),
                "pay_type": ~F.col("pay_type_id").isin(*PAY_TYPE), "rate": ~F.coalesce(F.col("pay_rate") > 0, F.lit(False))}

@@ -14,6 +14,7 @@ JOBS = {
     "employee_monthly_hours": reports.employee_monthly_hours,
     "billable_hours_monthly": reports.billable_hours_monthly,
     "latest_billable_months": reports.latest_billable_months,
+    "payroll": lambda t: finance.payroll(finance.payroll_lines(t)),
 }
 
 
