@@ -122,7 +122,7 @@ def back_pay(t: Tables, now: dt.datetime) -> DataFrame:
     sheets = t.timesheet.filter(F.col("submitted_at") < ntz(now))
     lines = lines_with_timesheet(fit, sheets, ["work_date", "hours", "pay_type_id", "created_at"], ["submitted_at"])
     in_time = F.greatest("created_at", "submitted_at") < payday
-    alike = lines.groupBy("employee_id", "work_date", "hours", "pay_type_id").agg(
+    alike = dealt_by(lines, sheets, "employee_id").groupBy("employee_id", "work_date", "hours", "pay_type_id").agg(
         F.count(F.lit(1)).alias("due"), F.count_if(in_time).alias("paid")).join(t.employee, "employee_id", "left_semi")
 
     def pay(rate: str, count: str) -> Column:

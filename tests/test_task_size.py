@@ -15,6 +15,7 @@ JOBS = {
     "billable_hours_monthly": reports.billable_hours_monthly,
     "latest_billable_months": reports.latest_billable_months,
     "payroll": lambda t: finance.payroll(finance.payroll_lines(t)),
+    "back_pay": lambda t: finance.back_pay(t, dt.datetime(2026, 1, 15)),
 }
 
 
