@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import document_number, ntz, year_month
 from ..sources.tables import Tables
-from .common import assign_ids, interval_pairs, lines_between, max_or, month_start, weighted_lines
+from .common import assign_ids, dealt_by, interval_pairs, lines_between, max_or, month_start, weighted_lines
 
 DESCRIPTION_PREFIX = "Szolgáltatás (óra) - "
 
@@ -35,7 +35,7 @@ def daily_order_hours(t: Tables, periods: DataFrame | None = None) -> DataFrame:
             lines_between(all_lines, first, last)
     lines = weighted_lines(all_lines.filter(F.col("order_id").isNotNull()), t.timesheet,
                            ["work_date", "order_id"])
-    return lines.groupBy("order_id", "work_date").agg(
+    return dealt_by(lines, t.timesheet, "order_id", "work_date").groupBy("order_id", "work_date").agg(
         F.sum("weighted_hours").alias("weighted_hours"), F.count(F.lit(1)).alias("lines"))
 
 
