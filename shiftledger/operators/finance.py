@@ -146,7 +146,9 @@ def rate_change_impact(t: Tables) -> DataFrame:
     orders and rates, which bounds the rows of a busy order by the calendar.
     """
     lines = weighted_lines(t.timesheet_line.filter(F.col("order_id").isNotNull()), t.timesheet, ["work_date", "order_id"])
-    worked = lines.groupBy("order_id", "work_date", "weighted_hours").agg(F.count(F.lit(1)).alias("n"))
+    worked = dealt_by(lines, t.timesheet, "order_id", "work_date") \
+        .groupBy("order_id", "work_date", "weighted_hours").agg(F.count(F.lit(1)).alias("n"))
+    worked = dealt_by(worked, t.timesheet, "order_id")
 
     def rate(image: str) -> Column:
         return F.get_json_object(image, "$.HourlyRateHuf").cast("decimal(12,2)")
