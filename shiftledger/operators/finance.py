@@ -68,7 +68,8 @@ def client_margin_monthly(t: Tables) -> DataFrame:
     Hours are summed per order and month before they meet the orders, so a
     busy order travels as one row per month.
     """
-    lines = with_pay_rate(weighted_lines(t.timesheet_line, t.timesheet, ["work_date", "order_id"]), t.employee_pay_rate)
+    lines = dealt_by(weighted_lines(t.timesheet_line, t.timesheet, ["work_date", "order_id"]), t.timesheet, "employee_id")
+    lines = with_pay_rate(lines, t.employee_pay_rate)
     hours = F.col("weighted_hours")
     worked = lines.groupBy("order_id", month_start().alias("month")).agg(
         F.sum(hours).alias("h"), F.sum(F.when(F.col("pay_rate").isNull(), hours)).alias("u"),
