@@ -128,14 +128,14 @@ def uninvoiced_billable_hours(t: Tables) -> DataFrame:
     """
     hours = daily_order_hours(t)
     orders = t.job_order.select("order_id", "client_company_id")
-    worked = hours.join(orders, "order_id")
+    worked = dealt_by(hours, t.timesheet, "order_id").join(orders, "order_id")
     billed = (t.invoice_line.filter(F.col("order_id").isNotNull()).select("invoice_id", "order_id")
               .join(t.invoice.filter(F.col("period_start") <= F.col("period_end"))
                     .select("invoice_id", "client_company_id", "period_start", "period_end"),
                     "invoice_id")
               .join(orders, ["order_id", "client_company_id"])
               .select("order_id", "period_start", "period_end").distinct())
-    covered = billed.select("order_id", F.explode(F.sequence("period_start", "period_end"))
+    covered = dealt_by(billed, t.timesheet, "order_id").select("order_id", F.explode(F.sequence("period_start", "period_end"))
                             .alias("work_date")).distinct()
     open_days = worked.join(covered, ["order_id", "work_date"], "left_anti")
     out = open_days.groupBy("order_id", "client_company_id", month_start().alias("month")).agg(
