@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ..functions.columns import year_month
 from ..operators.common import assign_ids as assign_consecutive_ids
-from ..operators.common import distinct_lines, lines_with_timesheet, max_or
+from ..operators.common import distinct_lines, lines_with_timesheet, max_or, tasks_for
 from ..operators.workflows import number_documents as add_document_numbers
 from ..schema import TABLES
 from ..sources import extracts
@@ -68,7 +68,7 @@ def bucketed_timesheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct line with its employee, joined bucket by bucket without a shuffle."""
     raw = load_tables(spark, data_dir)
     out = new_output_dir(spark, "buckets")
-    write_buckets(raw, out, BUCKETS)
+    write_buckets(raw, out, max(BUCKETS, tasks_for(raw.timesheet)))
     t = with_buckets(raw, out)
     return lines_with_timesheet(t.timesheet_line, t.timesheet, ["work_date", "hours"])
 

@@ -34,3 +34,11 @@ def test_lines_are_dealt_to_more_tasks(spark, small_dir, monkeypatch, name):
     dealt = JOBS[name](t)
     assert "REPARTITION_BY_NUM" in dealt._jdf.queryExecution().executedPlan().toString()
     assert sorted(rows_of_spark(dealt), key=str) == sorted(want, key=str)
+
+
+def test_buckets_grow_in_number(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(common, "SHEETS_PER_TASK", 20)
+    needed = common.tasks_for(load_tables(spark, small_dir).timesheet)
+    assert needed > snapshots.BUCKETS
+    plan = snapshots.bucketed_timesheet_lines(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert f"out of {needed}" in plan
