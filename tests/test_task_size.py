@@ -36,6 +36,25 @@ def test_lines_are_dealt_to_more_tasks(spark, small_dir, monkeypatch, name):
     assert sorted(rows_of_spark(dealt), key=str) == sorted(want, key=str)
 
 
+def most_tasks(spark, run) -> int:
+    """The number of tasks in the largest stage of all jobs that ``run`` starts."""
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup(None))
+    run()
+    stages = [tracker.getStageInfo(stage) for job in set(tracker.getJobIdsForGroup(None)) - earlier
+              for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+@pytest.mark.parametrize("job", [snapshots.export_role_extracts])
+def test_lines_are_dealt_to_more_tasks_before_results_are_stored(spark, small_dir, monkeypatch, job):
+    want = sorted(rows_of_spark(job(spark, small_dir)), key=str)
+    monkeypatch.setattr(common, "SHEETS_PER_TASK", 20)
+    needed, got = common.tasks_for(load_tables(spark, small_dir).timesheet), []
+    assert most_tasks(spark, lambda: got.extend(rows_of_spark(job(spark, small_dir)))) >= needed
+    assert sorted(got, key=str) == want
+
+
 def test_buckets_grow_in_number(spark, small_dir, monkeypatch):
     monkeypatch.setattr(common, "SHEETS_PER_TASK", 20)
     needed = common.tasks_for(load_tables(spark, small_dir).timesheet)
