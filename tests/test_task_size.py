@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from shiftledger.operators import billing, common, finance, reports
-from shiftledger.plans import snapshots
+from shiftledger.plans import snapshots, upkeep
 from shiftledger.sources.tables import load_tables
 
 from .oracle import rows_of_spark
@@ -46,7 +46,7 @@ def most_tasks(spark, run) -> int:
     return max(stage.numTasks for stage in stages if stage)
 
 
-@pytest.mark.parametrize("job", [snapshots.export_role_extracts])
+@pytest.mark.parametrize("job", [snapshots.export_role_extracts, upkeep.shortlist_candidates])
 def test_lines_are_dealt_to_more_tasks_before_results_are_stored(spark, small_dir, monkeypatch, job):
     want = sorted(rows_of_spark(job(spark, small_dir)), key=str)
     monkeypatch.setattr(common, "SHEETS_PER_TASK", 20)
